@@ -35,9 +35,10 @@ def hour_chunk(ts: str | Column) -> Column:
     return F.date_trunc("hour", c)
 
 
-def running_sum(df: DataFrame, value: Column, partition: list[str], order: list[Column | str],
-                chunk: Column, out: str, exclusive: bool = False) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` within ``partition`` in ``order``.
+def running_sum(df: DataFrame, values: dict[str, Column], partition: list[str],
+                order: list[Column | str], chunk: Column, exclusive: bool = False) -> DataFrame:
+    """Add one column per entry of ``values``: its running sum within ``partition`` in
+    ``order``.
 
     A running sum over one window partition sorts the whole partition in one task, and a
     best-selling product or the single cash box would make that task hold a large share of
@@ -46,28 +47,39 @@ def running_sum(df: DataFrame, value: Column, partition: list[str], order: list[
     map-side, their prefix sums are taken over the small per-chunk table, and the running
     sum inside each (partition, chunk) adds that offset.  Each window then holds one chunk.
 
-    ``exclusive`` gives the sum of the rows strictly before each row.  NULL partition
+    ``exclusive`` gives the sum over the rows strictly before each row.  NULL partition
     values form their own partition.
     """
-    base = df.withColumn("_chunk", chunk).withColumn("_v", value)
-    totals = base.groupBy(*partition, "_chunk").agg(F.sum("_v").alias("_chunk_total"))
-    w_chunks = (Window.partitionBy(*partition) if partition else Window.partitionBy()).orderBy(
-        "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(values)
+    base = df.withColumn("_chunk", chunk)
+    for n in names:
+        base = base.withColumn(f"_v_{n}", values[n])
+    totals = base.groupBy(*partition, "_chunk").agg(
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    w_chunks = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(c).alias(f"_o_{c}") for c in partition],
         F.col("_chunk").alias("_o_chunk"),
-        F.coalesce(F.sum("_chunk_total").over(w_chunks), F.lit(0).cast(totals.schema["_chunk_total"].dataType)).alias("_offset"),
-    )
+        *[F.coalesce(F.sum(f"_t_{n}").over(w_chunks),
+                     F.lit(0).cast(totals.schema[f"_t_{n}"].dataType)).alias(f"_off_{n}")
+          for n in names])
     frame_end = -1 if exclusive else Window.currentRow
     w_rows = Window.partitionBy(*partition, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, frame_end)
-    inner = base.withColumn("_inner", F.sum("_v").over(w_rows))
+    inner = base
+    for n in names:
+        inner = inner.withColumn(f"_in_{n}", F.sum(f"_v_{n}").over(w_rows))
     cond = [inner["_chunk"] == offsets["_o_chunk"]] + [
         inner[c].eqNullSafe(offsets[f"_o_{c}"]) for c in partition]
-    joined = inner.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
-    zero = F.lit(0).cast(joined.schema["_offset"].dataType)
-    return joined.withColumn(out, F.coalesce(F.col("_inner"), zero) + F.col("_offset")).drop(
-        "_chunk", "_v", "_inner", "_offset", "_o_chunk", *[f"_o_{c}" for c in partition])
+    out = inner.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
+    for n in names:
+        zero = F.lit(0).cast(out.schema[f"_off_{n}"].dataType)
+        out = out.withColumn(n, F.coalesce(F.col(f"_in_{n}"), zero) + F.col(f"_off_{n}"))
+    drop = ["_chunk", "_o_chunk", *[f"_o_{c}" for c in partition]]
+    for n in names:
+        drop += [f"_v_{n}", f"_in_{n}", f"_off_{n}"]
+    return out.drop(*drop)
 
 
 def first_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:

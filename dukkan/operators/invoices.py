@@ -86,11 +86,14 @@ def invoice_snapshot(invoices: DataFrame, items: DataFrame) -> DataFrame:
 def customer_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each customer's live invoices; a customer without any gets one row of NULLs."""
     inv = invoices.filter(~is_true("deleted")).select(
-        F.col("customer_id").alias("_cust"), F.col("id").alias("invoice_id"), "created_at",
-        "total_amount", "currency_code")
-    return (customers.join(inv, customers["id"] == inv["_cust"], "left")
-            .select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
-                    "invoice_id", "created_at", "total_amount", "currency_code"))
+        F.col("customer_id").alias("_cust"), F.col("id").alias("invoice_id"),
+        F.col("created_at").alias("_inv_created_at"), "total_amount", "currency_code")
+    cust = customers.select(F.col("id").alias("customer_id"),
+                            F.col("name").alias("customer_name"))
+    return (cust.join(inv, cust["customer_id"] == inv["_cust"], "left")
+            .select("customer_id", "customer_name", "invoice_id",
+                    F.col("_inv_created_at").alias("created_at"), "total_amount",
+                    "currency_code"))
 
 
 def changed_since(df: DataFrame, cursor_col: str, cursor) -> DataFrame:
