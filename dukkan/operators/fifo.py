@@ -46,47 +46,53 @@ def fifo_sales(invoice_items: DataFrame) -> DataFrame:
     return distinct_by_id(invoice_items).filter(F.col("qty") > 0)
 
 
-def _positions(df: DataFrame, prefix: str) -> DataFrame:
+def _positions(df: DataFrame, queue: list[str], order: list, chunk, prefix: str) -> DataFrame:
     """Queue positions ``[<prefix>_start, <prefix>_end)`` and the 1-based rank of each row."""
     q = dec4("qty")
-    out = running_sum(df, {f"{prefix}_end": q, f"{prefix}_rank": F.lit(1)}, QUEUE,
-                      ["created_at", "id"], hour_chunk("created_at"))
+    out = running_sum(df, {f"{prefix}_end": q, f"{prefix}_rank": F.lit(1)}, queue, order, chunk)
     return (out.withColumn(f"{prefix}_end", F.col(f"{prefix}_end").cast(_POS))
             .withColumn(f"{prefix}_start", (F.col(f"{prefix}_end") - q).cast(_POS))
             .withColumn(f"{prefix}_rank", F.col(f"{prefix}_rank").cast("bigint")))
 
 
-def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFrame:
-    """All FIFO pieces: ``line_id, lot_id, qty (decimal), unit_cost, product_id,
-    variant_id``.  Uncovered demand has a NULL ``lot_id`` and ``unit_cost``."""
-    lots = _positions(fifo_lots(purchase_items).select(
-        "id", *QUEUE, "qty", "unit_price_buy", "created_at"), "lot")
-    sales = _positions(fifo_sales(invoice_items).select(
-        "id", *QUEUE, "qty", "created_at"), "sale")
-
-    # Per-queue totals: lot quantity (for uncovered demand) and a position chunk width.
-    lot_tot = lots.groupBy(*QUEUE).agg(F.max("lot_end").alias("lot_total"))
-    sale_tot = sales.groupBy(*QUEUE).agg(F.max("sale_end").alias("sale_total"))
-    stats = lot_tot.join(sale_tot, [lot_tot[c].eqNullSafe(sale_tot[c]) for c in QUEUE], "full")
+def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
+                      supply_order: list, supply_chunk, demand_order: list,
+                      demand_chunk) -> DataFrame:
+    """Fill each demand row, in ``demand_order``, from supply rows taken in
+    ``supply_order`` within the same ``queue``.
+
+    ``supply`` and ``demand`` hold ``id``, the queue columns and a positive ``qty``; any
+    other supply columns are carried to the pieces.  The chunk expressions must be
+    monotone in their orders (they split each queue's running sums across tasks).
+    Returns ``demand_id, supply_id, qty (decimal)``, the queue columns and the carried
+    supply columns; demand beyond all supply has a NULL ``supply_id``."""
+    carried = [c for c in supply.columns if c not in ("id", "qty", *queue)]
+    lots = _positions(supply, queue, supply_order, supply_chunk, "lot")
+    sales = _positions(demand, queue, demand_order, demand_chunk, "sale")
+
+    # Per-queue totals: supply quantity (for unfilled demand) and a position chunk width.
+    lot_tot = lots.groupBy(*queue).agg(F.max("lot_end").alias("lot_total"))
+    sale_tot = sales.groupBy(*queue).agg(F.max("sale_end").alias("sale_total"))
+    stats = lot_tot.join(sale_tot, [lot_tot[c].eqNullSafe(sale_tot[c]) for c in queue], "full")
     stats = stats.select(
-        *[F.coalesce(lot_tot[c], sale_tot[c]).alias(c) for c in QUEUE],
+        *[F.coalesce(lot_tot[c], sale_tot[c]).alias(c) for c in queue],
         F.coalesce("lot_total", F.lit(0).cast(_POS)).alias("lot_total"),
         F.greatest(F.coalesce("lot_total", F.lit(0)), F.coalesce("sale_total", F.lit(0)))
         .cast("double").alias("_span"))
 
-    # Merged points: sale ends (t=0), lot starts (t=1), sale starts (t=2).
-    lot_pts = lots.select(*QUEUE, F.col("lot_start").alias("pos"), F.lit(1).alias("t"),
+    # Merged points: demand ends (t=0), supply starts (t=1), demand starts (t=2).
+    lot_pts = lots.select(*queue, F.col("lot_start").alias("pos"), F.lit(1).alias("t"),
                           F.lit(None).cast("string").alias("sale_id"), F.lit(1).alias("is_lot"))
-    start_pts = sales.select(*QUEUE, F.col("sale_start").alias("pos"), F.lit(2).alias("t"),
+    start_pts = sales.select(*queue, F.col("sale_start").alias("pos"), F.lit(2).alias("t"),
                              F.col("id").alias("sale_id"), F.lit(0).alias("is_lot"))
-    end_pts = sales.select(*QUEUE, F.col("sale_end").alias("pos"), F.lit(0).alias("t"),
+    end_pts = sales.select(*queue, F.col("sale_end").alias("pos"), F.lit(0).alias("t"),
                            F.col("id").alias("sale_id"), F.lit(0).alias("is_lot"))
     pts = lot_pts.unionByName(start_pts).unionByName(end_pts)
-    st = stats.select(*[F.col(c).alias(f"_s_{c}") for c in QUEUE], "_span", "lot_total")
-    pts = pts.join(st, [pts[c].eqNullSafe(st[f"_s_{c}"]) for c in QUEUE], "inner").drop(
-        *[f"_s_{c}" for c in QUEUE], "lot_total")
+    st = stats.select(*[F.col(c).alias(f"_s_{c}") for c in queue], "_span", "lot_total")
+    pts = pts.join(st, [pts[c].eqNullSafe(st[f"_s_{c}"]) for c in queue], "inner").drop(
+        *[f"_s_{c}" for c in queue], "lot_total")
     width = F.greatest(F.col("_span") / POSITION_CHUNKS, F.lit(1e-4))
-    counted = running_sum(pts, {"lots_before": F.col("is_lot")}, QUEUE,
+    counted = running_sum(pts, {"lots_before": F.col("is_lot")}, queue,
                           ["pos", "t", "sale_id"], F.floor(F.col("pos").cast("double") / width))
     ranks = (counted.filter(F.col("sale_id").isNotNull())
              .groupBy("sale_id")
@@ -94,29 +100,42 @@ def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFram
                   F.max(F.when(F.col("t") == 0, F.col("lots_before"))).alias("r2")))
 
     s = sales.join(ranks, sales["id"] == ranks["sale_id"], "inner")
-    s = s.join(st, [s[c].eqNullSafe(st[f"_s_{c}"]) for c in QUEUE], "inner")
+    s = s.join(st, [s[c].eqNullSafe(st[f"_s_{c}"]) for c in queue], "inner")
 
     first = F.greatest(F.col("r1"), F.lit(1)).cast("bigint")
     covered = (s.filter(F.col("r2") >= first)
                .withColumn("lot_rank", F.explode(F.sequence(first, F.col("r2").cast("bigint"))))
-               .select(F.col("id").alias("line_id"), *QUEUE, "sale_start", "sale_end",
+               .select(F.col("id").alias("demand_id"), *queue, "sale_start", "sale_end",
                        "lot_rank"))
-    lk = lots.select(*[F.col(c).alias(f"_l_{c}") for c in QUEUE], "lot_rank",
-                     F.col("id").alias("lot_id"), "lot_start", "lot_end", "unit_price_buy")
-    cond = [covered[c].eqNullSafe(lk[f"_l_{c}"]) for c in QUEUE] + [
+    lk = lots.select(*[F.col(c).alias(f"_l_{c}") for c in queue], "lot_rank",
+                     F.col("id").alias("supply_id"), "lot_start", "lot_end", *carried)
+    cond = [covered[c].eqNullSafe(lk[f"_l_{c}"]) for c in queue] + [
         covered["lot_rank"] == lk["lot_rank"]]
     pieces = (covered.join(lk, cond, "inner")
               .withColumn("qty", (F.least("lot_end", "sale_end")
                                   - F.greatest("lot_start", "sale_start")).cast(_POS))
               .filter(F.col("qty") > 0)
-              .select("line_id", "lot_id", "qty", F.col("unit_price_buy").alias("unit_cost"),
-                      *QUEUE))
-    uncovered = (s.withColumn("qty", (F.col("sale_end") - F.greatest("sale_start", "lot_total"))
-                              .cast(_POS))
-                 .filter(F.col("qty") > 0)
-                 .select(F.col("id").alias("line_id"), F.lit(None).cast("string").alias("lot_id"),
-                         "qty", F.lit(None).cast("double").alias("unit_cost"), *QUEUE))
-    return pieces.unionByName(uncovered)
+              .select("demand_id", "supply_id", "qty", *queue, *carried))
+    unfilled = (s.withColumn("qty", (F.col("sale_end") - F.greatest("sale_start", "lot_total"))
+                             .cast(_POS))
+                .filter(F.col("qty") > 0)
+                .select(F.col("id").alias("demand_id"),
+                        F.lit(None).cast("string").alias("supply_id"), "qty", *queue,
+                        *[F.lit(None).cast(supply.schema[c].dataType).alias(c) for c in carried]))
+    return pieces.unionByName(unfilled)
+
+
+def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFrame:
+    """All FIFO pieces: ``line_id, lot_id, qty (decimal), unit_cost, product_id,
+    variant_id``.  Uncovered demand has a NULL ``lot_id`` and ``unit_cost``."""
+    lots = fifo_lots(purchase_items).select("id", *QUEUE, "qty", "created_at",
+                                            F.col("unit_price_buy").alias("unit_cost"))
+    sales = fifo_sales(invoice_items).select("id", *QUEUE, "qty", "created_at")
+    order = ["created_at", "id"]
+    out = allocate_in_order(lots, sales, QUEUE, order, hour_chunk("created_at"), order,
+                            hour_chunk("created_at"))
+    return out.select(F.col("demand_id").alias("line_id"), F.col("supply_id").alias("lot_id"),
+                      "qty", "unit_cost", *QUEUE)
 
 
 def fifo_allocate(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFrame:

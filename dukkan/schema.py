@@ -225,11 +225,20 @@ STORE_TABLES = [
 ]
 
 
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "timestamp": T.TimestampType(),
+          "boolean": T.BooleanType(), "int": T.IntegerType()}
+
+
+def columns(name: str) -> list[tuple[str, str]]:
+    """``(column, type name)`` pairs of a table, in stored order."""
+    return [tuple(part.split()) for part in _DDL[name].split(",")]
+
+
 def table_schema(name: str) -> T.StructType:
     """The declared Spark schema of a table."""
-    return T._parse_datatype_string(_DDL[name])
+    return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in columns(name)])
 
 
 def key_column(name: str) -> str:
     """The table's first column, its primary key."""
-    return table_schema(name).fieldNames()[0]
+    return columns(name)[0][0]

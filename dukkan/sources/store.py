@@ -46,7 +46,16 @@ class Store:
         out.close()
 
     def _read_text(self, path: str) -> str:
-        return "\n".join(r.value for r in self.spark.read.text(path).collect())
+        fs, jvm = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
