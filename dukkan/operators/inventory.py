@@ -122,3 +122,31 @@ def low_stock(products: DataFrame, variants: DataFrame) -> DataFrame:
     s = product_stock(live, variants)
     return (s.filter(F.col("min_qty").isNotNull() & (F.col("stock") <= F.col("min_qty")))
             .select(F.col("id").alias("product_id"), "name", "stock", "min_qty"))
+
+
+def demand_forecast(movements: DataFrame, products: DataFrame, horizon_weeks: int = 4,
+                    history_weeks: int = 8) -> DataFrame:
+    """Weekly quantity sold per live product for the ``horizon_weeks`` weeks after the
+    data ends: the average weekly sales over the last ``history_weeks`` weeks (or the weeks
+    since the product's first sale, if fewer).  Weeks start on Monday (UTC).
+
+    ``(product_id, week_start, forecast_qty, history_weeks_used)``."""
+    sales = counted_movements(movements).filter(F.col("type") == "sale").withColumn(
+        "week", F.to_date(F.date_trunc("week", "created_at")))
+    last = sales.agg(F.max("week").alias("last_week")).withColumn("_k", F.lit(1))
+    per = (sales.withColumn("_k", F.lit(1)).join(last, "_k")
+           .groupBy("product_id", "last_week")
+           .agg(F.min("week").alias("first_week"),
+                F.sum(F.when(F.col("week") > F.date_sub("last_week", 7 * history_weeks),
+                             F.col("qty"))).alias("recent")))
+    weeks = F.least(F.lit(history_weeks),
+                    (F.datediff("last_week", "first_week") / 7 + 1).cast("int"))
+    live = products.filter(~F.coalesce("deleted", F.lit(False))).select(F.col("id").alias("product_id"))
+    rate = per.join(live, "product_id", "left_semi").select(
+        "product_id", "last_week", weeks.alias("history_weeks_used"),
+        (F.coalesce("recent", F.lit(0.0)) / weeks).alias("forecast_qty"))
+    return rate.select("product_id",
+                       F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("_h"),
+                       "forecast_qty", "history_weeks_used", "last_week").select(
+        "product_id", F.date_add("last_week", F.col("_h") * 7).alias("week_start"),
+        "forecast_qty", "history_weeks_used")

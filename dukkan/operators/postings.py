@@ -172,3 +172,30 @@ def new_low_stock_alerts(products: DataFrame, variants: DataFrame, notifications
         F.format_string("Low stock: %s has %s left (minimum %s)", F.col("name"),
                         F.col("stock"), F.col("min_qty")).alias("message"),
         stamp.alias("created_at"), F.lit(False).alias("read"))
+
+
+def sale_movements(lines: DataFrame) -> DataFrame:
+    """One ``sale`` stock movement per line with quantity above 0; ids derive from the
+    line id so a retried run writes the same rows."""
+    return lines.filter(F.col("qty") > 0).select(
+        new_id(F.lit("sale"), F.col("id")).alias("id"), "created_at", "product_id", "qty",
+        F.lit("sale").alias("type"), F.lit(None).cast("string").alias("note"),
+        F.col("invoice_id"), F.lit(None).cast("string").alias("purchase_id"))
+
+
+def sale_cash_entries(invoices: DataFrame, totals: DataFrame, now) -> DataFrame:
+    """One ``sale`` cash entry per invoice for its priced total, in its currency."""
+    j = invoices.join(totals, invoices["id"] == totals["invoice_id"], "inner")
+    return j.select(
+        new_id(F.lit("sale"), F.col("id")).alias("id"), F.lit("sale").alias("type"),
+        F.col("priced_total").alias("amount"), F.lit(None).cast("string").alias("note"),
+        F.lit("invoice").alias("source_type"), F.col("id").alias("source_id"),
+        "customer_id", "created_at", now_utc(now).alias("updated_at"), "currency_code",
+        "rate_to_usd", F.col("priced_total").alias("amount_currency"))
+
+
+def lower_stock(products: DataFrame, variants: DataFrame,
+                lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take each sold line's quantity off its size's stock, or its product's."""
+    neg = lines.filter(F.col("qty") > 0).withColumn("qty", -F.col("qty"))
+    return raise_stock(products, variants, neg)

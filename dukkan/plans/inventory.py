@@ -87,3 +87,12 @@ def reconcile_lot_remaining(spark: SparkSession, root: str, tolerance: float = 0
     return (rem.filter(F.abs(diff) > tolerance)
             .select("lot_id", "product_id", F.col("remaining_qty").alias("stored"),
                     F.col("remaining").alias("computed"), diff.alias("diff")))
+
+
+def demand_forecast(spark: SparkSession, root: str, horizon_weeks: int = 4,
+                    history_weeks: int = 8) -> DataFrame:
+    """Weekly quantity sold per live product for the coming weeks, from the average of
+    its recent weeks, to plan purchases before stock runs low."""
+    return inv_ops.demand_forecast(read_table(spark, root, "stock_movements"),
+                                   read_table(spark, root, "products"), horizon_weeks,
+                                   history_weeks)

@@ -18,6 +18,7 @@ from dukkan import schema
 from dukkan.operators import cash as cash_ops
 from dukkan.operators import debts as debt_ops
 from dukkan.operators import fifo
+from dukkan.operators import offers as offer_ops
 from dukkan.operators import postings
 
 from dukkan.session import new_work_dir
@@ -242,3 +243,57 @@ def unread_count(spark: SparkSession, root: str, store_root: str | None = None)
     return notes.agg(F.count_if(~F.coalesce("read", F.lit(False))).alias("unread"))
 
 
+
+
+def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
+               now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Record the invoices and lines under ``root`` as a batch of sales: drop replays,
+    price the lines with offers, total the invoices, allocate lots first in first out,
+    write a stock movement per line and a cash entry per invoice, and lower stock.  The
+    store starts with no sales.  Returns per stored invoice its line count, priced total,
+    FIFO cost in USD and uncosted quantity."""
+    store = _store(spark, "post_sales", store_root)
+    stored = _current(spark, store, None, "invoices")
+    stored_items = _current(spark, store, None, "invoice_items")
+    new, items = postings.ingest_invoices(stored, stored_items,
+                                          read_table(spark, root, "invoices"),
+                                          read_table(spark, root, "invoice_items"), now)
+    version = store.begin()
+    new = store.write(version, "_new_invoices", new)
+    items = store.write(version, "_new_items", items)
+    offers = read_table(spark, root, "offers")
+    priced = store.write(version, "_priced", offer_ops.offer_usage_detail(items, offers).select(
+        "id", "invoice_id", "line_total"))
+    totals = priced.groupBy("invoice_id").agg(F.count("*").alias("line_count"),
+                                              F.sum("line_total").alias("priced_total"))
+    lots = read_table(spark, root, "purchase_items")
+    pieces = store.write(version, "_pieces", fifo.fifo_pieces(lots, items))
+    cost = (pieces.join(items.select(F.col("id").alias("line_id"), "invoice_id"), "line_id")
+            .groupBy("invoice_id")
+            .agg(F.sum(F.when(F.col("lot_id").isNotNull(),
+                              F.col("qty").cast("double") * F.col("unit_cost"))).alias("cost_usd"),
+                 F.sum(F.when(F.col("lot_id").isNull(), F.col("qty").cast("double")))
+                 .alias("uncosted_qty")))
+    remaining = fifo.lot_remaining(lots, pieces).select(F.col("lot_id").alias("_lot"),
+                                                        F.col("remaining").alias("_rem"))
+    new_lots = lots.join(remaining, lots["id"] == remaining["_lot"], "left").withColumn(
+        "remaining_qty", F.coalesce("_rem", "remaining_qty")).select(*lots.columns)
+    movements = postings.sale_movements(items)
+    cash = evolve_schema(postings.sale_cash_entries(new, totals, now), "cash_ledger", now)
+    products, variants = postings.lower_stock(read_table(spark, root, "products"),
+                                              read_table(spark, root, "product_variants"), items)
+    store.write(version, "invoices", stored.unionByName(new))
+    store.write(version, "invoice_items", stored_items.unionByName(items))
+    store.write(version, "stock_movements", movements)
+    store.write(version, "cash_ledger", cash)
+    store.write(version, "purchase_items", new_lots)
+    store.write(version, "products", products)
+    store.write(version, "product_variants", variants)
+    store.commit(version, ["invoices", "invoice_items", "stock_movements", "cash_ledger",
+                           "purchase_items", "products", "product_variants"])
+    return (new.select(F.col("id").alias("invoice_id"))
+            .join(totals, "invoice_id", "left").join(cost, "invoice_id", "left")
+            .select("invoice_id", F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+                    F.coalesce("priced_total", F.lit(0.0)).alias("priced_total"),
+                    F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd"),
+                    F.coalesce("uncosted_qty", F.lit(0.0)).alias("uncosted_qty")))
