@@ -82,6 +82,17 @@ def running_sum(df: DataFrame, values: dict[str, Column], partition: list[str],
     return out.drop(*drop)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+
+    Used where one intermediate result feeds several branches of a plan: the branches
+    then read the stored rows instead of recomputing (and re-planning) the subtree, and a
+    lost executor recomputes from the checkpoint, not from the start."""
+    from dukkan.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def first_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """The first row of each ``key`` group in ``order`` (rank 1 pushed below the shuffle)."""
     w = Window.partitionBy(*key).orderBy(*order)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.functions.money import dec4
-from dukkan.operators.common import distinct_by_id, hour_chunk, running_sum
+from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, running_sum
 
 QUEUE = ["product_id", "variant_id"]
 _POS = "decimal(38,4)"
@@ -67,8 +67,8 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
     Returns ``demand_id, supply_id, qty (decimal)``, the queue columns and the carried
     supply columns; demand beyond all supply has a NULL ``supply_id``."""
     carried = [c for c in supply.columns if c not in ("id", "qty", *queue)]
-    lots = _positions(supply, queue, supply_order, supply_chunk, "lot")
-    sales = _positions(demand, queue, demand_order, demand_chunk, "sale")
+    lots = materialize(_positions(supply, queue, supply_order, supply_chunk, "lot"))
+    sales = materialize(_positions(demand, queue, demand_order, demand_chunk, "sale"))
 
     # Per-queue totals: supply quantity (for unfilled demand) and a position chunk width.
     lot_tot = lots.groupBy(*queue).agg(F.max("lot_end").alias("lot_total"))
@@ -100,7 +100,7 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
                   F.max(F.when(F.col("t") == 0, F.col("lots_before"))).alias("r2")))
 
     s = sales.join(ranks, sales["id"] == ranks["sale_id"], "inner")
-    s = s.join(st, [s[c].eqNullSafe(st[f"_s_{c}"]) for c in queue], "inner")
+    s = materialize(s.join(st, [s[c].eqNullSafe(st[f"_s_{c}"]) for c in queue], "inner"))
 
     first = F.greatest(F.col("r1"), F.lit(1)).cast("bigint")
     covered = (s.filter(F.col("r2") >= first)

@@ -133,8 +133,8 @@ def demand_forecast(movements: DataFrame, products: DataFrame, horizon_weeks: in
     ``(product_id, week_start, forecast_qty, history_weeks_used)``."""
     sales = counted_movements(movements).filter(F.col("type") == "sale").withColumn(
         "week", F.to_date(F.date_trunc("week", "created_at")))
-    last = sales.agg(F.max("week").alias("last_week")).withColumn("_k", F.lit(1))
-    per = (sales.withColumn("_k", F.lit(1)).join(last, "_k")
+    last_week = sales.agg(F.max("week").alias("w")).first()["w"]
+    per = (sales.withColumn("last_week", F.lit(last_week).cast("date"))
            .groupBy("product_id", "last_week")
            .agg(F.min("week").alias("first_week"),
                 F.sum(F.when(F.col("week") > F.date_sub("last_week", 7 * history_weeks),
