@@ -72,6 +72,9 @@ def check_foreign_keys(tables: dict[str, DataFrame],
                                                            "left_anti")
         parts.append(_rows(orphans, child, "foreign_key", column,
                            F.col(schema.key_column(child))))
+    if not parts:
+        any_table = next(iter(tables.values()))
+        return any_table.sparkSession.createDataFrame([], _VIOLATION)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -59,3 +59,20 @@ def validate_and_load(spark: SparkSession, root: str, store_root: str | None = N
     return out.select("table_name", "rows_read", F.col("d").alias("rows_distinct"),
                       F.col("q").alias("rows_quarantined"),
                       (F.col("d") - F.col("q")).alias("rows_loaded"))
+
+
+class IntegrityViolations(RuntimeError):
+    """Publishing was refused because the tables break integrity rules."""
+
+    def __init__(self, violations: int):
+        super().__init__(f"{violations} integrity violations; nothing was published")
+        self.violations = violations
+
+
+def publish_if_clean(store: Store, tables: dict[str, DataFrame]) -> int:
+    """Publish ``tables`` as a new store version only if the integrity report over them
+    is empty; otherwise raise ``IntegrityViolations`` and publish nothing."""
+    found = report_op(tables).limit(1).count()
+    if found:
+        raise IntegrityViolations(report_op(tables).count())
+    return store.publish(tables)
