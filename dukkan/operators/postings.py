@@ -199,3 +199,48 @@ def lower_stock(products: DataFrame, variants: DataFrame,
     """Take each sold line's quantity off its size's stock, or its product's."""
     neg = lines.filter(F.col("qty") > 0).withColumn("qty", -F.col("qty"))
     return raise_stock(products, variants, neg)
+
+
+def quantity_changes(old_lines: DataFrame, new_lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the new quantity minus the old one (exact), where it changed."""
+    old = old_lines.groupBy(*keys).agg(F.sum(dec4("qty")).alias("_old"))
+    new = new_lines.groupBy(*keys).agg(F.sum(dec4("qty")).alias("_new"))
+    j = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "full")
+    zero = F.lit(0).cast("decimal(28,4)")
+    return j.select(*[F.coalesce(old[k], new[k]).alias(k) for k in keys],
+                    (F.coalesce("_new", zero) - F.coalesce("_old", zero)).cast("double")
+                    .alias("delta")).filter(F.col("delta") != 0)
+
+
+def restated_movements(changes: DataFrame, now) -> DataFrame:
+    """Stock movements for changed sale quantities: more sold is a ``sale``, less sold a
+    ``return``, linked to the invoice; ids derive from invoice, product and run time."""
+    stamp = now_utc(now)
+    return changes.select(
+        new_id(F.lit("edit"), F.col("invoice_id"), F.col("product_id"), stamp).alias("id"),
+        stamp.alias("created_at"), "product_id", F.abs("delta").alias("qty"),
+        F.when(F.col("delta") > 0, "sale").otherwise("return").alias("type"),
+        F.lit("invoice edit").alias("note"), "invoice_id",
+        F.lit(None).cast("string").alias("purchase_id"))
+
+
+def restate_cash(ledger: DataFrame, source_type: str, amounts: DataFrame, now) -> DataFrame:
+    """Ledger with the entries of ``source_type`` for the sources in ``amounts``
+    ``(source_id, new_amount)`` set to the new amount, keeping the previous one."""
+    a = amounts.select(F.col("source_id").alias("_sid"), F.col("new_amount").alias("_amt"))
+    j = ledger.join(a, (ledger["source_type"] == F.lit(source_type)) & (ledger["source_id"] == a["_sid"]),
+                    "left")
+    hit = F.col("_sid").isNotNull()
+    cols = []
+    for c in ledger.columns:
+        if c == "amount":
+            cols.append(F.when(hit, F.col("_amt")).otherwise(F.col(c)).alias(c))
+        elif c == "prev_amount":
+            cols.append(F.when(hit, F.col("amount")).otherwise(F.col(c)).alias(c))
+        elif c == "edited":
+            cols.append(F.when(hit, F.lit(True)).otherwise(F.col(c)).alias(c))
+        elif c == "updated_at":
+            cols.append(F.when(hit, now_utc(now)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)

@@ -20,6 +20,7 @@ from dukkan.operators import debts as debt_ops
 from dukkan.operators import fifo
 from dukkan.operators import offers as offer_ops
 from dukkan.operators import postings
+from dukkan.operators.common import distinct_by_id
 
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
@@ -297,3 +298,122 @@ def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
                     F.coalesce("priced_total", F.lit(0.0)).alias("priced_total"),
                     F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd"),
                     F.coalesce("uncosted_qty", F.lit(0.0)).alias("uncosted_qty")))
+
+
+def _restated_lots(lots: DataFrame, sales: DataFrame) -> DataFrame:
+    """Lots with ``remaining_qty`` recomputed by FIFO against ``sales``."""
+    pieces = fifo.fifo_pieces(lots, sales)
+    remaining = fifo.lot_remaining(lots, pieces).select(F.col("lot_id").alias("_lot"),
+                                                        F.col("remaining").alias("_rem"))
+    return lots.join(remaining, lots["id"] == remaining["_lot"], "left").withColumn(
+        "remaining_qty", F.coalesce("_rem", "remaining_qty")).select(*lots.columns)
+
+
+def edit_invoices(spark: SparkSession, root: str, new_lines: DataFrame,
+                  store_root: str | None = None,
+                  now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Replace the lines of the invoices named in ``new_lines`` (invoice_items rows), keep
+    each invoice's previous version as its JSON snapshot, and restate the change: the
+    invoice total, a sale or return movement per product whose quantity changed, the
+    lots' FIFO remainders and the invoice's sale cash entry.
+
+    Returns per edited invoice the old and new total, line counts and net quantity
+    change."""
+    from dukkan.operators.invoices import invoice_snapshot
+    from dukkan.functions.money import dec4, line_amount, round2
+    store = _store(spark, "edit_invoices", store_root)
+    invoices = _current(spark, store, root, "invoices")
+    items = distinct_by_id(_current(spark, store, root, "invoice_items"))
+    edited = new_lines.select("invoice_id").distinct()
+    heads = invoices.join(edited.withColumnRenamed("invoice_id", "id"), "id", "left_semi")
+    fresh = (evolve_schema(new_lines, "invoice_items", now)
+             .join(heads.select(F.col("id").alias("invoice_id"), F.col("created_at").alias("_at")),
+                   "invoice_id")
+             .withColumn("created_at", F.coalesce("_at", "created_at")).drop("_at")
+             .select(*items.columns))
+    old = items.join(edited, "invoice_id", "left_semi")
+    new_items = items.join(edited, "invoice_id", "left_anti").unionByName(fresh)
+
+    version = store.begin()
+    snap = store.write(version, "_snapshots", invoice_snapshot(
+        heads.withColumn("edited", F.lit(True)), items))
+    totals = store.write(version, "_totals", fresh.groupBy("invoice_id").agg(
+        round2(F.sum(dec4(line_amount()))).alias("new_total"), F.count("*").alias("lines_after")))
+    changes = store.write(version, "_changes",
+                          postings.quantity_changes(old, fresh, ["invoice_id", "product_id"]))
+    t = totals.join(snap, "invoice_id")
+    upd = t.select(F.col("invoice_id").alias("_e"), "new_total", F.col("snapshot").alias("_snap"))
+    hit = F.col("_e").isNotNull()
+    replaced = {"total_amount": F.col("new_total"), "edited": F.lit(True),
+                "prev_snapshot": F.col("_snap"), "updated_at": F.lit(now).cast("timestamp"),
+                "server_updated_at": F.lit(now).cast("timestamp")}
+    new_invoices = invoices.join(upd, invoices["id"] == upd["_e"], "left").select(*[
+        F.when(hit, replaced[c]).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
+        for c in invoices.columns])
+    movements = _current(spark, store, root, "stock_movements").unionByName(
+        postings.restated_movements(changes, now))
+    ledger = postings.restate_cash(_current(spark, store, root, "cash_ledger"), "invoice",
+                                   totals.select(F.col("invoice_id").alias("source_id"), "new_total")
+                                   .withColumnRenamed("new_total", "new_amount"), now)
+    lots = _restated_lots(_current(spark, store, root, "purchase_items"), new_items)
+    for name, df in [("invoices", new_invoices), ("invoice_items", new_items),
+                     ("stock_movements", movements), ("cash_ledger", ledger),
+                     ("purchase_items", lots)]:
+        store.write(version, name, df)
+    store.commit(version, ["invoices", "invoice_items", "stock_movements", "cash_ledger",
+                           "purchase_items"])
+    before = old.groupBy("invoice_id").agg(F.count("*").alias("lines_before"))
+    net = changes.groupBy("invoice_id").agg(F.sum("delta").alias("qty_change"))
+    return (heads.select(F.col("id").alias("invoice_id"), F.col("total_amount").alias("old_total"))
+            .join(totals, "invoice_id", "left").join(before, "invoice_id", "left")
+            .join(net, "invoice_id", "left")
+            .select("invoice_id", "old_total", "new_total",
+                    F.coalesce("lines_before", F.lit(0)).cast("bigint").alias("lines_before"),
+                    F.coalesce("lines_after", F.lit(0)).cast("bigint").alias("lines_after"),
+                    F.coalesce("qty_change", F.lit(0.0)).alias("qty_change")))
+
+
+def edit_purchases(spark: SparkSession, root: str, new_lots: DataFrame,
+                   store_root: str | None = None,
+                   now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Replace the lots of the purchases named in ``new_lots`` (purchase_items rows), mark
+    those purchases edited, and restate the change: the lots' FIFO remainders against
+    all sales and each purchase's cash outflow (keeping the previous amount).
+
+    Returns per edited purchase the old and new total and lot counts."""
+    from dukkan.functions.money import dec4, round2
+    store = _store(spark, "edit_purchases", store_root)
+    lots = _current(spark, store, root, "purchase_items")
+    edited = new_lots.select("purchase_id").distinct()
+    old = lots.join(edited, "purchase_id", "left_semi")
+    first_at = old.groupBy("purchase_id").agg(F.min("created_at").alias("_at"))
+    fresh = (evolve_schema(new_lots, "purchase_items", now).join(first_at, "purchase_id", "left")
+             .withColumn("created_at", F.coalesce("_at", "created_at")).drop("_at")
+             .select(*lots.columns))
+    kept = lots.join(edited, "purchase_id", "left_anti")
+    sales = read_table(spark, root, "invoice_items")
+    version = store.begin()
+
+    def totals(df: DataFrame, name: str, count: str) -> DataFrame:
+        return df.groupBy("purchase_id").agg(
+            round2(F.sum(dec4("qty") * dec4("unit_price_buy"))).alias(name),
+            F.count("*").alias(count))
+
+    new_t = store.write(version, "_new_totals", totals(fresh, "new_total", "lots_after"))
+    old_t = totals(old, "old_total", "lots_before")
+    restated = _restated_lots(kept.unionByName(fresh), sales)
+    headers = evolve_schema(new_t.select(F.col("purchase_id").alias("id"),
+                                         F.lit(True).alias("edited"),
+                                         F.lit(now).cast("timestamp").alias("updated_at")),
+                            "purchases", now)
+    ledger = postings.restate_cash(_current(spark, store, root, "cash_ledger"), "purchase",
+                                   new_t.select(F.col("purchase_id").alias("source_id"),
+                                                F.col("new_total").alias("new_amount")), now)
+    store.write(version, "purchase_items", restated)
+    store.write(version, "purchases", headers)
+    store.write(version, "cash_ledger", ledger)
+    store.commit(version, ["purchase_items", "purchases", "cash_ledger"])
+    return (old_t.join(new_t, "purchase_id", "full")
+            .select("purchase_id", "old_total", "new_total",
+                    F.coalesce("lots_before", F.lit(0)).cast("bigint").alias("lots_before"),
+                    F.coalesce("lots_after", F.lit(0)).cast("bigint").alias("lots_after")))
