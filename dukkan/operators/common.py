@@ -20,8 +20,14 @@ def live(df: DataFrame, flag: str = "deleted") -> DataFrame:
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per id, for tables whose repeated ids are identical copies."""
-    return df.dropDuplicates([key])
+    """One row per id, for tables whose rows that share an id are identical copies (sale
+    lines and stock movements, as uploaded by devices).
+
+    Because copies are identical, a plain ``distinct`` gives one row per id; it runs as a
+    hash aggregate with map-side pre-aggregation, where keeping the first row per id
+    would need a sort-based aggregate.  Select the needed columns first so only they are
+    shuffled."""
+    return df.distinct()
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

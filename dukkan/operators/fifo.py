@@ -130,7 +130,7 @@ def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFram
     variant_id``.  Uncovered demand has a NULL ``lot_id`` and ``unit_cost``."""
     lots = fifo_lots(purchase_items).select("id", *QUEUE, "qty", "created_at",
                                             F.col("unit_price_buy").alias("unit_cost"))
-    sales = fifo_sales(invoice_items).select("id", *QUEUE, "qty", "created_at")
+    sales = fifo_sales(invoice_items.select("id", *QUEUE, "qty", "created_at"))
     order = ["created_at", "id"]
     out = allocate_in_order(lots, sales, QUEUE, order, hour_chunk("created_at"), order,
                             hour_chunk("created_at"))
@@ -167,7 +167,8 @@ def fifo_margin(pieces: DataFrame, invoice_items: DataFrame, invoices: DataFrame
             .agg(F.sum(F.when(F.col("lot_id").isNotNull(),
                               F.col("qty").cast("double") * F.col("unit_cost"))).alias("cost_usd"),
                  F.sum(F.when(F.col("lot_id").isNull(), F.col("qty"))).alias("_uncosted")))
-    sales = fifo_sales(invoice_items)
+    sales = fifo_sales(invoice_items.select("id", "invoice_id", "product_id", "qty",
+                                            "unit_price", "subtotal"))
     inv = invoices.select(F.col("id").alias("_inv"),
                           usd_rate("rate_to_usd", "currency_code").alias("_rate"))
     rev = (sales.join(inv, sales["invoice_id"] == inv["_inv"], "left")

@@ -11,7 +11,8 @@ from dukkan.operators.common import distinct_by_id, hour_chunk, running_sum
 
 def counted_movements(movements: DataFrame) -> DataFrame:
     """Distinct movements of type exactly ``sale`` or ``return``."""
-    return distinct_by_id(movements).filter(F.col("type").isin("sale", "return"))
+    m = movements.select("id", "created_at", "product_id", "qty", "type", "invoice_id")
+    return distinct_by_id(m).filter(F.col("type").isin("sale", "return"))
 
 
 def stock_flow(lots: DataFrame, movements: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def invoice_lines(invoices: DataFrame, items: DataFrame, products: DataFrame) ->
 
 def invoice_totals(invoices: DataFrame, items: DataFrame) -> DataFrame:
     """Each invoice's exact line total and line count, and the gap from its stored total."""
-    sums = (distinct_by_id(items)
+    sums = (distinct_by_id(items.select("id", "invoice_id", "qty", "unit_price", "subtotal"))
             .groupBy("invoice_id")
             .agg(F.sum(dec4(line_amount())).alias("_lines"), F.count("*").alias("line_count")))
     j = invoices.join(sums, invoices["id"] == sums["invoice_id"], "left")
@@ -62,7 +62,8 @@ def usd_lines(invoices: DataFrame, items: DataFrame) -> DataFrame:
                           F.col("created_at").alias("invoice_created_at"),
                           F.col("customer_id"),
                           usd_rate("rate_to_usd", "currency_code").alias("_rate"))
-    lines = distinct_by_id(items)
+    lines = distinct_by_id(items.select("id", "invoice_id", "product_id", "variant_id", "qty",
+                                        "unit_price", "subtotal"))
     return (lines.join(inv, lines["invoice_id"] == inv["_inv_id"], "inner")
             .withColumn("usd", line_amount() * F.col("_rate"))
             .drop("_inv_id", "_rate"))
@@ -72,7 +73,8 @@ def invoice_snapshot(invoices: DataFrame, items: DataFrame) -> DataFrame:
     """The JSON snapshot of each edited invoice: header fields and its lines sorted by id."""
     edited = invoices.filter(is_true("edited"))
     line = F.struct("id", "product_id", "variant_id", "qty", "unit_price", "subtotal")
-    per_invoice = (distinct_by_id(items)
+    per_invoice = (distinct_by_id(items.select("id", "invoice_id", "product_id", "variant_id",
+                                               "qty", "unit_price", "subtotal"))
                    .groupBy("invoice_id")
                    .agg(F.array_sort(F.collect_list(line)).alias("_items")))
     j = edited.join(per_invoice, edited["id"] == per_invoice["invoice_id"], "left")

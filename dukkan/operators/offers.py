@@ -50,7 +50,8 @@ def winning_offer(lines: DataFrame, offers: DataFrame) -> DataFrame:
 
 def active_offer(items: DataFrame, offers: DataFrame) -> DataFrame:
     """``(line_id, offer_id)`` for every distinct line; quantity limits not applied."""
-    return winning_offer(distinct_by_id(items), offers).select(
+    lines = distinct_by_id(items.select("id", "product_id", "variant_id", "created_at"))
+    return winning_offer(lines, offers).select(
         F.col("id").alias("line_id"), "offer_id")
 
 
@@ -61,7 +62,8 @@ def offer_usage_detail(items: DataFrame, offers: DataFrame) -> DataFrame:
 
     The units an offer has already given are an exclusive running sum per offer in line
     order, chunked by hour so a popular offer does not sort in one task."""
-    lines = distinct_by_id(items).filter(F.col("qty") > 0)
+    lines = distinct_by_id(items.select("id", "invoice_id", "product_id", "variant_id", "qty",
+                                        "unit_price", "created_at")).filter(F.col("qty") > 0)
     won = winning_offer(lines, offers)
     with_offer = won.filter(F.col("offer_id").isNotNull())
     prior = running_sum(with_offer, {"_prior": F.coalesce(dec4("qty"), F.lit(0))}, ["offer_id"],
