@@ -30,11 +30,6 @@ def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     return df.distinct()
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition equating ``cols`` of two DataFrames, NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def hour_chunk(ts: str | Column) -> Column:
     """Split key for ordered scans: the hour of a timestamp.  Monotone in time order."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -277,3 +277,49 @@ def test_name_clusters_match_union_find(spark):
         groups.setdefault(find(p), []).append(p)
     want = {p: (min(g), len(g)) for g in groups.values() if len(g) > 1 for p in g}
     assert got == want
+
+
+def test_rank_duplicates_numbers_each_group(spark):
+    rows = frame(spark, "products", [
+        dict(id="b", type="piece", name="tea", created_at=d(1)),
+        dict(id="a", type="piece", name="tea", created_at=d(1)),
+        dict(id="c", type="piece", name="tea", created_at=d(2)),
+        dict(id="z", type="piece", name="salt", created_at=d(3)),
+    ])
+    got = {r.id: r.rn for r in dedup.rank_duplicates(rows).collect()}
+    assert got == {"a": 1, "b": 2, "c": 3, "z": 1}
+
+
+def test_apply_defaults_keeps_explicit_nulls(spark):
+    from dukkan.sources.tables import apply_defaults
+    rows = spark.createDataFrame([("d1", "t", 5.0, None)],
+                                 "id string, title string, total_amount double, currency string")
+    r = apply_defaults(rows, "debts", now="2024-02-01T00:00:00Z").collect()[0]
+    assert r.currency is None                      # given as NULL: kept
+    assert r.paid_amount == 0.0 and r.is_recurring is False
+    assert r.created_at == dt.datetime(2024, 2, 1)
+
+
+def test_mix_components_lists_direct_components(spark):
+    products = frame(spark, "products", [
+        dict(id="m", type="mix", name="blend", recipe_text="mix well", created_at=d(1)),
+        dict(id="x", type="piece", name="tea", created_at=d(1)),
+        dict(id="y", type="piece", name="mint", created_at=d(1)),
+    ])
+    links = spark.createDataFrame([("l1", "m", "y"), ("l2", "m", "x")],
+                                  "id string, mix_product_id string, linked_product_id string")
+    from dukkan.operators.catalog import mix_components
+    r = mix_components(products, links).collect()[0]
+    assert r.mix_id == "m" and r.recipe_text == "mix well"
+    assert [(c.id, c.name) for c in r.components] == [("x", "tea"), ("y", "mint")]
+
+
+def test_merge_replicas_latest_wins_and_cloud_wins_ties(spark):
+    local = spark.createDataFrame([("1", "L", d(3)), ("2", "L", d(2)), ("3", "L", d(1))],
+                                  "id string, name string, updated_at timestamp").withColumn(
+        "created_at", F.lit(d(1)))
+    remote = spark.createDataFrame([("1", "R", d(2)), ("2", "R", d(2))],
+                                   "id string, name string, updated_at timestamp").withColumn(
+        "created_at", F.lit(d(1)))
+    got = {r.id: r.origin for r in sync.merge_replicas(local, remote).collect()}
+    assert got == {"1": "local", "2": "remote", "3": "local"}
