@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once the DataFrames that wrote them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep per-key state for ever (no watermark), so state lives in RocksDB on
     # local disk with changelog checkpoints, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
