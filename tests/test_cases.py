@@ -323,3 +323,30 @@ def test_merge_replicas_latest_wins_and_cloud_wins_ties(spark):
         "created_at", F.lit(d(1)))
     got = {r.id: r.origin for r in sync.merge_replicas(local, remote).collect()}
     assert got == {"1": "local", "2": "remote", "3": "local"}
+
+
+def test_delete_cascade_case(spark):
+    from dukkan.operators.deletes import delete_cascade
+    db = {
+        "invoices": frame(spark, "invoices", [dict(id="i1", total_amount=5.0, customer_id="c1", created_at=d(1)),
+                                              dict(id="i2", total_amount=5.0, customer_id="c2", created_at=d(1))]),
+        "invoice_items": frame(spark, "invoice_items", [
+            dict(id="l1", invoice_id="i1", product_id="p", qty=1.0, unit_price=1.0),
+            dict(id="l2", invoice_id="i1", product_id="p", qty=1.0, unit_price=1.0),
+            dict(id="l3", invoice_id="i2", product_id="p", qty=1.0, unit_price=1.0)]),
+        "stock_movements": frame(spark, "stock_movements", [
+            dict(id="m1", product_id="p", qty=1.0, type="sale", invoice_id="i1")]),
+        "cash_ledger": frame(spark, "cash_ledger", [
+            dict(id="e1", type="sale", amount=5.0, source_type="invoice", source_id="i1")]),
+        "customers": frame(spark, "customers", [dict(id="c2", name="n")]),
+    }
+    keys = spark.createDataFrame([("i1",)], "key string")
+    out = delete_cascade(db, "invoices", keys, now="2024-02-01T00:00:00Z")
+    assert sorted(r.id for r in out["invoice_items"].collect()) == ["l3"]
+    assert out["stock_movements"].collect()[0].invoice_id is None
+    assert out["cash_ledger"].collect()[0].source_id == "i1"
+    # Deleting a customer clears the reference on its invoices and restamps them.
+    out2 = delete_cascade(out, "customers", spark.createDataFrame([("c2",)], "key string"),
+                          now="2024-03-01T00:00:00Z")
+    inv = out2["invoices"].collect()[0]
+    assert inv.customer_id is None and inv.server_updated_at == dt.datetime(2024, 3, 1)
