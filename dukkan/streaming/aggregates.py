@@ -41,23 +41,27 @@ def sales_by_product_stream(movements: DataFrame) -> DataFrame:
 
 
 def stream_sales_by_product(spark: SparkSession, root: str, source: str | None = None,
-                            work_dir: str | None = None) -> DataFrame:
+                            work_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming daily quantity sold and returned per product from stock movements; a
     late movement updates its own day.  Returns the result table after the stream has
     processed every upload."""
     work_dir = work_dir or new_work_dir(spark, "stream_sales_by_product")
-    stream = read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements")
+    stream = read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements",
+                         max_files_per_trigger)
     store = _run_update(sales_by_product_stream(stream), ["day", "product_id"], "sales_by_product",
                         work_dir)
     return store.read("sales_by_product")
 
 
 def stream_daily_cash(spark: SparkSession, root: str, source: str | None = None,
-                      work_dir: str | None = None) -> DataFrame:
+                      work_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming daily count and signed USD net of live cash entries; a late entry
     updates its day."""
     work_dir = work_dir or new_work_dir(spark, "stream_daily_cash")
-    stream = read_stream(spark, source or table_source(root, "cash_ledger"), "cash_ledger")
+    stream = read_stream(spark, source or table_source(root, "cash_ledger"), "cash_ledger",
+                         max_files_per_trigger)
     store = _run_update(cash_ops.daily_net(stream), ["day"], "daily_cash", work_dir)
     return store.read("daily_cash")
 
@@ -69,17 +73,21 @@ def latest_rates(updates: DataFrame) -> DataFrame:
 
 
 def stream_rates(spark: SparkSession, root: str, source: str | None = None,
-                 work_dir: str | None = None) -> DataFrame:
+                 work_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest rate per currency from a stream of rate updates (one state row per
     code)."""
     work_dir = work_dir or new_work_dir(spark, "stream_rates")
-    stream = read_stream(spark, source or table_source(root, "currency_rates"), "currency_rates")
+    stream = read_stream(spark, source or table_source(root, "currency_rates"), "currency_rates",
+                         max_files_per_trigger)
     store = _run_update(latest_rates(stream), ["code"], "currency_rates", work_dir)
     return store.read("currency_rates")
 
 
 def stream_low_stock(spark: SparkSession, root: str, source: str | None = None,
-                     work_dir: str | None = None, now: str = "2026-01-01T00:00:00Z") -> DataFrame:
+                     work_dir: str | None = None,
+                max_files_per_trigger: int | None = None,
+                     now: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Track stock as movements stream in and flag products at or below their minimum.
 
     Net movement per product is state in the state store (each movement id once); each
@@ -93,7 +101,8 @@ def stream_low_stock(spark: SparkSession, root: str, source: str | None = None,
     live = product_stock(products.filter(~F.coalesce("deleted", F.lit(False))), variants)
     start = live.filter(F.col("min_qty").isNotNull()).select(
         F.col("id").alias("product_id"), "name", F.col("stock").alias("start"), "min_qty")
-    stream = read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements")
+    stream = read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements",
+                         max_files_per_trigger)
     net = (stream.dropDuplicates(["id"]).filter(F.col("type").isin("sale", "return"))
            .groupBy("product_id")
            .agg(F.sum(F.when(F.col("type") == "sale", -F.col("qty")).otherwise(F.col("qty")))

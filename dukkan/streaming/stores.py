@@ -36,6 +36,7 @@ def _stored(spark: SparkSession, store: Store, table: str) -> DataFrame:
 
 def stream_invoices(spark: SparkSession, root: str, source: str | None = None,
                     work_dir: str | None = None,
+                max_files_per_trigger: int | None = None,
                     now: str | dt.datetime | None = None) -> DataFrame:
     """Store each streamed invoice once per client key, however late or often it is
     resent.  Within a batch the first row by (server_updated_at, id) of a key wins; a key
@@ -60,13 +61,15 @@ def stream_invoices(spark: SparkSession, root: str, source: str | None = None,
         store.publish({"invoices": stored.unionByName(new.select(*stored.columns))},
                       version=version)
 
-    _start(read_stream(spark, source or table_source(root, "invoices"), "invoices"), sink, work_dir)
+    _start(read_stream(spark, source or table_source(root, "invoices"), "invoices",
+                         max_files_per_trigger), sink, work_dir)
     return _stored(spark, store, "invoices").select("id", "client_key", "created_at",
                                                     "total_amount")
 
 
 def stream_sync(spark: SparkSession, root: str, source: str | None = None,
-                work_dir: str | None = None) -> DataFrame:
+                work_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Initial load, then incremental sync of uploaded stock movements: a movement whose
     id is stored already changes nothing; late rows are kept.  Returns the stored
     movements."""
@@ -81,14 +84,17 @@ def stream_sync(spark: SparkSession, root: str, source: str | None = None,
         new = batch.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
         store.publish({"stock_movements": stored.unionByName(new)}, version=version)
 
-    _start(read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements"),
+    _start(read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements",
+                         max_files_per_trigger),
            sink, work_dir)
     return _stored(spark, store, "stock_movements").select(
         "id", "created_at", "product_id", "qty", "type", "invoice_id")
 
 
 def stream_dedup(spark: SparkSession, root: str, source: str | None = None,
-                 work_dir: str | None = None, children: list[str] | None = None) -> DataFrame:
+                 work_dir: str | None = None,
+                max_files_per_trigger: int | None = None,
+                 children: list[str] | None = None) -> DataFrame:
     """Deduplicate the catalog after every micro-batch of product writes.
 
     Each batch merges duplicates over the kept catalog plus the batch; a former survivor
@@ -119,7 +125,8 @@ def stream_dedup(spark: SparkSession, root: str, source: str | None = None,
             store.write(version, name, df)
         store.commit(version, list(tables))
 
-    _start(read_stream(spark, source or table_source(root, "products"), "products"), sink, work_dir)
+    _start(read_stream(spark, source or table_source(root, "products"), "products",
+                         max_files_per_trigger), sink, work_dir)
     if store.has("product_id_map"):
         return store.read("product_id_map")
     return spark.createDataFrame([], map_schema)

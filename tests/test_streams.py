@@ -49,7 +49,7 @@ def test_stream_with_restart(spark, scratch, job, table, sql):
     # First run sees half of the uploads, the restarted run the rest.
     for f in files[:2]:
         os.link(f, os.path.join(uploads, os.path.basename(f)))
-    job(spark, data_dir(dataset), source=uploads, work_dir=work).collect()
+    job(spark, data_dir(dataset), source=uploads, work_dir=work, max_files_per_trigger=1).collect()
     for f in files[2:]:
         os.link(f, os.path.join(uploads, os.path.basename(f)))
     got = job(spark, data_dir(dataset), source=uploads, work_dir=work)
@@ -59,3 +59,17 @@ def test_stream_with_restart(spark, scratch, job, table, sql):
     # A third run with nothing new changes nothing.
     again = job(spark, data_dir(dataset), source=uploads, work_dir=work)
     assert_rows_equal(again.collect(), got.collect())
+
+
+def test_low_stock_stream_raises_each_alert_once(spark, scratch):
+    from dukkan.sources.store import Store
+    uploads = os.path.join(scratch, "uploads")
+    _split("stock_movements", "odd", uploads, 3)
+    work = os.path.join(scratch, "work")
+    result = streams.stream_low_stock(spark, data_dir("odd"), source=uploads, work_dir=work,
+                                      max_files_per_trigger=1)
+    low = {r.product_id for r in result.collect() if r.low}
+    alerts = Store(spark, os.path.join(work, "alerts")).read("notifications").collect()
+    ids = [a.product_id for a in alerts]
+    assert len(ids) == len(set(ids))
+    assert low <= set(ids)
