@@ -6,15 +6,20 @@ Readers see only complete versions, so a failed or half-written job is never vis
 older versions are never touched.  Tables a version does not rewrite are read from the
 latest earlier version that has them.
 
+Every attempt to write a version gets its own folder, so a retried or restarted job
+never overwrites or deletes files an earlier attempt left behind; only the attempt that
+writes the marker counts.
+
 Layout::
 
-    <root>/v=00000001/<table>/part-*.parquet
-    <root>/v=00000001/_COMPLETE
+    <root>/v=00000001.<attempt>/<table>/part-*.parquet
+    <root>/v=00000001.<attempt>/_COMPLETE
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[int, str] = {}
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
     def _fs(self):
@@ -41,7 +47,7 @@ class Store:
 
     def _write_text(self, path: str, text: str) -> None:
         fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), True)
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(path), False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
@@ -57,22 +63,36 @@ class Store:
         reader.close()
         return "\n".join(lines)
 
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
+    def _complete(self) -> dict[int, str]:
+        """Complete versions and the folder of the attempt that completed each."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        found = []
+            return {}
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                found.append(int(name[2:]))
-        return sorted(found)
+            if not name.startswith("v="):
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+                number = int(name[2:].split(".")[0])
+                folder = f"{self.root}/{name}"
+                if number not in found or folder < found[number]:
+                    found[number] = folder
+        return found
+
+    def versions(self) -> list[int]:
+        """Complete versions, oldest first."""
+        return sorted(self._complete())
 
     def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
+        """The folder of a complete version, or of this process's attempt at writing it."""
+        complete = self._complete()
+        if version in complete:
+            return complete[version]
+        if version not in self._attempts:
+            self._attempts[version] = f"{self.root}/v={version:08d}.{uuid.uuid4().hex}"
+        return self._attempts[version]
 
     def begin(self) -> int:
         """Reserve the next version number.  Nothing is visible until ``commit``."""
@@ -83,7 +103,7 @@ class Store:
         """Write one table into an uncommitted version and return it read back from the
         files, which also cuts the lineage of whatever produced it."""
         path = f"{self._version_dir(version)}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def commit(self, version: int, names: list[str]) -> int:
