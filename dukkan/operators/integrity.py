@@ -45,6 +45,23 @@ def check_domains(df: DataFrame, table: str) -> DataFrame:
         df.limit(0), table, "domain", "", F.lit(None))
 
 
+def check_row_rules(df: DataFrame, table: str) -> DataFrame:
+    """Required-column and allowed-value violations together, in one scan: each row
+    yields an array of the rules it breaks, which is then exploded."""
+    key = schema.key_column(table)
+    checks = [(F.col(c).isNull(), "not_null", c) for c in schema.REQUIRED[table]
+              if c in df.columns]
+    checks += [(F.col(c).isNotNull() & ~F.col(c).isin(*values), "domain", c)
+               for (t, c), values in schema.DOMAINS.items() if t == table and c in df.columns]
+    if not checks:
+        return df.sparkSession.createDataFrame([], _VIOLATION)
+    broken = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+        for cond, rule, c in checks]))
+    return (df.select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("_v"))
+            .select(F.lit(table).alias("table_name"), "_v.rule", "_v.column_name", "row_key"))
+
+
 def check_unique(df: DataFrame, table: str) -> DataFrame:
     """Repeated values of the key column and the other unique columns; NULLs exempt,
     soft-deleted rows count.  The counts are aggregated map-side."""
@@ -83,7 +100,7 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     across ``tables``, one row per distinct (table, rule, column, key)."""
     parts = []
     for name, df in tables.items():
-        parts += [check_not_null(df, name), check_domains(df, name), check_unique(df, name)]
+        parts += [check_row_rules(df, name), check_unique(df, name)]
     parts.append(check_foreign_keys(tables))
     return reduce(DataFrame.unionByName, parts).distinct()
 

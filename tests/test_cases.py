@@ -350,3 +350,19 @@ def test_delete_cascade_case(spark):
                           now="2024-03-01T00:00:00Z")
     inv = out2["invoices"].collect()[0]
     assert inv.customer_id is None and inv.server_updated_at == dt.datetime(2024, 3, 1)
+
+
+def test_integrity_checks_case(spark):
+    from dukkan.operators import integrity
+    products = spark.createDataFrame(
+        [("p1", "piece", "tea", "A"), ("p2", "Piece", None, "A"), ("p3", "mix", "x", None),
+         ("p4", "weight", "y", None)],
+        "id string, type string, name string, qr string")
+    uniq = [tuple(r) for r in integrity.check_unique(products, "products").collect()]
+    assert uniq == [("products", "unique", "qr", "A")]
+    nulls = {tuple(r) for r in integrity.check_not_null(products, "products").collect()}
+    assert ("products", "not_null", "name", "p2") in nulls
+    domains = [tuple(r) for r in integrity.check_domains(products, "products").collect()]
+    assert domains == [("products", "domain", "type", "p2")]
+    both = {tuple(r) for r in integrity.check_row_rules(products, "products").collect()}
+    assert both == nulls | set(domains)
