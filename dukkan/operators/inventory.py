@@ -151,3 +151,30 @@ def demand_forecast(movements: DataFrame, products: DataFrame, horizon_weeks: in
                        "forecast_qty", "history_weeks_used", "last_week").select(
         "product_id", F.date_add("last_week", F.col("_h") * 7).alias("week_start"),
         "forecast_qty", "history_weeks_used")
+
+
+def inventory_valuation(lot_rows: DataFrame) -> DataFrame:
+    """Per product: lots with stock left, units left and their value at FIFO cost, from
+    the lot remainders of ``fifo.lot_remaining``."""
+    left = lot_rows.filter(F.col("remaining") > 0)
+    return left.groupBy("product_id").agg(
+        F.count("*").alias("open_lots"), F.sum("remaining").alias("units"),
+        F.sum("value_usd").alias("value_usd"))
+
+
+def dead_stock(lots: DataFrame, movements: DataFrame, products: DataFrame, as_of,
+               days: int = 90) -> DataFrame:
+    """Live products with stock on hand but no sale in the ``days`` before ``as_of``:
+    ``(product_id, name, on_hand, last_sale_at)``; ``last_sale_at`` is NULL when the
+    product never sold."""
+    t = F.lit(as_of).cast("timestamp")
+    onhand = stock_on_hand(lots, movements).filter(F.col("on_hand") > 0)
+    sales = counted_movements(movements).filter(
+        (F.col("type") == "sale") & (F.col("created_at") < t))
+    last = sales.groupBy("product_id").agg(F.max("created_at").alias("last_sale_at"))
+    live = products.filter(~F.coalesce("deleted", F.lit(False))).select(
+        F.col("id").alias("product_id"), "name")
+    j = onhand.join(live, "product_id").join(last, "product_id", "left")
+    cutoff = t - F.make_interval(days=F.lit(days))
+    return (j.filter(F.col("last_sale_at").isNull() | (F.col("last_sale_at") < cutoff))
+            .select("product_id", "name", "on_hand", "last_sale_at"))

@@ -96,3 +96,18 @@ def demand_forecast(spark: SparkSession, root: str, horizon_weeks: int = 4,
     return inv_ops.demand_forecast(read_table(spark, root, "stock_movements"),
                                    read_table(spark, root, "products"), horizon_weeks,
                                    history_weeks)
+
+
+def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: lots with stock left, units left and their value at FIFO cost."""
+    lots = read_table(spark, root, "purchase_items")
+    pieces = fifo.fifo_pieces(lots, read_table(spark, root, "invoice_items"))
+    return inv_ops.inventory_valuation(fifo.lot_remaining(lots, pieces))
+
+
+def dead_stock(spark: SparkSession, root: str, as_of: str = "2026-01-01T00:00:00Z",
+               days: int = 90) -> DataFrame:
+    """Live products with stock on hand and no sale in the last ``days`` before ``as_of``."""
+    return inv_ops.dead_stock(read_table(spark, root, "purchase_items"),
+                              read_table(spark, root, "stock_movements"),
+                              read_table(spark, root, "products"), as_of, days)

@@ -93,3 +93,9 @@ def changes_since(spark: SparkSession, root: str,
     (invoices,) = _t(spark, root, "invoices")
     return inv_ops.changed_since(invoices, "server_updated_at", cursor).select(
         "id", "client_key", "server_updated_at", "deleted")
+
+
+def abc_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Products in classes A, B and C by their share of total USD revenue."""
+    invoices, items = _t(spark, root, "invoices", "invoice_items")
+    return sales_ops.abc_classification(sales_ops.monthly_product_sales(invoices, items))
