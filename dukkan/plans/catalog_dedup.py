@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.operators.common import distinct_by_id
+from dukkan.schema import PRODUCT_REFERENCES
 from dukkan.operators.dedup import remap_keys, remove_duplicates, survivor_map
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
@@ -32,6 +33,10 @@ def merge_duplicate_products(spark: SparkSession, tables: dict[str, DataFrame],
                              store: Store) -> DedupResult:
     """Merge duplicate products and publish every changed table together.
 
+    ``tables`` holds ``products`` and any tables that reference products (variants,
+    images, mix links, lots, sale lines, movements, offers, alerts); each declared
+    reference column is repointed.
+
     The id map is written first and read back, so the survivor computation runs once and
     the repointing of each child table joins against stored files rather than recomputing
     it.  The catalog without duplicates and the repointed children are then written into
@@ -40,9 +45,11 @@ def merge_duplicate_products(spark: SparkSession, tables: dict[str, DataFrame],
     version = store.begin()
     id_map = store.write(version, "product_id_map", survivor_map(tables["products"]))
     out = {"products": remove_duplicates(tables["products"], id_map)}
-    for name in CHILD_TABLES:
+    # Every declared product reference of the given tables, both ends of mix links
+    # included.
+    for name, column in PRODUCT_REFERENCES:
         if name in tables:
-            out[name] = remap_keys(tables[name], "product_id", id_map)
+            out[name] = remap_keys(out.get(name, tables[name]), column, id_map)
     for name, df in out.items():
         store.write(version, name, df)
     store.commit(version, ["product_id_map", *out])

@@ -366,3 +366,20 @@ def test_integrity_checks_case(spark):
     assert domains == [("products", "domain", "type", "p2")]
     both = {tuple(r) for r in integrity.check_row_rules(products, "products").collect()}
     assert both == nulls | set(domains)
+
+
+def test_merge_repoints_both_ends_of_mix_links(spark, scratch):
+    from dukkan.plans.catalog_dedup import merge_duplicate_products
+    from dukkan.sources.store import Store
+    products = frame(spark, "products", [
+        dict(id="p1", type="piece", name="tea", created_at=d(1)),
+        dict(id="p2", type="piece", name="tea", created_at=d(2)),
+        dict(id="p5", type="mix", name="blend", created_at=d(1)),
+        dict(id="p6", type="mix", name="blend", created_at=d(2)),
+    ])
+    links = frame(spark, "product_mix_links", [dict(id="l1", mix_product_id="p6", linked_product_id="p2")])
+    out = merge_duplicate_products(spark, {"products": products, "product_mix_links": links},
+                                   Store(spark, scratch))
+    assert out.removed == 2
+    link = out.store.read("product_mix_links").collect()[0]
+    assert (link.mix_product_id, link.linked_product_id) == ("p5", "p1")
