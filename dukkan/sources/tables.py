@@ -21,18 +21,38 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+#: Text exports write timestamps with microseconds and an offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               multiline: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    Also pins the session time zone to UTC, since days and months are UTC everywhere.
+    Parquet is the native format; JSON-lines and CSV exports (header row, RFC 4180
+    quoting) load the same way.  ``multiline`` is needed only for CSV text fields with
+    line breaks, and makes each file one task.  Also pins the session time zone to UTC,
+    since days and months are UTC everywhere.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read.schema(schema.table_schema(name)).format(fmt)
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("escape", '"').option(
+            "multiLine", str(multiline).lower())
     return reader.load(table_path(root, name, fmt))
 
 
+def write_export(df: DataFrame, root: str, name: str, fmt: str) -> None:
+    """Write a table as a JSON-lines or CSV export that ``read_table`` reads back
+    unchanged."""
+    writer = df.write.format(fmt).option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+    if fmt == "csv":
+        writer = writer.option("header", "true").option("escape", '"')
+    writer.save(table_path(root, name, fmt))
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables; the result maps table name to DataFrame."""
     return {n: read_table(spark, root, n) for n in names}

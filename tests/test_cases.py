@@ -383,3 +383,25 @@ def test_merge_repoints_both_ends_of_mix_links(spark, scratch):
     assert out.removed == 2
     link = out.store.read("product_mix_links").collect()[0]
     assert (link.mix_product_id, link.linked_product_id) == ("p5", "p1")
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_read_table_from_exports(spark, scratch, fmt):
+    from dukkan.sources.tables import read_table, write_export
+    src = read_table(spark, data_dir("sf0.001"), "debts")
+    write_export(src, scratch, "debts", fmt)
+    back = read_table(spark, scratch, "debts", fmt, multiline=True)
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_evolve_schema_adds_missing_columns_and_is_idempotent(spark):
+    old = spark.createDataFrame([("i1", 5.0, d(1))], "id string, total_amount double, created_at timestamp")
+    once = evolve_schema(old, "invoices", now="2024-02-01T00:00:00Z")
+    twice = evolve_schema(once, "invoices", now="2024-02-01T00:00:00Z")
+    from dukkan import schema
+    assert [(f.name, f.dataType) for f in once.schema] == [
+        (f.name, f.dataType) for f in schema.table_schema("invoices")]
+    assert once.collect() == twice.collect()
+    r = once.collect()[0]
+    assert r.deleted is False and r.client_key is None and r.created_at == d(1)
