@@ -263,8 +263,11 @@ def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
     new = store.write(version, "_new_invoices", new)
     items = store.write(version, "_new_items", items)
     offers = read_table(spark, root, "offers")
-    priced = store.write(version, "_priced", offer_ops.offer_usage_detail(items, offers).select(
-        "id", "invoice_id", "line_total"))
+    # Lines with quantity above 0 are priced with offers; others count at list price.
+    offered = offer_ops.offer_usage_detail(items, offers).select("id", "invoice_id", "line_total")
+    rest = items.filter(~(F.col("qty") > 0)).select(
+        "id", "invoice_id", (F.col("qty") * F.col("unit_price")).alias("line_total"))
+    priced = store.write(version, "_priced", offered.unionByName(rest))
     totals = priced.groupBy("invoice_id").agg(F.count("*").alias("line_count"),
                                               F.sum("line_total").alias("priced_total"))
     lots = read_table(spark, root, "purchase_items")
