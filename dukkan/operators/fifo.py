@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dukkan.functions.money import dec4
+from dukkan.functions.money import dec4, line_amount, usd_rate
 from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, running_sum
 
 QUEUE = ["product_id", "variant_id"]
@@ -162,7 +162,6 @@ def lot_remaining(purchase_items: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def fifo_margin(pieces: DataFrame, invoice_items: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per product: quantity sold, USD revenue, FIFO cost, margin and uncosted quantity."""
-    from dukkan.functions.money import line_amount, usd_rate
     cost = (pieces.groupBy("product_id")
             .agg(F.sum(F.when(F.col("lot_id").isNotNull(),
                               F.col("qty").cast("double") * F.col("unit_cost"))).alias("cost_usd"),
