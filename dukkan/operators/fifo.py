@@ -32,8 +32,10 @@ from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, run
 QUEUE = ["product_id", "variant_id"]
 _POS = "decimal(38,4)"
 
-#: Number of position chunks each queue's merged points are split into.
+#: Each queue's merged points are split into at least this many position chunks, and
+#: into more for long queues so that a chunk holds about ``POINTS_PER_CHUNK`` points.
 POSITION_CHUNKS = 1024
+POINTS_PER_CHUNK = 100_000
 
 
 def fifo_lots(purchase_items: DataFrame) -> DataFrame:
@@ -71,14 +73,19 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
     sales = materialize(_positions(demand, queue, demand_order, demand_chunk, "sale"))
 
     # Per-queue totals: supply quantity (for unfilled demand) and a position chunk width.
-    lot_tot = lots.groupBy(*queue).agg(F.max("lot_end").alias("lot_total"))
-    sale_tot = sales.groupBy(*queue).agg(F.max("sale_end").alias("sale_total"))
+    lot_tot = lots.groupBy(*queue).agg(F.max("lot_end").alias("lot_total"),
+                                       F.count("*").alias("_nl"))
+    sale_tot = sales.groupBy(*queue).agg(F.max("sale_end").alias("sale_total"),
+                                         F.count("*").alias("_ns"))
     stats = lot_tot.join(sale_tot, [lot_tot[c].eqNullSafe(sale_tot[c]) for c in queue], "full")
     stats = stats.select(
         *[F.coalesce(lot_tot[c], sale_tot[c]).alias(c) for c in queue],
         F.coalesce("lot_total", F.lit(0).cast(_POS)).alias("lot_total"),
-        F.greatest(F.coalesce("lot_total", F.lit(0)), F.coalesce("sale_total", F.lit(0)))
-        .cast("double").alias("_span"))
+        (F.greatest(F.coalesce("lot_total", F.lit(0)), F.coalesce("sale_total", F.lit(0)))
+         .cast("double")
+         / F.greatest(F.lit(POSITION_CHUNKS),
+                      F.ceil((F.coalesce("_nl", F.lit(0)) + 2 * F.coalesce("_ns", F.lit(0)))
+                             / POINTS_PER_CHUNK))).alias("_width"))
 
     # Merged points: demand ends (t=0), supply starts (t=1), demand starts (t=2).
     lot_pts = lots.select(*queue, F.col("lot_start").alias("pos"), F.lit(1).alias("t"),
@@ -88,10 +95,10 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
     end_pts = sales.select(*queue, F.col("sale_end").alias("pos"), F.lit(0).alias("t"),
                            F.col("id").alias("sale_id"), F.lit(0).alias("is_lot"))
     pts = lot_pts.unionByName(start_pts).unionByName(end_pts)
-    st = stats.select(*[F.col(c).alias(f"_s_{c}") for c in queue], "_span", "lot_total")
+    st = stats.select(*[F.col(c).alias(f"_s_{c}") for c in queue], "_width", "lot_total")
     pts = pts.join(st, [pts[c].eqNullSafe(st[f"_s_{c}"]) for c in queue], "inner").drop(
         *[f"_s_{c}" for c in queue], "lot_total")
-    width = F.greatest(F.col("_span") / POSITION_CHUNKS, F.lit(1e-4))
+    width = F.greatest(F.col("_width"), F.lit(1e-4))
     counted = running_sum(pts, {"lots_before": F.col("is_lot")}, queue,
                           ["pos", "t", "sale_id"], F.floor(F.col("pos").cast("double") / width))
     ranks = (counted.filter(F.col("sale_id").isNotNull())

@@ -405,3 +405,17 @@ def test_evolve_schema_adds_missing_columns_and_is_idempotent(spark):
     assert once.collect() == twice.collect()
     r = once.collect()[0]
     assert r.deleted is False and r.client_key is None and r.created_at == d(1)
+
+
+def test_name_clusters_follow_long_chains(spark):
+    from dukkan.operators.catalog import name_clusters
+    rows = []
+    # A chain: products i and i+1 share a name when i is even and a barcode when odd.
+    for i in range(40):
+        name = f"item {i - i % 2}" if i % 2 == 0 else f"item {i - 1}"
+        qr = f"{(i - 1) // 2 * 2 + 1:013d}" if i % 2 == 1 else f"{i - 1:013d}" if i else None
+        rows.append(dict(id=f"p{i:02d}", type="piece", name=name, qr=qr, created_at=d(1)))
+    rows.append(dict(id="zz", type="piece", name="alone", created_at=d(1)))
+    got = {r.product_id: (r.cluster_id, r.size) for r in name_clusters(frame(spark, "products", rows), spark).collect()}
+    assert "zz" not in got
+    assert set(got.values()) == {("p00", 40)}
