@@ -38,6 +38,18 @@ def hour_chunk(ts: str | Column) -> Column:
     return F.date_trunc("hour", c)
 
 
+def _null_default(data_type) -> Column:
+    """A placeholder of ``data_type`` standing in for NULL next to an is-NULL flag."""
+    name = data_type.typeName()
+    if name == "string":
+        return F.lit("")
+    if name == "boolean":
+        return F.lit(False)
+    if name in ("date", "timestamp", "timestamp_ntz"):
+        return F.lit(0).cast("timestamp").cast(data_type)
+    return F.lit(0).cast(data_type)
+
+
 def running_sum(df: DataFrame, values: dict[str, Column], partition: list[str],
                 order: list[Column | str], chunk: Column, exclusive: bool = False) -> DataFrame:
     """Add one column per entry of ``values``: its running sum within ``partition`` in
@@ -50,36 +62,43 @@ def running_sum(df: DataFrame, values: dict[str, Column], partition: list[str],
     map-side, their prefix sums are taken over the small per-chunk table, and the running
     sum inside each (partition, chunk) adds that offset.  Each window then holds one chunk.
 
-    ``exclusive`` gives the sum over the rows strictly before each row.  NULL partition
-    values form their own partition.
+    NULL partition values form their own partition.  Partition and chunk values are
+    carried as (value or placeholder, is-NULL) column pairs, so the rows' window and the
+    join to the chunk offsets use the same plain keys and the rows are shuffled once.
+    ``exclusive`` gives the sum over the rows strictly before each row.
     """
     names = list(values)
-    base = df.withColumn("_chunk", chunk)
+    base = df.withColumn("_c", chunk)
+    keys = []
+    for i, c in enumerate([*partition, "_c"]):
+        data_type = base.schema[c].dataType
+        base = (base.withColumn(f"_k{i}", F.coalesce(F.col(c), _null_default(data_type)))
+                .withColumn(f"_n{i}", F.col(c).isNull()))
+        keys += [f"_k{i}", f"_n{i}"]
+    part_keys, chunk_keys = keys[:-2], keys[-2:]
+    chunk_order = [F.col(chunk_keys[1]).desc(), F.col(chunk_keys[0]).asc()]
     for n in names:
         base = base.withColumn(f"_v_{n}", values[n])
-    totals = base.groupBy(*partition, "_chunk").agg(
-        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    w_chunks = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(
+    totals = base.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    w_chunks = Window.partitionBy(*part_keys).orderBy(*chunk_order).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(c).alias(f"_o_{c}") for c in partition],
-        F.col("_chunk").alias("_o_chunk"),
+        *[F.col(k).alias(f"_o{k}") for k in keys],
         *[F.coalesce(F.sum(f"_t_{n}").over(w_chunks),
                      F.lit(0).cast(totals.schema[f"_t_{n}"].dataType)).alias(f"_off_{n}")
           for n in names])
     frame_end = -1 if exclusive else Window.currentRow
-    w_rows = Window.partitionBy(*partition, "_chunk").orderBy(*order).rowsBetween(
+    w_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, frame_end)
     inner = base
     for n in names:
         inner = inner.withColumn(f"_in_{n}", F.sum(f"_v_{n}").over(w_rows))
-    cond = [inner["_chunk"] == offsets["_o_chunk"]] + [
-        inner[c].eqNullSafe(offsets[f"_o_{c}"]) for c in partition]
-    out = inner.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
+    cond = reduce(lambda a, b: a & b, [inner[k] == offsets[f"_o{k}"] for k in keys])
+    out = inner.join(offsets, cond, "inner")
     for n in names:
         zero = F.lit(0).cast(out.schema[f"_off_{n}"].dataType)
         out = out.withColumn(n, F.coalesce(F.col(f"_in_{n}"), zero) + F.col(f"_off_{n}"))
-    drop = ["_chunk", "_o_chunk", *[f"_o_{c}" for c in partition]]
+    drop = ["_c", *keys, *[f"_o{k}" for k in keys]]
     for n in names:
         drop += [f"_v_{n}", f"_in_{n}", f"_off_{n}"]
     return out.drop(*drop)
