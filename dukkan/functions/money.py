@@ -64,7 +64,7 @@ def apply_discount(price: Column, discount_type: Column, value: Column) -> Colum
     """
     discounted = (F.when(discount_type == "percent", price * (1 - value / 100))
                   .when(discount_type == "fixed", price - value))
-    return F.when(price.isNotNull(), F.greatest(discounted, F.lit(0.0)))
+    return F.when(price.isNotNull() & discounted.isNotNull(), F.greatest(discounted, F.lit(0.0)))
 
 
 def payment_in_debt_currency(amount_in_debt: Column, amount: Column, payment_code: Column,

@@ -73,3 +73,25 @@ def test_low_stock_stream_raises_each_alert_once(spark, scratch):
     ids = [a.product_id for a in alerts]
     assert len(ids) == len(set(ids))
     assert low <= set(ids)
+
+
+def test_rate_updates_out_of_order(spark, scratch):
+    import datetime as dt
+    uploads = os.path.join(scratch, "rates")
+    os.makedirs(uploads)
+    t = dt.datetime(2025, 1, 1)
+    batches = [
+        [("EUR", 1.10, t), ("SAR", 0.27, t)],
+        [("EUR", 1.20, t + dt.timedelta(days=2))],
+        [("EUR", 1.00, t + dt.timedelta(days=1))],           # older than the kept one
+        [("EUR", 1.30, t + dt.timedelta(days=2)), ("EUR", 1.25, t + dt.timedelta(days=2))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "code string, rate double, updated_at timestamp").coalesce(1) \
+            .write.parquet(os.path.join(scratch, f"tmp{i}"))
+        part = [f for f in os.listdir(os.path.join(scratch, f"tmp{i}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(scratch, f"tmp{i}", part), os.path.join(uploads, f"upload-{i}.parquet"))
+    got = streams.stream_rates(spark, data_dir("odd"), source=uploads,
+                               work_dir=os.path.join(scratch, "work"), max_files_per_trigger=1)
+    assert sorted(map(tuple, got.collect())) == [
+        ("EUR", 1.30, t + dt.timedelta(days=2)), ("SAR", 0.27, t)]
