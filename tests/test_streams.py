@@ -95,3 +95,19 @@ def test_rate_updates_out_of_order(spark, scratch):
                                work_dir=os.path.join(scratch, "work"), max_files_per_trigger=1)
     assert sorted(map(tuple, got.collect())) == [
         ("EUR", 1.30, t + dt.timedelta(days=2)), ("SAR", 0.27, t)]
+
+
+def test_stream_dedup_repoints_children(spark, scratch):
+    from pyspark.sql import functions as F
+    from dukkan.sources.store import Store
+    uploads = os.path.join(scratch, "uploads")
+    _split("products", "odd", uploads, 3)
+    work = os.path.join(scratch, "work")
+    id_map = streams.stream_dedup(spark, data_dir("odd"), source=uploads, work_dir=work,
+                                  max_files_per_trigger=1, children=["invoice_items"])
+    assert id_map.count() > 0
+    items = Store(spark, os.path.join(work, "store")).read("invoice_items")
+    assert items.join(id_map, items["product_id"] == id_map["dup_id"], "left_semi").count() == 0
+    keep = id_map.select(F.col("keep_id").alias("id"))
+    # Chains are collapsed: no survivor is itself a removed id.
+    assert keep.join(id_map, keep["id"] == id_map["dup_id"], "left_semi").count() == 0
