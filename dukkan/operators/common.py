@@ -16,7 +16,7 @@ def is_true(col: str | Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def live(df: DataFrame, flag: str = "deleted") -> DataFrame:
+def live_rows(df: DataFrame, flag: str = "deleted") -> DataFrame:
     """Rows whose soft-delete flag is not true (NULL means live)."""
     return df.filter(~is_true(flag))
 

@@ -98,7 +98,7 @@ def customer_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
                     "currency_code"))
 
 
-def changed_since(df: DataFrame, cursor_col: str, cursor) -> DataFrame:
+def changes_since(df: DataFrame, cursor_col: str, cursor) -> DataFrame:
     """Rows whose ``cursor_col`` is at or after ``cursor`` (inclusive), for incremental sync.
     The comparison is a plain filter, so it reaches the Parquet scan."""
     return df.filter(F.col(cursor_col) >= F.lit(cursor).cast("timestamp"))

@@ -245,3 +245,8 @@ def restate_cash(ledger: DataFrame, source_type: str, amounts: DataFrame, now) -
         else:
             cols.append(F.col(c))
     return j.select(*cols)
+
+
+def unread_count(notifications: DataFrame) -> DataFrame:
+    """The notification badge: one row with the number of unread alerts."""
+    return notifications.agg(F.count_if(~is_true("read")).alias("unread"))

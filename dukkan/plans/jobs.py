@@ -242,8 +242,7 @@ def unread_count(spark: SparkSession, root: str, store_root: str | None = None)
     products under ``root``.  One row ``(unread)``."""
     store = _store(spark, "unread_count", store_root)
     notify_low_stock(spark, root, store.root)
-    notes = store.read("notifications")
-    return notes.agg(F.count_if(~F.coalesce("read", F.lit(False))).alias("unread"))
+    return postings.unread_count(store.read("notifications"))
 
 
 

@@ -91,7 +91,7 @@ def changes_since(spark: SparkSession, root: str,
                   cursor: str = "2025-10-01T00:00:00Z") -> DataFrame:
     """Invoices changed at or after a sync cursor, soft deletes and replays included."""
     (invoices,) = _t(spark, root, "invoices")
-    return inv_ops.changed_since(invoices, "server_updated_at", cursor).select(
+    return inv_ops.changes_since(invoices, "server_updated_at", cursor).select(
         "id", "client_key", "server_updated_at", "deleted")
 
 
