@@ -107,3 +107,31 @@ def test_publish_refused_while_violations_exist(spark, scratch):
     with pytest.raises(integrity.IntegrityViolations):
         integrity.publish_if_clean(store, {"products": bad})
     assert store.versions() == [1]
+
+
+def test_load_publishes_nothing_when_a_table_is_missing(spark, scratch):
+    src = data_dir(ROOT)
+    root = os.path.join(scratch, "export")
+    os.makedirs(root)
+    for name in schema.STORE_TABLES:
+        if name != "debts":
+            os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    store_root = os.path.join(scratch, "store")
+    with pytest.raises(integrity.LoadRefused):
+        integrity.validate_and_load(spark, root, store_root)
+    assert Store(spark, store_root).versions() == []
+
+
+def test_returns_reduce_lines_by_applied_pieces(spark, scratch):
+    store_root = os.path.join(scratch, "store")
+    applied = jobs.post_returns(spark, data_dir(ROOT), store_root)
+    on_lines = applied.filter(F.col("line_id").isNotNull()).agg(F.sum("qty")).first()[0]
+    store = Store(spark, store_root)
+    before = read_table(spark, data_dir(ROOT), "invoice_items").distinct().agg(F.sum("qty")).first()[0]
+    after = store.read("invoice_items").agg(F.sum("qty")).first()[0]
+    assert on_lines > 0
+    assert abs((before - after) - on_lines) < 1e-6
+    # No line gives back more than it sold.
+    assert store.read("invoice_items").join(
+        read_table(spark, data_dir(ROOT), "invoice_items").filter("qty > 0").select("id").distinct(),
+        "id").filter(F.col("qty") < -1e-9).count() == 0
