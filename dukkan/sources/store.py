@@ -33,6 +33,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] = {}
+        self._tables: dict[int, list[str]] = {}
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
     def _fs(self):
@@ -127,7 +128,18 @@ class Store:
         return self.commit(version, list(tables))
 
     def tables_in(self, version: int) -> list[str]:
-        return json.loads(self._read_text(f"{self._version_dir(version)}/{_MARKER}"))["tables"]
+        """Tables written in a complete version (read once from its marker)."""
+        if version not in self._tables:
+            marker = f"{self._version_dir(version)}/{_MARKER}"
+            self._tables[version] = json.loads(self._read_text(marker))["tables"]
+        return self._tables[version]
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """The union of ``name`` across all complete versions, for tables written as
+        append-only deltas (one delta per version); None when no version has it."""
+        paths = [f"{self._version_dir(v)}/{name}" for v in self.versions()
+                 if name in self.tables_in(v)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest complete version)."""

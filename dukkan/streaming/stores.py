@@ -35,9 +35,14 @@ def _stored(spark: SparkSession, store: Store, table: str) -> DataFrame:
     return spark.createDataFrame([], schema.table_schema(table))
 
 
+def _stored_union(spark: SparkSession, store: Store, table: str) -> DataFrame:
+    """A table stored as one append-only delta per batch: the union of the deltas."""
+    found = store.read_all(table)
+    return found if found is not None else spark.createDataFrame([], schema.table_schema(table))
+
+
 def stream_invoices(spark: SparkSession, root: str, source: str | None = None,
-                    work_dir: str | None = None,
-                max_files_per_trigger: int | None = None,
+                    work_dir: str | None = None, max_files_per_trigger: int | None = None,
                     now: str | dt.datetime | None = None) -> DataFrame:
     """Store each streamed invoice once per client key, however late or often it is
     resent.  Within a batch the first row by (server_updated_at, id) of a key wins; a key
@@ -51,7 +56,7 @@ def stream_invoices(spark: SparkSession, root: str, source: str | None = None,
         version = batch_id + 1
         if version in store.versions():
             return
-        stored = _stored(spark, store, "invoices")
+        stored = _stored_union(spark, store, "invoices")
         fresh = batch.join(stored.select("id"), "id", "left_anti")
         keyed = first_per_key(fresh.filter(F.col("client_key").isNotNull()), ["client_key"],
                               ["server_updated_at", "id"])
@@ -59,13 +64,13 @@ def stream_invoices(spark: SparkSession, root: str, source: str | None = None,
                            "client_key", "left_anti")
         new = keyed.unionByName(fresh.filter(F.col("client_key").isNull())).withColumn(
             "server_updated_at", now_utc(now))
-        store.publish({"invoices": stored.unionByName(new.select(*stored.columns))},
-                      version=version)
+        # Each batch appends only its new rows; the stored table is the union of them.
+        store.publish({"invoices": new.select(*stored.columns)}, version=version)
 
     _start(read_stream(spark, source or table_source(root, "invoices"), "invoices",
-                         max_files_per_trigger), sink, work_dir)
-    return _stored(spark, store, "invoices").select("id", "client_key", "created_at",
-                                                    "total_amount")
+                       max_files_per_trigger), sink, work_dir)
+    return _stored_union(spark, store, "invoices").select("id", "client_key", "created_at",
+                                                          "total_amount")
 
 
 def stream_sync(spark: SparkSession, root: str, source: str | None = None,
@@ -81,20 +86,19 @@ def stream_sync(spark: SparkSession, root: str, source: str | None = None,
         version = batch_id + 1
         if version in store.versions():
             return
-        stored = _stored(spark, store, "stock_movements")
+        stored = _stored_union(spark, store, "stock_movements")
         new = batch.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
-        store.publish({"stock_movements": stored.unionByName(new)}, version=version)
+        store.publish({"stock_movements": new}, version=version)
 
-    _start(read_stream(spark, source or table_source(root, "stock_movements"), "stock_movements",
-                         max_files_per_trigger),
-           sink, work_dir)
-    return _stored(spark, store, "stock_movements").select(
+    _start(read_stream(spark, source or table_source(root, "stock_movements"),
+                       "stock_movements", max_files_per_trigger), sink, work_dir)
+    return _stored_union(spark, store, "stock_movements").select(
         "id", "created_at", "product_id", "qty", "type", "invoice_id")
 
 
 def stream_dedup(spark: SparkSession, root: str, source: str | None = None,
                  work_dir: str | None = None,
-                max_files_per_trigger: int | None = None,
+                 max_files_per_trigger: int | None = None,
                  children: list[str] | None = None) -> DataFrame:
     """Deduplicate the catalog after every micro-batch of product writes.
 
