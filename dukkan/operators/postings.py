@@ -171,7 +171,8 @@ def new_low_stock_alerts(products: DataFrame, variants: DataFrame, notifications
         new_id(F.lit("low_stock"), F.col("product_id"), stamp).alias("id"), "product_id",
         F.lit("low_stock").alias("type"),
         F.format_string("Low stock: %s has %s left (minimum %s)", F.col("name"),
-                        F.col("stock"), F.col("min_qty")).alias("message"),
+                        F.col("stock").cast("decimal(18,2)"),
+                        F.col("min_qty").cast("decimal(18,2)")).alias("message"),
         stamp.alias("created_at"), F.lit(False).alias("read"))
 
 
