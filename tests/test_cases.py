@@ -419,3 +419,50 @@ def test_name_clusters_follow_long_chains(spark):
     got = {r.product_id: (r.cluster_id, r.size) for r in name_clusters(frame(spark, "products", rows), spark).collect()}
     assert "zz" not in got
     assert set(got.values()) == {("p00", 40)}
+
+
+def test_backfill_case(spark):
+    docs = spark.createDataFrame([("D", "", d(1)), ("D", "a", d(2)), ("D", "b", d(3))],
+                                 "debt_id string, url string, created_at timestamp")
+    pays = frame(spark, "debt_payments", [
+        dict(id="q1", debt_id="D", amount=1.0, document_url=None),
+        dict(id="q2", debt_id="D", amount=1.0, document_url=None),
+        dict(id="q3", debt_id="D", amount=1.0, document_url=""),
+        dict(id="q4", debt_id="D", amount=1.0, document_url="x"),
+    ])
+    got = {r.id: r.document_url for r in debts.backfill_documents(pays, docs).collect()}
+    assert got == {"q1": "a", "q2": "a", "q3": "", "q4": "x"}
+
+
+def test_low_stock_boundaries(spark):
+    from dukkan.operators.inventory import low_stock
+    products = frame(spark, "products", [
+        dict(id="a", type="piece", name="a", stock_qty=5.0, min_qty=5.0, created_at=d(1)),
+        dict(id="b", type="piece", name="b", stock_qty=6.0, min_qty=5.0, created_at=d(1)),
+        dict(id="c", type="piece", name="c", stock_qty=0.0, min_qty=None, created_at=d(1)),
+        dict(id="s", type="sizes", name="s", stock_qty=100.0, min_qty=1.0, created_at=d(1)),
+    ])
+    variants = spark.createDataFrame([("v1", "s", "S", None), ("v2", "s", "M", 1.0)],
+                                     "id string, product_id string, size string, stock_qty double")
+    assert sorted(r.product_id for r in low_stock(products, variants).collect()) == ["a", "s"]
+
+
+def test_fifo_after_return_case(spark):
+    from dukkan.operators.postings import allocate_returns, reduce_lines
+    lots = frame(spark, "purchase_items", [
+        dict(id="a", purchase_id="P", product_id="x", qty=10.0, unit_price_buy=2.0, created_at=d(1)),
+        dict(id="b", purchase_id="P", product_id="x", qty=5.0, unit_price_buy=3.0, created_at=d(2)),
+    ])
+    sales = frame(spark, "invoice_items", [
+        dict(id="x", invoice_id="i1", product_id="x", qty=4.0, unit_price=1.0, created_at=d(3)),
+        dict(id="y", invoice_id="i2", product_id="x", qty=8.0, unit_price=1.0, created_at=d(4)),
+        dict(id="z", invoice_id="i3", product_id="x", qty=6.0, unit_price=1.0, created_at=d(5)),
+    ])
+    moves = frame(spark, "stock_movements", [
+        dict(id="r", product_id="x", qty=5.0, type="return", invoice_id="i2", created_at=d(6))])
+    net = reduce_lines(sales, allocate_returns(moves, sales))
+    got = sorted((r.line_id, r.lot_id, r.qty) for r in fifo.fifo_allocate(lots, net).collect())
+    assert got == [("x", "a", 4.0), ("y", "a", 3.0), ("z", "a", 3.0), ("z", "b", 3.0)]
+    rem = {r.lot_id: (r.remaining, r.value_usd) for r in
+           fifo.lot_remaining(lots, fifo.fifo_pieces(lots, net)).collect()}
+    assert rem["b"] == (2.0, 6.0)
