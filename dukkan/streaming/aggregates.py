@@ -12,7 +12,8 @@ from dukkan.operators.postings import new_low_stock_alerts
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
 from dukkan.sources.tables import read_table
-from dukkan.streaming.common import read_stream, run_to_end, table_source, upsert_batch
+from dukkan.streaming.common import (latest_rows, read_stream, run_to_end, table_source,
+                                     upsert_batch)
 
 
 def _run_update(agg: DataFrame, keys: list[str], table: str, work_dir: str,
@@ -51,7 +52,7 @@ def stream_sales_by_product(spark: SparkSession, root: str, source: str | None =
                          max_files_per_trigger)
     store = _run_update(sales_by_product_stream(stream), ["day", "product_id"], "sales_by_product",
                         work_dir)
-    return store.read("sales_by_product")
+    return latest_rows(store, "sales_by_product", ["day", "product_id"])
 
 
 def stream_daily_cash(spark: SparkSession, root: str, source: str | None = None,
@@ -63,7 +64,7 @@ def stream_daily_cash(spark: SparkSession, root: str, source: str | None = None,
     stream = read_stream(spark, source or table_source(root, "cash_ledger"), "cash_ledger",
                          max_files_per_trigger)
     store = _run_update(cash_ops.daily_net(stream), ["day"], "daily_cash", work_dir)
-    return store.read("daily_cash")
+    return latest_rows(store, "daily_cash", ["day"])
 
 
 def latest_rates(updates: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_rates(spark: SparkSession, root: str, source: str | None = None,
     stream = read_stream(spark, source or table_source(root, "currency_rates"), "currency_rates",
                          max_files_per_trigger)
     store = _run_update(latest_rates(stream), ["code"], "currency_rates", work_dir)
-    return store.read("currency_rates")
+    return latest_rows(store, "currency_rates", ["code"])
 
 
 def stream_low_stock(spark: SparkSession, root: str, source: str | None = None,
@@ -124,6 +125,6 @@ def stream_low_stock(spark: SparkSession, root: str, source: str | None = None,
         alerts.publish({"notifications": notes.unionByName(fresh)}, version=version)
 
     store = _run_update(net, ["product_id"], "net_movement", work_dir, on_batch=raise_alerts)
-    result = store.read("net_movement").join(start, "product_id")
+    result = latest_rows(store, "net_movement", ["product_id"]).join(start, "product_id")
     return result.select("product_id", (F.col("start") + F.col("net")).alias("stock"),
                           ((F.col("start") + F.col("net")) <= F.col("min_qty")).alias("low"))

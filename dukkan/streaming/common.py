@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dukkan import schema
-from dukkan.operators.sync import upsert
+from dukkan.operators.common import first_per_key
 from dukkan.sources.store import Store
 
 
@@ -40,11 +41,20 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def upsert_batch(store: Store, table: str, keys: list[str], updates: DataFrame,
                  batch_id: int) -> None:
-    """Fold a micro-batch of updated rows into ``table`` and publish it as version
-    ``batch_id + 1``.  A re-run batch finds its version complete and does nothing."""
+    """Record a micro-batch of updated rows of ``table`` as version ``batch_id + 1``: an
+    append-only delta tagged with the batch id, so a batch writes only the keys it
+    changed.  A re-run batch finds its version complete and does nothing."""
     version = batch_id + 1
     if version in store.versions():
         return
-    current = store.read(table) if store.has(table) else None
-    merged = updates if current is None else upsert(current, updates, keys)
-    store.publish({table: merged}, version=version)
+    store.publish({table: updates.withColumn("_batch", F.lit(batch_id).cast("bigint"))},
+                  version=version)
+
+
+def latest_rows(store: Store, table: str, keys: list[str]) -> DataFrame | None:
+    """The current rows of a table kept as batch deltas: per key, the row of the latest
+    batch.  None when nothing has been written yet."""
+    deltas = store.read_all(table)
+    if deltas is None:
+        return None
+    return first_per_key(deltas, keys, [F.col("_batch").desc()]).drop("_batch")
