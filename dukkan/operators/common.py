@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dukkan.session import shared_dir
+from dukkan.session import new_work_dir
 
 
 def is_true(col: str | Column) -> Column:
@@ -105,13 +105,14 @@ def running_sum(df: DataFrame, values: dict[str, Column], partition: list[str],
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the files.
-
-    Used where one intermediate result feeds several branches of a plan: the branches
-    then read the stored rows instead of recomputing (and re-planning) the subtree, and a
-    lost executor recomputes from the checkpoint, not from the start."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet into the shared work folder and continue from the files.
+
+    Used where one intermediate result feeds several branches of a plan: the branches then
+    read only the columns they need instead of recomputing (and re-planning) the subtree,
+    and a lost executor recomputes from the files, not from the start."""
+    path = new_work_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def first_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:

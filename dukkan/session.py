@@ -7,7 +7,6 @@ executors can be recovered from them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,9 +76,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` inside the shared folder."""
+    """Path of a new, unique folder for one run of ``job`` inside the shared folder; Spark
+    makes the folder when it first writes there."""
     root = shared_dir(spark)
-    path = f"{root}/dukkan/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/dukkan/{job}/{uuid.uuid4().hex}"
