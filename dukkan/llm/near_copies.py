@@ -5,23 +5,25 @@ The Jaccard distance is a metric, which prunes the search twice.
 Rings and windows.  Two sets within the distance are of similar size and differ in few
 members.  Sets are put into rings by size; every set also visits the next ring, so pairs
 across a border meet.  Within a ring the members are dealt by hash to more parts than two
-near sets can differ in, so at least one part is the same in both.  Sets that agree in a part
-form a candidate region.
-
-Pivots.  A region's sets are compared with a few pivots.  Sets within the distance of one
-pivot are linked through it and need no comparison with each other.  By the triangle
-inequality they also need none with a set outside, unless that set lies within twice the
-distance of the pivot; only such sets at the border stay.  What no pivot reached is joined
-again, with new pivots, until nothing is left.
+near sets can differ in, so at least one part is the same in both.  Sets that agree in a part,
+directly or through others, form a region: near sets are always in one region.
+
+Pivots.  Inside a region, sets are compared with a pivot.  Sets within the distance of it are
+linked through it and need no comparison with each other.  By the triangle inequality they also
+need none with a set outside, unless that set lies within twice the distance of the pivot; only
+such sets at the border stay.  What the pivot did not reach is joined again, with another pivot,
+until nothing is left.  Regions too large for one task are first cut down by pivots in the same
+way, all tasks taking part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +33,12 @@ from dukkan.llm.words import WordHashes, mixed, windows
 from dukkan.operators.common import materialize
 from dukkan.operators.graph import connected_components
 
-#: Parts beyond those that must agree, so that empty parts need no region of their own.
-SPARE_PARTS = 3
-#: Most pivots of a region in one pass.
-MAX_PIVOTS = 16
+#: Documents whose parts are compared in one task.
+DOCUMENTS_PER_BUCKET = 4_000
+#: Largest region, in set members, that one task joins.
+REGION_MEMBERS = 2_000_000
+#: Pivots of a large region in one pass.
+PIVOTS = 16
 
 
 def shingles(text: str | None, size: int, known: WordHashes) -> np.ndarray:
@@ -70,10 +74,13 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * (starts[r + 1] - 1) * (100 - percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are that near
-        parts = differ + 1 + SPARE_PARTS
+        # With spare parts several must agree, so empty ones, which tell nothing, can be left out.
+        # About one part in 70 is empty; hardly any set has more than five deviations above that.
+        spare = int(differ / 70 + 5 * (differ / 70) ** 0.5)
+        parts = differ + 1 + spare
         cuts = np.concatenate([[0], np.searchsorted(members, _edges(parts)), [len(members)]])
         filled = cuts[1:] > cuts[:-1]
-        if parts - filled.sum() > SPARE_PARTS:
+        if parts - filled.sum() > spare:
             filled[:] = True
         number = np.arange(parts, dtype=np.uint64)[filled]
         part = (sums[cuts[1:]] - sums[cuts[:-1]])[filled]
@@ -82,34 +89,152 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
-def _longs(rows: list[np.ndarray]) -> pa.ListArray:
+def _lists(rows: list[np.ndarray], kind: pa.DataType | None = None) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate(rows) if rows else np.empty(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(
+        pa.array(ends), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values,
+                                 kind))
+
 
+def _filed(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Parts of all sets, gathered by bucket: ``ids`` and ``a`` (their part hashes) in lists.
 
-def _sets(docs: DataFrame, size: int, percent: int | None) -> DataFrame:
-    """Per row of (key, text): set size, fingerprint of the set, and its part hashes or, with
-    ``percent`` None, its members."""
+    Bucket -1 holds every document once: ``a`` is the size of its set, ``b`` and ``c`` are a
+    fingerprint of the set."""
+    kind = rows.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
                 sets = [shingles(t, size, known) for t in part.column(1).to_pylist()]
                 marks = np.array([xxhash.xxh3_128_intdigest(s.tobytes()) >> shift & (2 ** 64 - 1)
-                                  for s in sets for shift in (64, 0)], np.uint64).view(np.int64)
-                hashes = [part_hashes(s, percent) if percent and len(s) else s for s in sets]
+                                  for s in sets for shift in (64, 0)], np.uint64)
+                hashes = [part_hashes(s, percent) if len(s) else s for s in sets]
+                owner = np.repeat(np.arange(len(sets)), [len(h) for h in hashes])
+                hashes = np.concatenate(hashes)
+                bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                groups = np.split(order, cuts) if len(order) else []
+                ids = part.column(0)
+                own = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0, len(ids)], len(ids) + np.cumsum(
+                        [len(g) for g in groups])]).astype(np.int32)),
+                    pa.concat_arrays([ids, ids.take(pa.array(owner[order]))]))
+                none = [np.empty(0, np.uint64)] * len(groups)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(marks[::2]), pa.array(marks[1::2]), _longs(hashes)],
-                    ["id", "n", "mark", "mark2", "hashes"])
+                    [pa.array([-1, *[int(bucket[g[0]]) for g in groups]], pa.int32()), own,
+                     _lists([np.array([len(s) for s in sets], np.uint64),
+                             *[hashes[g] for g in groups]]),
+                     _lists([marks[::2], *none]), _lists([marks[1::2], *none])],
+                    ["bucket", "ids", "a", "b", "c"])
+
+    longs = T.ArrayType(T.LongType())
+    return rows.mapInArrow(run, T.StructType([
+        T.StructField("bucket", T.IntegerType()), T.StructField("ids", T.ArrayType(kind)),
+        *[T.StructField(c, longs) for c in "abc"]]))
+
+
+def _agreeing(filed: DataFrame) -> DataFrame:
+    """Edges (``id``, ``low``) from every set to the smallest that agrees with it in a part."""
+    kind = filed.schema["ids"].dataType.elementType
+
+    def run(bucket: pa.Table) -> pa.Table:
+        ids = bucket["ids"].combine_chunks().flatten()
+        parts = bucket["a"].combine_chunks().flatten().to_numpy()
+        # Number the ids in their own order, whatever their type.
+        names = ids.unique()
+        names = names.take(pc.sort_indices(names))
+        number = pc.index_in(ids, names).to_numpy(zero_copy_only=False)
+        order = np.lexsort((number, parts))
+        parts, number = parts[order], number[order]
+        first = np.ones(len(parts), bool)
+        first[1:] = parts[1:] != parts[:-1]
+        low = number[np.flatnonzero(first)][np.cumsum(first) - 1]
+        pairs = np.unique(number[number != low].astype(np.int64) << 32 | low[number != low])
+        return pa.table({"id": names.take(pa.array(pairs >> 32)),
+                         "low": names.take(pa.array(pairs & (2 ** 32 - 1)))})
+
+    return filed.filter("bucket >= 0").select("bucket", "ids", "a").groupBy(
+        "bucket").applyInArrow(run, T.StructType([T.StructField("id", kind),
+                                                  T.StructField("low", kind)])).distinct()
+
+
+def near_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets within the distance, by pivots (see the module's text)."""
+    sizes = np.array([len(s) for s in sets])
+    _, member = np.unique(np.concatenate(sets), return_inverse=True)
+    holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(member, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(member))])
+    ends = np.cumsum(sizes)
+    reach = 1 - percent / 100
+    left, links = np.ones(len(sets), bool), []
+    for pivot in range(len(sets)):
+        if not left[pivot]:
+            continue
+        left[pivot] = False
+        own = member[ends[pivot] - sizes[pivot]:ends[pivot]]
+        counts = starts[own + 1] - starts[own]
+        at = np.arange(counts.sum()) + np.repeat(starts[own] - (np.cumsum(counts) - counts), counts)
+        common = np.bincount(holder[at], minlength=len(sets))
+        together = sizes + sizes[pivot] - common
+        near = left & (common * 100 >= together * percent)
+        links += [(int(i), pivot) for i in np.flatnonzero(near)]
+        far = 1 - common / together
+        outside = far[left & ~near].min(initial=2)
+        left &= ~(near & (far + reach + 1e-9 < outside))
+    return links
+
+
+def _joined(regions: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``id``, ``pivot``) inside regions of (``region``, ``id``, ``text``), each joined in
+    one task."""
+    kind = regions.schema["id"].dataType
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, now, ids, sets = WordHashes(), None, [], []
+
+        def links() -> pa.RecordBatch:
+            pairs = near_pairs(sets, percent) if len(sets) > 1 else []
+            return pa.RecordBatch.from_pylist(
+                [{"id": ids[i], "pivot": ids[j]} for i, j in pairs],
+                pa.schema([("id", id_type), ("pivot", id_type)]))
+
+        for batch in batches:
+            id_type = batch.schema.field(1).type
+            for region, own, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if region != now:
+                    if len(sets) > 1:
+                        yield links()
+                    now, ids, sets = region, [], []
+                ids.append(own)
+                sets.append(shingles(text, size, known))
+        if len(sets) > 1:
+            yield links()
+
+    return (regions.repartition("region").sortWithinPartitions("region", "id")
+            .select("region", "id", "text")
+            .mapInArrow(run, T.StructType([T.StructField("id", kind),
+                                           T.StructField("pivot", kind)])))
+
+
+def _members(rows: DataFrame, size: int) -> DataFrame:
+    """The set of every row of (``id``, ``text``) as a list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                sets = [shingles(t, size, known) for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(sets)],
+                                                 ["id", "hashes"])
 
-    schema = T.StructType([docs.schema[0],
-                           *[T.StructField(c, T.LongType()) for c in ("n", "mark", "mark2")],
-                           T.StructField("hashes", T.ArrayType(T.LongType()))])
-    return docs.mapInArrow(run, schema)
+    return rows.select("id", "text").mapInArrow(run, T.StructType([
+        rows.schema["id"], T.StructField("hashes", T.ArrayType(T.LongType()))]))
 
 
 def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -139,74 +264,73 @@ def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .mapInArrow(run, schema))
 
 
-def _links(regions: DataFrame, members: DataFrame, percent: int) -> list[DataFrame]:
-    """Links (``id``, ``pivot``) that connect every near pair of each region."""
+def _cut_down(regions: DataFrame, members: DataFrame, percent: int, largest: int
+              ) -> tuple[list[DataFrame], DataFrame]:
+    """Links found by pivots in large regions, and what is left of the regions once each has
+    at most ``largest`` set members."""
     reach = 1 - percent / 100
-    found, pivots_now = [], 1
-    open_ = regions.withColumn("near", F.lit(False))  # near: linked to an earlier pivot
+    found, small = [], []
     while True:
+        sizes = regions.groupBy("region").agg(F.sum("n").alias("_n"))
+        small.append(regions.join(sizes.filter(F.col("_n") <= largest), "region", "left_semi"))
+        large = materialize(regions.join(sizes.filter(F.col("_n") > largest), "region",
+                                         "left_semi"))
+        if large.isEmpty():
+            return found, reduce(DataFrame.union, small)
         first = Window.partitionBy("region").orderBy("id")
-        pivots = (open_.filter(~F.col("near")).withColumn("_n", F.row_number().over(first))
-                  .filter(F.col("_n") <= pivots_now)
-                  .select("region", F.col("id").alias("pivot")))
-        met = open_.join(pivots, "region").filter("id != pivot")
-        pairs = materialize(_compared(met.select("id", "pivot").distinct(), members).withColumn(
-            "linked", F.col("common") * 100 >= F.col("together") * percent).withColumn(
-            "far", 1 - F.col("common") / F.col("together")))
-        found.append(pairs.filter("linked").select("id", "pivot"))
-        met = met.join(pairs, ["id", "pivot"])
-        outside = (met.filter("not linked").groupBy("region", "pivot")
-                   .agg(F.min("far").alias("_outside")))
-        state = (met.join(outside, ["region", "pivot"], "left").groupBy("region", "id").agg(
-            F.bool_or(F.col("near") | F.col("linked")).alias("near"),
-            # Linked to a pivot, and too close to it for anything outside to be near.
-            F.bool_or(F.col("linked") & (F.col("_outside").isNull() | (
-                F.col("far") + reach + 1e-9 < F.col("_outside")))).alias("_settled")))
-        rest = (state.filter("not _settled").drop("_settled")
-                .join(pivots.withColumnRenamed("pivot", "id"), ["region", "id"], "left_anti"))
-        alone = rest.groupBy("region").agg(F.count("*").alias("_n"),
-                                           F.bool_and("near").alias("_done"))
-        open_ = materialize(rest.join(alone.filter("_n > 1 and not _done").select("region"),
-                                      "region", "left_semi").select("region", "id", "near"))
-        if open_.isEmpty():
-            return found
-        pivots_now = min(2 * pivots_now, MAX_PIVOTS)
+        pivots = materialize(large.withColumn("_n", F.row_number().over(first))
+                             .filter(F.col("_n") <= PIVOTS)
+                             .select("region", F.col("id").alias("pivot")))
+        met = materialize(
+            _compared(large.join(pivots, "region").filter("id != pivot"), members)
+            .withColumn("linked", F.col("common") * 100 >= F.col("together") * percent)
+            .withColumn("far", 1 - F.col("common") / F.col("together")))
+        found.append(met.filter("linked").select("id", "pivot"))
+        outside = met.filter("not linked").groupBy("pivot").agg(F.min("far").alias("_outside"))
+        # Linked to a pivot, and too close to it for anything outside to be near.
+        settled = met.filter("linked").join(outside, "pivot", "left").filter(
+            F.col("_outside").isNull() | (F.col("far") + reach + 1e-9 < F.col("_outside")))
+        regions = materialize(
+            large.join(settled.select("id").distinct(), "id", "left_anti")
+            .join(pivots.select(F.col("pivot").alias("id")), "id", "left_anti")
+            .select("region", "id", "n"))
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
-                key: str = "doc_id") -> DataFrame:
+                key: str = "doc_id", region_members: int = REGION_MEMBERS) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100, directly or through others.
 
     Returns one row per row of ``docs``: ``key``, ``n_shingles`` (size of the set) and
     ``component_id`` (the smallest key reachable by links, its own included).  NULL texts and
-    texts without words have no shingles and stay alone.  Keys must be integers or texts
-    without NULLs; rows that share a key count as one document, the last of equal keys being as
-    good as any.
+    texts without words have no shingles and stay alone, as do rows with a NULL key.  Keys are
+    integers or texts and should be unique; rows that share a key count as linked.
+    ``region_members`` bounds the set members that one task joins.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    sets = materialize(_sets(rows, words, percent))
-    light = sets.select("id", "n", "mark", "mark2")
+    buckets = max(8, -(-docs.count() // DOCUMENTS_PER_BUCKET))
+    filed = materialize(_filed(rows, words, percent, buckets))
+    light = (filed.filter("bucket = -1")
+             .select(F.explode(F.arrays_zip("ids", "a", "b", "c")).alias("d"))
+             .select(F.col("d.ids").alias("id"), F.col("d.a").alias("n"),
+                     F.col("d.b").alias("mark"), F.col("d.c").alias("mark2")))
     # Equal sets are one node, named by their smallest key.
-    equal = light.filter("n > 0").groupBy("n", "mark", "mark2").agg(F.min("id").alias("node"))
-    parts = (sets.select("id", "hashes").join(equal.select(F.col("node").alias("id")), "id",
-                                             "left_semi")
-             .select("id", F.explode("hashes").alias("part")))
-    same = Window.partitionBy("part")
-    regions = materialize(
-        parts.withColumn("_low", F.min("id").over(same)).withColumn("_high", F.max("id").over(same))
-        .withColumn("_sum", F.bit_xor(F.xxhash64("id")).over(same))
-        .withColumn("_n", F.count("*").over(same)).filter("_low != _high")
-        # Near sets agree in many parts: equal regions are kept once.
-        .select(F.xxhash64("_low", "_high", "_sum", "_n").alias("region"), "id").distinct())
-    nodes = regions.select("id").distinct()
-    members = materialize(_sets(rows.join(nodes, "id", "left_semi"), words, None)
-                          .select("id", "hashes").dropDuplicates(["id"]))
-    links = _links(regions, members, percent)
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.union(more)
-    components = connected_components(edges, "id", "pivot")
+    equal = materialize(light.filter("n > 0 and id is not null").groupBy("n", "mark", "mark2")
+                        .agg(F.min("id").alias("node")))
+    agreeing = connected_components(_agreeing(filed), "id", "low")
+    nodes = (agreeing.select(F.col("node").alias("id"), F.col("component").alias("region"))
+             .join(equal.select(F.col("node").alias("id"), "n"), "id").select("region", "id", "n"))
+    crowd = nodes.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1")
+    regions = materialize(nodes.join(crowd, "region", "left_semi"))
+    sizes = regions.groupBy("region").agg(F.sum("n").alias("_n"))
+    large = regions.join(sizes.filter(F.col("_n") > region_members), "region", "left_semi")
+    links = []
+    if not large.isEmpty():
+        members = materialize(_members(rows.join(large.select("id"), "id", "left_semi"), words)
+                              .dropDuplicates(["id"]))
+        links, regions = _cut_down(regions, members, percent, region_members)
+    links.append(_joined(rows.join(regions, "id"), words, percent))
+    components = connected_components(reduce(DataFrame.union, links), "id", "pivot")
     return (light.join(equal, ["n", "mark", "mark2"], "left")
             .join(components.withColumnRenamed("node", "_member"),
                   F.col("node") == F.col("_member"), "left")
