@@ -12,8 +12,8 @@ Pivots.  Inside a region, sets are compared with a pivot.  Sets within the dista
 linked through it and need no comparison with each other.  By the triangle inequality they also
 need none with a set outside, unless that set lies within twice the distance of the pivot; only
 such sets at the border stay.  What the pivot did not reach is joined again, with another pivot,
-until nothing is left.  Regions too large for one task are first cut down by pivots in the same
-way, all tasks taking part.
+until nothing is left.  Regions too large for one task are first cut down by a few pivots, all
+tasks taking part, and what remains is dealt to blocks of which every two are joined.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from dukkan.operators.graph import connected_components
 #: Documents whose parts are compared in one task.
 DOCUMENTS_PER_BUCKET = 4_000
 #: Largest region, in set members, that one task joins.
-REGION_MEMBERS = 2_000_000
+REGION_MEMBERS = 1_500_000
 #: Pivots of a large region in one pass.
 PIVOTS = 16
 
@@ -264,36 +264,39 @@ def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .mapInArrow(run, schema))
 
 
-def _cut_down(regions: DataFrame, members: DataFrame, percent: int, largest: int
-              ) -> tuple[list[DataFrame], DataFrame]:
-    """Links found by pivots in large regions, and what is left of the regions once each has
-    at most ``largest`` set members."""
+def _cut_down(large: DataFrame, members: DataFrame, percent: int
+              ) -> tuple[DataFrame, DataFrame]:
+    """Links to the first pivots of each large region, and the sets these leave to join."""
     reach = 1 - percent / 100
-    found, small = [], []
-    while True:
-        sizes = regions.groupBy("region").agg(F.sum("n").alias("_n"))
-        small.append(regions.join(sizes.filter(F.col("_n") <= largest), "region", "left_semi"))
-        large = materialize(regions.join(sizes.filter(F.col("_n") > largest), "region",
-                                         "left_semi"))
-        if large.isEmpty():
-            return found, reduce(DataFrame.union, small)
-        first = Window.partitionBy("region").orderBy("id")
-        pivots = materialize(large.withColumn("_n", F.row_number().over(first))
-                             .filter(F.col("_n") <= PIVOTS)
-                             .select("region", F.col("id").alias("pivot")))
-        met = materialize(
-            _compared(large.join(pivots, "region").filter("id != pivot"), members)
-            .withColumn("linked", F.col("common") * 100 >= F.col("together") * percent)
-            .withColumn("far", 1 - F.col("common") / F.col("together")))
-        found.append(met.filter("linked").select("id", "pivot"))
-        outside = met.filter("not linked").groupBy("pivot").agg(F.min("far").alias("_outside"))
-        # Linked to a pivot, and too close to it for anything outside to be near.
-        settled = met.filter("linked").join(outside, "pivot", "left").filter(
-            F.col("_outside").isNull() | (F.col("far") + reach + 1e-9 < F.col("_outside")))
-        regions = materialize(
-            large.join(settled.select("id").distinct(), "id", "left_anti")
-            .join(pivots.select(F.col("pivot").alias("id")), "id", "left_anti")
-            .select("region", "id", "n"))
+    first = Window.partitionBy("region").orderBy("id")
+    pivots = materialize(large.withColumn("_n", F.row_number().over(first))
+                         .filter(F.col("_n") <= PIVOTS)
+                         .select("region", F.col("id").alias("pivot")))
+    met = materialize(
+        _compared(large.join(pivots, "region").filter("id != pivot"), members)
+        .withColumn("linked", F.col("common") * 100 >= F.col("together") * percent)
+        .withColumn("far", 1 - F.col("common") / F.col("together")))
+    outside = met.filter("not linked").groupBy("pivot").agg(F.min("far").alias("_outside"))
+    # Linked to a pivot, and too close to it for anything outside to be near.
+    settled = met.filter("linked").join(outside, "pivot", "left").filter(
+        F.col("_outside").isNull() | (F.col("far") + reach + 1e-9 < F.col("_outside")))
+    return met.filter("linked").select("id", "pivot"), materialize(
+        large.join(settled.select("id").distinct(), "id", "left_anti")
+        .join(pivots.select(F.col("pivot").alias("id")), "id", "left_anti")
+        .select("region", "id", "n"))
+
+
+def _blocks(regions: DataFrame, largest: int) -> DataFrame:
+    """Regions in pieces of about ``largest`` set members at most, any two sets of a region
+    together in at least one of them: sets are dealt to blocks, and every two blocks meet."""
+    sizes = regions.groupBy("region").agg(F.sum("n").alias("_n")).withColumn(
+        "_b", F.when(F.col("_n") > largest, F.ceil(2 * F.col("_n") / largest)).otherwise(1))
+    own = F.pmod(F.xxhash64("id"), F.col("_b"))
+    return (regions.join(sizes.drop("_n"), "region").withColumn("_own", own)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
+            .withColumn("region", F.xxhash64("region", F.least("_own", "_other"),
+                                             F.greatest("_own", "_other")))
+            .select("region", "id").distinct())
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
@@ -328,8 +331,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     if not large.isEmpty():
         members = materialize(_members(rows.join(large.select("id"), "id", "left_semi"), words)
                               .dropDuplicates(["id"]))
-        links, regions = _cut_down(regions, members, percent, region_members)
-    links.append(_joined(rows.join(regions, "id"), words, percent))
+        found, rest = _cut_down(large, members, percent)
+        links.append(found)
+        regions = rest.union(regions.join(large.select("region").distinct(), "region",
+                                          "left_anti"))
+    links.append(_joined(rows.join(_blocks(regions, region_members), "id"), words, percent))
     components = connected_components(reduce(DataFrame.union, links), "id", "pivot")
     return (light.join(equal, ["n", "mark", "mark2"], "left")
             .join(components.withColumnRenamed("node", "_member"),
