@@ -75,24 +75,36 @@ def purchase_cash_entries(lots: DataFrame, ledger: DataFrame, now) -> DataFrame:
         now_utc(now).alias("updated_at"), F.lit("USD").alias("currency_code"))
 
 
-def raise_stock(products: DataFrame, variants: DataFrame,
-                lots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add each lot's quantity to its size's stock, or its product's when it has none."""
+def raise_stock(products: DataFrame, variants: DataFrame, lots: DataFrame,
+                now=None) -> tuple[DataFrame, DataFrame]:
+    """Add each lot's quantity to its size's stock, or its product's when it has none, and
+    stamp the changed products."""
     by_variant = (lots.filter(F.col("variant_id").isNotNull()).groupBy("variant_id")
                   .agg(F.sum("qty").alias("_add")))
     by_product = (lots.filter(F.col("variant_id").isNull()).groupBy("product_id")
                   .agg(F.sum("qty").alias("_add")))
+    changed = F.col("_add").isNotNull()
+    stock = F.when(changed, F.coalesce("stock_qty", F.lit(0.0)) + F.col("_add")).otherwise(
+        F.col("stock_qty"))
     v = variants.join(by_variant, variants["id"] == by_variant["variant_id"], "left").withColumn(
-        "stock_qty", F.when(F.col("_add").isNotNull(),
-                            F.coalesce("stock_qty", F.lit(0.0)) + F.col("_add"))
-        .otherwise(F.col("stock_qty"))).select(*variants.columns)
-    p = products.join(by_product, products["id"] == by_product["product_id"], "left").withColumn(
-        "stock_qty", F.when(F.col("_add").isNotNull(),
-                            F.coalesce("stock_qty", F.lit(0.0)) + F.col("_add"))
-        .otherwise(F.col("stock_qty"))).select(*products.columns)
+        "stock_qty", stock).select(*variants.columns)
+    p = (products.join(by_product, products["id"] == by_product["product_id"], "left")
+         .withColumn("stock_qty", stock)
+         .withColumn("updated_at", F.when(changed, now_utc(now)).otherwise(F.col("updated_at")))
+         .select(*products.columns))
     return p, v
 
 
+def returned_goods(returns: DataFrame, applied: DataFrame, items: DataFrame) -> DataFrame:
+    """Returned quantities as (product_id, variant_id, qty): to the size of the line they were
+    taken off, else to the product."""
+    lines = items.select(F.col("id").alias("line_id"), "variant_id")
+    pieces = applied.join(lines, "line_id", "left").select(
+        F.col("return_id").alias("id"), "variant_id", F.col("qty").alias("_part"))
+    return returns.join(pieces, "id", "left").select(
+        "product_id", "variant_id", F.coalesce("_part", "qty").alias("qty"))
+
+
 def allocate_returns(movements: DataFrame, items: DataFrame) -> DataFrame:
     """Apply each return (in (created_at, id) order) to its invoice's lines of the same
     product, latest line first, each line giving at most what is left of it.
@@ -116,13 +128,17 @@ def allocate_returns(movements: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def reduce_lines(items: DataFrame, applied: DataFrame) -> DataFrame:
-    """Sale lines with the returned quantities taken off (distinct lines)."""
+    """Sale lines with the returned quantities, and their share of the subtotal, taken off
+    (distinct lines)."""
     back = (applied.filter(F.col("line_id").isNotNull()).groupBy(F.col("line_id").alias("_l"))
             .agg(F.sum("qty").alias("_back")))
     lines = distinct_by_id(items)
-    return lines.join(back, lines["id"] == back["_l"], "left").withColumn(
-        "qty", (dec4("qty") - F.coalesce(dec4("_back"), F.lit(0))).cast("double")).select(
-        *items.columns)
+    left = (dec4("qty") - F.coalesce(dec4("_back"), F.lit(0))).cast("double")
+    return (lines.join(back, lines["id"] == back["_l"], "left")
+            .withColumn("subtotal", F.when(F.col("_back").isNotNull() & (F.col("qty") > 0),
+                                           F.round(F.col("subtotal") * left / F.col("qty"), 2))
+                        .otherwise(F.col("subtotal")))
+            .withColumn("qty", left).select(*items.columns))
 
 
 def purge_plan(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -197,10 +213,10 @@ def sale_cash_entries(invoices: DataFrame, totals: DataFrame, now) -> DataFrame:
 
 
 def lower_stock(products: DataFrame, variants: DataFrame,
-                lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+                lines: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
     """Take each sold line's quantity off its size's stock, or its product's."""
     neg = lines.filter(F.col("qty") > 0).withColumn("qty", -F.col("qty"))
-    return raise_stock(products, variants, neg)
+    return raise_stock(products, variants, neg, now)
 
 
 def quantity_changes(old_lines: DataFrame, new_lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -237,6 +253,11 @@ def restate_cash(ledger: DataFrame, source_type: str, amounts: DataFrame, now) -
     for c in ledger.columns:
         if c == "amount":
             cols.append(F.when(hit, F.col("_amt")).otherwise(F.col(c)).alias(c))
+        elif c == "amount_currency":  # reports prefer these two to the amount
+            cols.append(F.when(hit & F.col(c).isNotNull(), F.col("_amt")).otherwise(F.col(c))
+                        .alias(c))
+        elif c == "usd_amount":
+            cols.append(F.when(~hit, F.col(c)).alias(c))
         elif c == "prev_amount":
             cols.append(F.when(hit, F.col("amount")).otherwise(F.col(c)).alias(c))
         elif c == "edited":

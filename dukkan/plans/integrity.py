@@ -12,7 +12,7 @@ from dukkan.operators.integrity import integrity_report as report_op
 from dukkan.operators.integrity import quarantine_rule
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
-from dukkan.sources.tables import evolve_schema, read_table
+from dukkan.sources.tables import evolve_schema, read_table, table_path
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,10 @@ def validate_and_load(spark: SparkSession, root: str, store_root: str | None = N
     tables = {}
     for name in schema.STORE_TABLES:
         try:
-            tables[name] = evolve_schema(read_table(spark, root, name), name)
+            # Only the columns that the files have: absent ones get their defaults.
+            found = set(spark.read.parquet(table_path(root, name)).columns)
+            df = read_table(spark, root, name)
+            tables[name] = evolve_schema(df.select(*[c for c in df.columns if c in found]), name)
         except Exception as err:
             raise LoadRefused(f"cannot read {name}: {err}") from err
     store = Store(spark, store_root or new_work_dir(spark, "validate_and_load"))

@@ -141,45 +141,61 @@ def post_purchases(spark: SparkSession, root: str, store_root: str | None = None
                    now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Post the ``purchase_items`` rows under ``root`` as a batch of lots: each lot opens
     with its full quantity, stock of its product or size rises, and each purchase gets one
-    cash outflow.  Purchases already in the ledger get no second entry.  Returns the new
-    cash entries."""
+    cash outflow.  Lots and purchases that earlier batches posted are kept and not posted
+    again.  Returns the new cash entries."""
     store = _store(spark, "post_purchases", store_root)
-    batch = read_table(spark, root, "purchase_items")
+    stored = _current(spark, store, None, "purchase_items")
     ledger = _current(spark, store, None, "cash_ledger")
-    entries = evolve_schema(postings.purchase_cash_entries(batch, ledger, now), "cash_ledger", now)
-    lots = batch.withColumn("remaining_qty", F.col("qty"))
-    products, variants = postings.raise_stock(read_table(spark, root, "products"),
-                                              read_table(spark, root, "product_variants"), batch)
+    headers = _current(spark, store, None, "purchases")
     version = store.begin()
+    batch = store.write(version, "_new_lots", read_table(spark, root, "purchase_items")
+                        .join(stored.select("id"), "id", "left_anti").select(*stored.columns))
+    entries = evolve_schema(postings.purchase_cash_entries(batch, ledger, now), "cash_ledger", now)
+    products, variants = postings.raise_stock(_current(spark, store, root, "products"),
+                                              _current(spark, store, root, "product_variants"),
+                                              batch, now)
+    opened = (batch.groupBy(F.col("purchase_id").alias("id"))
+              .agg(F.min("created_at").alias("created_at"))
+              .join(headers.select("id"), "id", "left_anti"))
     entries = store.write(version, "_new_cash", entries)
-    store.write(version, "purchase_items", lots)
+    store.write(version, "purchase_items",
+                stored.unionByName(batch.withColumn("remaining_qty", F.col("qty"))))
+    store.write(version, "purchases", headers.unionByName(evolve_schema(opened, "purchases", now)))
     store.write(version, "products", products)
     store.write(version, "product_variants", variants)
     store.write(version, "cash_ledger", ledger.unionByName(entries))
-    store.commit(version, ["purchase_items", "products", "product_variants", "cash_ledger"])
+    store.commit(version, ["purchase_items", "purchases", "products", "product_variants",
+                           "cash_ledger"])
     return entries.select(F.col("source_id"), "type", "source_type", "amount", "currency_code",
                           "created_at")
 
 
-def post_returns(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def post_returns(spark: SparkSession, root: str, store_root: str | None = None,
+                 now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Apply each return movement to its invoice's lines of the same product, latest line
-    first, up to the quantities sold; then publish the reduced lines and the lots'
-    remaining quantities from FIFO on the net quantities.  No refund is posted.  Returns
+    first, up to the quantities sold; then publish the movements, the reduced lines, the
+    restored stock and the lots' remaining quantities from FIFO on the net quantities.  A
+    return posted before is not posted again, and no refund is posted.  Returns
     ``(return_id, line_id, qty)`` pieces, unapplied quantity with a NULL line."""
     store = _store(spark, "post_returns", store_root)
-    movements = read_table(spark, root, "stock_movements")
-    items = read_table(spark, root, "invoice_items")
-    lots = read_table(spark, root, "purchase_items")
+    stored = _current(spark, store, None, "stock_movements")
+    items = distinct_by_id(_current(spark, store, root, "invoice_items"))
+    lots = _current(spark, store, root, "purchase_items")
     version = store.begin()
-    applied = store.write(version, "return_allocation", postings.allocate_returns(movements, items))
+    returns = store.write(version, "_new_returns", distinct_by_id(
+        read_table(spark, root, "stock_movements").filter("type = 'return'")
+        .join(stored.select("id"), "id", "left_anti").select(*stored.columns)))
+    applied = store.write(version, "return_allocation", postings.allocate_returns(returns, items))
     net = store.write(version, "invoice_items", postings.reduce_lines(items, applied))
-    pieces = fifo.fifo_pieces(lots, net)
-    remaining = fifo.lot_remaining(lots, pieces).select(F.col("lot_id").alias("_lot"),
-                                                        F.col("remaining").alias("_rem"))
-    new_lots = lots.join(remaining, lots["id"] == remaining["_lot"], "left").withColumn(
-        "remaining_qty", F.coalesce("_rem", "remaining_qty")).select(*lots.columns)
-    store.write(version, "purchase_items", new_lots)
-    store.commit(version, ["return_allocation", "invoice_items", "purchase_items"])
+    products, variants = postings.raise_stock(
+        _current(spark, store, root, "products"), _current(spark, store, root, "product_variants"),
+        postings.returned_goods(returns, applied, items), now)
+    store.write(version, "products", products)
+    store.write(version, "product_variants", variants)
+    store.write(version, "stock_movements", stored.unionByName(returns))
+    store.write(version, "purchase_items", _restated_lots(lots, net))
+    store.commit(version, ["return_allocation", "invoice_items", "products", "product_variants",
+                           "stock_movements", "purchase_items"])
     return applied
 
 
@@ -251,9 +267,10 @@ def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
                now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Record the invoices and lines under ``root`` as a batch of sales: drop replays,
     price the lines with offers, total the invoices, allocate lots first in first out,
-    write a stock movement per line and a cash entry per invoice, and lower stock.  The
-    store starts with no sales.  Returns per stored invoice its line count, priced total,
-    FIFO cost in USD and uncosted quantity."""
+    write a stock movement per line and a cash entry per invoice, and lower stock.  Sales that
+    earlier batches stored are kept, count towards offer limits and use up lots first.
+    Returns per newly stored invoice its line count, priced total, FIFO cost in USD and
+    uncosted quantity."""
     store = _store(spark, "post_sales", store_root)
     stored = _current(spark, store, None, "invoices")
     stored_items = _current(spark, store, None, "invoice_items")
@@ -264,15 +281,18 @@ def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
     new = store.write(version, "_new_invoices", new)
     items = store.write(version, "_new_items", items)
     offers = read_table(spark, root, "offers")
+    every = stored_items.unionByName(items)
     # Lines with quantity above 0 are priced with offers; others count at list price.
-    offered = offer_ops.offer_usage_detail(items, offers).select("id", "invoice_id", "line_total")
+    offered = (offer_ops.offer_usage_detail(every, offers)
+               .select("id", "invoice_id", "line_total")
+               .join(items.select("id"), "id", "left_semi").select("id", "invoice_id", "line_total"))
     rest = items.filter(~(F.col("qty") > 0)).select(
         "id", "invoice_id", (F.col("qty") * F.col("unit_price")).alias("line_total"))
     priced = store.write(version, "_priced", offered.unionByName(rest))
     totals = priced.groupBy("invoice_id").agg(F.count("*").alias("line_count"),
                                               F.sum("line_total").alias("priced_total"))
-    lots = read_table(spark, root, "purchase_items")
-    pieces = store.write(version, "_pieces", fifo.fifo_pieces(lots, items))
+    lots = _current(spark, store, root, "purchase_items")
+    pieces = store.write(version, "_pieces", fifo.fifo_pieces(lots, every))
     cost = (pieces.join(items.select(F.col("id").alias("line_id"), "invoice_id"), "line_id")
             .groupBy("invoice_id")
             .agg(F.sum(F.when(F.col("lot_id").isNotNull(),
@@ -285,12 +305,16 @@ def post_sales(spark: SparkSession, root: str, store_root: str | None = None,
         "remaining_qty", F.coalesce("_rem", "remaining_qty")).select(*lots.columns)
     movements = postings.sale_movements(items)
     cash = evolve_schema(postings.sale_cash_entries(new, totals, now), "cash_ledger", now)
-    products, variants = postings.lower_stock(read_table(spark, root, "products"),
-                                              read_table(spark, root, "product_variants"), items)
+    products, variants = postings.lower_stock(_current(spark, store, root, "products"),
+                                              _current(spark, store, root, "product_variants"),
+                                              items, now)
     store.write(version, "invoices", stored.unionByName(new))
-    store.write(version, "invoice_items", stored_items.unionByName(items))
-    store.write(version, "stock_movements", movements)
-    store.write(version, "cash_ledger", cash)
+    store.write(version, "invoice_items", every)
+    store.write(version, "stock_movements",
+                _current(spark, store, None, "stock_movements").unionByName(
+                    evolve_schema(movements, "stock_movements", now)))
+    store.write(version, "cash_ledger",
+                _current(spark, store, None, "cash_ledger").unionByName(cash))
     store.write(version, "purchase_items", new_lots)
     store.write(version, "products", products)
     store.write(version, "product_variants", variants)
@@ -358,12 +382,16 @@ def edit_invoices(spark: SparkSession, root: str, new_lines: DataFrame,
                                    totals.select(F.col("invoice_id").alias("source_id"), "new_total")
                                    .withColumnRenamed("new_total", "new_amount"), now)
     lots = _restated_lots(_current(spark, store, root, "purchase_items"), new_items)
-    for name, df in [("invoices", new_invoices), ("invoice_items", new_items),
-                     ("stock_movements", movements), ("cash_ledger", ledger),
-                     ("purchase_items", lots)]:
+    products, variants = postings.raise_stock(
+        _current(spark, store, root, "products"), _current(spark, store, root, "product_variants"),
+        postings.quantity_changes(old, fresh, ["product_id", "variant_id"])
+        .withColumn("qty", -F.col("delta")), now)
+    written = {"invoices": new_invoices, "invoice_items": new_items, "stock_movements": movements,
+               "cash_ledger": ledger, "purchase_items": lots, "products": products,
+               "product_variants": variants}
+    for name, df in written.items():
         store.write(version, name, df)
-    store.commit(version, ["invoices", "invoice_items", "stock_movements", "cash_ledger",
-                           "purchase_items"])
+    store.commit(version, list(written))
     before = old.groupBy("invoice_id").agg(F.count("*").alias("lines_before"))
     net = changes.groupBy("invoice_id").agg(F.sum("delta").alias("qty_change"))
     return (heads.select(F.col("id").alias("invoice_id"), F.col("total_amount").alias("old_total"))
@@ -392,7 +420,7 @@ def edit_purchases(spark: SparkSession, root: str, new_lots: DataFrame,
              .withColumn("created_at", F.coalesce("_at", "created_at")).drop("_at")
              .select(*lots.columns))
     kept = lots.join(edited, "purchase_id", "left_anti")
-    sales = read_table(spark, root, "invoice_items")
+    sales = _current(spark, store, root, "invoice_items")
     version = store.begin()
 
     def totals(df: DataFrame, name: str, count: str) -> DataFrame:
@@ -410,10 +438,19 @@ def edit_purchases(spark: SparkSession, root: str, new_lots: DataFrame,
     ledger = postings.restate_cash(_current(spark, store, root, "cash_ledger"), "purchase",
                                    new_t.select(F.col("purchase_id").alias("source_id"),
                                                 F.col("new_total").alias("new_amount")), now)
-    store.write(version, "purchase_items", restated)
-    store.write(version, "purchases", headers)
-    store.write(version, "cash_ledger", ledger)
-    store.commit(version, ["purchase_items", "purchases", "cash_ledger"])
+    earlier = _current(spark, store, None, "purchases")
+    headers = (headers.join(earlier.select("id", F.col("created_at").alias("_at")), "id", "left")
+               .withColumn("created_at", F.coalesce("_at", "created_at")).select(*earlier.columns))
+    products, variants = postings.raise_stock(
+        _current(spark, store, root, "products"), _current(spark, store, root, "product_variants"),
+        postings.quantity_changes(old, fresh, ["product_id", "variant_id"])
+        .withColumn("qty", F.col("delta")), now)
+    written = {"purchase_items": restated, "cash_ledger": ledger, "products": products,
+               "product_variants": variants,
+               "purchases": earlier.join(headers, "id", "left_anti").unionByName(headers)}
+    for name, df in written.items():
+        store.write(version, name, df)
+    store.commit(version, list(written))
     return (old_t.join(new_t, "purchase_id", "full")
             .select("purchase_id", "old_total", "new_total",
                     F.coalesce("lots_before", F.lit(0)).cast("bigint").alias("lots_before"),
