@@ -18,6 +18,7 @@ tasks taking part, and what remains is dealt to blocks of which every two are jo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, reduce
 
@@ -37,6 +38,9 @@ from dukkan.operators.graph import connected_components
 DOCUMENTS_PER_BUCKET = 4_000
 #: Largest region, in set members, that one task joins.
 REGION_MEMBERS = 1_500_000
+#: Documents sampled for popular shingles, and the most shingles that count as popular.
+SAMPLE = 8_000
+POPULAR = 200_000
 #: Pivots of a large region in one pass.
 PIVOTS = 16
 
@@ -57,15 +61,24 @@ def _rings(percent: int) -> list[int]:
     return starts
 
 
+@cache
+def _empty_share(percent: int) -> float:
+    """Share of empty parts in the smallest sets that visit a ring."""
+    near = percent / 100
+    members = near * near * (1 + near) / (2 * (1 - near)) if percent < 100 else 50
+    return math.exp(-0.83 * members)
+
+
 @cache
 def _edges(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
 
-def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a sorted set in its ring and the next one."""
+def part_hashes(members: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Hashes of the parts of a sorted set of ``size`` members, of which some may be left out, in
+    its ring and the next one."""
     starts = _rings(percent)
-    ring = int(np.searchsorted(starts, len(members), "right")) - 1
+    ring = int(np.searchsorted(starts, size, "right")) - 1
     sums = np.zeros(len(members) + 1, np.uint64)
     np.cumsum(mixed(members + np.uint64(1)), out=sums[1:])
     out = []
@@ -75,8 +88,9 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
         if not differ:
             continue  # only equal sets are that near
         # With spare parts several must agree, so empty ones, which tell nothing, can be left out.
-        # About one part in 70 is empty; hardly any set has more than five deviations above that.
-        spare = int(differ / 70 + 5 * (differ / 70) ** 0.5)
+        # Hardly any set has more than five deviations above the usual share of empty parts.
+        empty = differ * _empty_share(percent)
+        spare = int(empty + 5 * empty ** 0.5)
         parts = differ + 1 + spare
         cuts = np.concatenate([[0], np.searchsorted(members, _edges(parts)), [len(members)]])
         filled = cuts[1:] > cuts[:-1]
@@ -97,7 +111,26 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType | None = None) -> pa.ListAr
                                  kind))
 
 
-def _filed(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+def _popular(rows: DataFrame, size: int, count: int) -> np.ndarray:
+    """Sorted hashes of shingles found in several of about ``SAMPLE`` documents.
+
+    Leaving them out of the parts changes no result, as sets can't differ more without them, but
+    keeps documents apart that only share a common passage."""
+    some = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / max(1, count))
+    found = (_members(some, size).select(F.explode("hashes").alias("h")).groupBy("h").count()
+             .filter("count >= 4").orderBy(F.desc("count"), "h").limit(POPULAR).select("h").toArrow())
+    return np.sort(found["h"].to_numpy().view(np.uint64))
+
+
+def _without(members: np.ndarray, popular: np.ndarray) -> np.ndarray:
+    if not len(popular):
+        return members
+    at = np.minimum(np.searchsorted(popular, members), len(popular) - 1)
+    return members[popular[at] != members]
+
+
+def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.ndarray
+           ) -> DataFrame:
     """Parts of all sets, gathered by bucket: ``ids`` and ``a`` (their part hashes) in lists.
 
     Bucket -1 holds every document once: ``a`` is the size of its set, ``b`` and ``c`` are a
@@ -112,7 +145,8 @@ def _filed(rows: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
                 sets = [shingles(t, size, known) for t in part.column(1).to_pylist()]
                 marks = np.array([xxhash.xxh3_128_intdigest(s.tobytes()) >> shift & (2 ** 64 - 1)
                                   for s in sets for shift in (64, 0)], np.uint64)
-                hashes = [part_hashes(s, percent) if len(s) else s for s in sets]
+                hashes = [part_hashes(_without(s, popular), len(s), percent) if len(s) else s
+                          for s in sets]
                 owner = np.repeat(np.arange(len(sets)), [len(h) for h in hashes])
                 hashes = np.concatenate(hashes)
                 bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
@@ -311,8 +345,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     ``region_members`` bounds the set members that one task joins.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    buckets = max(8, -(-docs.count() // DOCUMENTS_PER_BUCKET))
-    filed = materialize(_filed(rows, words, percent, buckets))
+    count = docs.count()
+    buckets = max(8, -(-count // DOCUMENTS_PER_BUCKET))
+    filed = materialize(_filed(rows, words, percent, buckets, _popular(rows, words, count)))
     light = (filed.filter("bucket = -1")
              .select(F.explode(F.arrays_zip("ids", "a", "b", "c")).alias("d"))
              .select(F.col("d.ids").alias("id"), F.col("d.a").alias("n"),
