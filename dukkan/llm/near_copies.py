@@ -8,11 +8,11 @@ across a border meet.  Within a ring the members are dealt by hash to more parts
 near sets can differ in, so at least one part is the same in both.  Sets that agree in a part,
 directly or through others, form a region: near sets are always in one region.
 
-Pivots.  Inside a region, sets are compared with a pivot.  Sets within the distance of it are
-linked through it and need no comparison with each other.  By the triangle inequality they also
-need none with a set outside, unless that set lies within twice the distance of the pivot; only
-such sets at the border stay.  What the pivot did not reach is joined again, with another pivot,
-until nothing is left.  Regions too large for one task are first cut down by a few pivots, all
+Pivots.  Inside a region, sets are compared with a pivot.  Sets within the distance of it join its
+group and need no comparison with each other.  By the triangle inequality a member of the group
+also needs none with a set outside, unless that set lies at most the distance further from the
+pivot than the member; only such members at the border stay.  What is left is joined again, with
+another pivot, until nothing is left.  Regions too large for one task are first cut down by a few pivots, all
 tasks taking part, and what remains is dealt to blocks of which every two are joined.
 """
 
@@ -198,28 +198,36 @@ def _agreeing(filed: DataFrame) -> DataFrame:
 
 
 def near_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets within the distance, by pivots (see the module's text)."""
+    """Links that connect all sets within the distance, by pivots (see the module's text): one
+    fewer than the sets of each group."""
     sizes = np.array([len(s) for s in sets])
     _, member = np.unique(np.concatenate(sets), return_inverse=True)
     holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(member, kind="stable")]
     starts = np.concatenate([[0], np.cumsum(np.bincount(member))])
     ends = np.cumsum(sizes)
     reach = 1 - percent / 100
-    left, links = np.ones(len(sets), bool), []
+    left, group, links = np.ones(len(sets), bool), np.arange(len(sets)), []
     for pivot in range(len(sets)):
         if not left[pivot]:
             continue
         left[pivot] = False
+        others = left & (group != group[pivot])
+        if not others.any():
+            continue
         own = member[ends[pivot] - sizes[pivot]:ends[pivot]]
         counts = starts[own + 1] - starts[own]
         at = np.arange(counts.sum()) + np.repeat(starts[own] - (np.cumsum(counts) - counts), counts)
         common = np.bincount(holder[at], minlength=len(sets))
         together = sizes + sizes[pivot] - common
-        near = left & (common * 100 >= together * percent)
-        links += [(int(i), pivot) for i in np.flatnonzero(near)]
+        near = np.flatnonzero(others & (common * 100 >= together * percent))
+        # One link joins a whole group to the pivot's.
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(int(i), pivot) for i in near[first]]
+        group[np.isin(group, joined)] = group[pivot]
+        apart = group != group[pivot]
         far = 1 - common / together
-        outside = far[left & ~near].min(initial=2)
-        left &= ~(near & (far + reach + 1e-9 < outside))
+        outside = far[left & apart].min(initial=2)
+        left &= apart | (far + reach + 1e-9 >= outside)
     return links
 
 

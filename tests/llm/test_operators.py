@@ -256,3 +256,30 @@ def test_empty_tables(docs):
         assert result.count() == 0
     net = toxicity.learn_toxicity(none, none.selectExpr("doc_id", "1 as toxic"))
     assert 0 <= toxicity.score_toxicity(docs, net).first().toxicity < 0.5
+
+
+def test_near_pairs_connect_what_all_comparisons_connect():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        seeds = [rng.choice(400, 40, replace=False) for _ in range(4)]
+        sets = []
+        for _ in range(60):  # each set strays from a seed by up to a quarter
+            own = seeds[rng.integers(4)].copy()
+            own[:rng.integers(0, 10)] = rng.integers(400, 600)
+            own[rng.integers(0, 40, rng.integers(0, 6))] = rng.integers(600, 900)
+            sets.append(np.unique(own).astype(np.uint64))
+        links = near_copies.near_pairs(sets, 80)
+        both = [(i, j) for i in range(60) for j in range(i)
+                if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+        assert set(links) | {(j, i) for i, j in links} <= set(both) | {(j, i) for i, j in both}
+        assert grouped(links) == grouped(both)
+        assert len(links) == 60 - len(set(grouped(links)))
+
+
+def grouped(links, count=60):
+    """The smallest member of every set's group."""
+    low = list(range(count))
+    for _ in range(count):
+        for i, j in links:
+            low[i] = low[j] = min(low[i], low[j])
+    return low
