@@ -127,15 +127,18 @@ def low_stock(products: DataFrame, variants: DataFrame) -> DataFrame:
 
 def demand_forecast(movements: DataFrame, products: DataFrame, horizon_weeks: int = 4,
                     history_weeks: int = 8) -> DataFrame:
-    """Weekly quantity sold per live product for the ``horizon_weeks`` weeks after the
-    data ends: the average weekly sales over the last ``history_weeks`` weeks (or the weeks
-    since the product's first sale, if fewer).  Weeks start on Monday (UTC).
+    """Weekly quantity sold per live product for the ``horizon_weeks`` weeks after the last
+    complete one: the average weekly sales over the last ``history_weeks`` complete weeks (or
+    those since the product's first sale, if fewer).  Weeks start on Monday (UTC); one is
+    complete when the sales reach its Sunday.  Products first sold after it have no forecast.
 
     ``(product_id, week_start, forecast_qty, history_weeks_used)``."""
     sales = counted_movements(movements).filter(F.col("type") == "sale").withColumn(
         "week", F.to_date(F.date_trunc("week", "created_at")))
-    last_week = sales.agg(F.max("week").alias("w")).first()["w"]
+    reached = F.date_add(F.to_date(F.max("created_at")), 1)
+    last_week = sales.agg(F.date_sub(F.to_date(F.date_trunc("week", reached)), 7)).first()[0]
     per = (sales.withColumn("last_week", F.lit(last_week).cast("date"))
+           .filter("week <= last_week")
            .groupBy("product_id", "last_week")
            .agg(F.min("week").alias("first_week"),
                 F.sum(F.when(F.col("week") > F.date_sub("last_week", 7 * history_weeks),

@@ -1,9 +1,12 @@
--- Weekly forecast per live product for the 4 weeks after the last week with sales: the
--- average weekly quantity sold over the last 8 weeks (or the weeks since its first sale).
-WITH sales AS (
-    SELECT product_id, qty, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS week
+-- Weekly forecast per live product for the 4 weeks after the last complete week: the
+-- average weekly quantity sold over the last 8 complete weeks (or those since its first sale).
+WITH every_sale AS (
+    SELECT product_id, qty, CAST(timezone('UTC', created_at) AS DATE) AS day, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS week
     FROM (SELECT DISTINCT * FROM stock_movements) WHERE type = 'sale'
-), last AS (SELECT max(week) AS last_week FROM sales),
+), last AS (
+    SELECT CAST(date_trunc('week', max(day) + INTERVAL 1 DAY) - INTERVAL 7 DAY AS DATE) AS last_week
+    FROM every_sale
+), sales AS (SELECT s.* FROM every_sale s, last l WHERE s.week <= l.last_week),
 per AS (
     SELECT s.product_id, l.last_week, min(s.week) AS first_week,
            sum(s.qty) FILTER (WHERE s.week > l.last_week - INTERVAL 56 DAY) AS recent

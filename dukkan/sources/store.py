@@ -127,25 +127,26 @@ class Store:
             self.write(version, name, df)
         return self.commit(version, list(tables))
 
-    def tables_in(self, version: int) -> list[str]:
-        """Tables written in a complete version (read once from its marker)."""
+    def tables_in(self, version: int, folder: str | None = None) -> list[str]:
+        """Tables written in a complete version (read once from its marker).  A caller that
+        knows the version's ``folder`` spares the search for it."""
         if version not in self._tables:
-            marker = f"{self._version_dir(version)}/{_MARKER}"
+            marker = f"{folder or self._version_dir(version)}/{_MARKER}"
             self._tables[version] = json.loads(self._read_text(marker))["tables"]
         return self._tables[version]
 
     def read_all(self, name: str) -> DataFrame | None:
         """The union of ``name`` across all complete versions, for tables written as
         append-only deltas (one delta per version); None when no version has it."""
-        paths = [f"{self._version_dir(v)}/{name}" for v in self.versions()
-                 if name in self.tables_in(v)]
+        paths = [f"{folder}/{name}" for v, folder in sorted(self._complete().items())
+                 if name in self.tables_in(v, folder)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest complete version)."""
-        for v in reversed([v for v in self.versions() if version is None or v <= version]):
-            if name in self.tables_in(v):
-                return self.spark.read.parquet(f"{self._version_dir(v)}/{name}")
+        for v, folder in sorted(self._complete().items(), reverse=True):
+            if (version is None or v <= version) and name in self.tables_in(v, folder):
+                return self.spark.read.parquet(f"{folder}/{name}")
         raise KeyError(f"table {name} is in no complete version under {self.root}")
 
     def has(self, name: str) -> bool:

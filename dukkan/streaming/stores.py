@@ -16,6 +16,7 @@ from dukkan import schema
 from dukkan.functions.time import now_utc
 from dukkan.operators.common import first_per_key
 from dukkan.operators.dedup import collapse_chains, remap_keys, survivor_map
+from dukkan.operators.sync import latest_change
 from dukkan.schema import PRODUCT_DEDUP_KEY
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
@@ -103,7 +104,8 @@ def stream_dedup(spark: SparkSession, root: str, source: str | None = None,
     """Deduplicate the catalog after every micro-batch of product writes.
 
     Each batch merges duplicates over the kept catalog plus the batch; only the key groups
-    the batch touches are recomputed (a null-safe semi join picks their kept rows), and a
+    the batch touches are recomputed (a null-safe semi join picks their kept rows).  A product
+    written again takes its newest state, unless it was merged into another one, and a
     former survivor can itself be merged when an earlier row arrives late.  The cumulative id map keeps
     chains collapsed (every removed id points to its final survivor), and the child tables
     under ``root`` named in ``children`` are repointed through it.  A catalog version is
@@ -119,14 +121,20 @@ def stream_dedup(spark: SparkSession, root: str, source: str | None = None,
         kept = _stored(spark, store, "products")
         old_map = store.read("product_id_map") if store.has("product_id_map") else \
             spark.createDataFrame([], map_schema)
-        fresh = batch.join(kept.select("id"), "id", "left_anti")
+        # The newest state of every written product; merged ones stay merged.
+        known = kept.join(batch.select("id"), "id", "left_semi").withColumn("_written", F.lit(0))
+        written = batch.withColumn("_written", F.lit(1)).unionByName(known)
+        fresh = store.write(version, "_written", first_per_key(
+            written, ["id"], [latest_change(written).desc_nulls_last(), F.desc("_written")])
+            .join(old_map, F.col("id") == F.col("dup_id"), "left_anti").select(*kept.columns))
+        others = kept.join(fresh.select("id"), "id", "left_anti")
         # Only groups the batch touches can change: their kept rows plus the batch.
         touched = fresh.select(*PRODUCT_DEDUP_KEY).distinct()
-        affected = kept.join(touched, [kept[k].eqNullSafe(touched[k]) for k in PRODUCT_DEDUP_KEY],
-                             "left_semi")
+        affected = others.join(touched, [others[k].eqNullSafe(touched[k])
+                                         for k in PRODUCT_DEDUP_KEY], "left_semi")
         step = store.write(version, "_step_map", survivor_map(affected.unionByName(fresh)))
         id_map = collapse_chains(old_map, step)
-        catalog = kept.unionByName(fresh)
+        catalog = others.unionByName(fresh)
         survivors = catalog.join(step, catalog["id"] == step["dup_id"], "left_anti")
         tables = {"products": survivors, "product_id_map": id_map}
         for name in children or []:

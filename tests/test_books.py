@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from dukkan.plans import integrity, jobs
+from dukkan.operators import inventory
+from dukkan.plans import integrity, jobs, money
 from dukkan.sources.store import Store
 from dukkan.sources.tables import read_table
 from tests.conftest import assert_rows_equal, data_dir
@@ -111,3 +113,23 @@ def test_absent_columns_load_with_their_defaults(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     integrity.validate_and_load(spark, other, store.root)
     assert {r[0] for r in store.read("debts").select("currency").collect()} == {"USD"}
+
+
+def test_reconciled_debts_are_stored(spark, scratch):
+    source = data_dir("sf0.01")
+    wrong = money.reconcile_paid_amounts(spark, source, store_root=f"{scratch}/store").collect()
+    debts = {r.id: r.paid_amount for r in read_table(spark, source, "debts").collect()}
+    debts |= {r.debt_id: r.computed for r in wrong}
+    stored = Store(spark, f"{scratch}/store").read("debts")
+    assert wrong and {r.id: r.paid_amount for r in stored.collect()} == debts
+
+
+def test_forecast_leaves_out_an_unfinished_week(spark):
+    rows = [(f"m{i}", f"i{i}", "p", 7.0, "sale", dt.datetime(2025, 6, 2) + dt.timedelta(weeks=i))
+            for i in range(3)]  # three Mondays; the last week has only begun
+    movements = spark.createDataFrame(
+        rows, "id string, invoice_id string, product_id string, qty double, type string, "
+              "created_at timestamp")
+    products = spark.createDataFrame([("p", False)], "id string, deleted boolean")
+    got = inventory.demand_forecast(movements, products, horizon_weeks=1).collect()
+    assert [tuple(r) for r in got] == [("p", dt.date(2025, 6, 16), 7.0, 2)]

@@ -111,3 +111,22 @@ def test_stream_dedup_repoints_children(spark, scratch):
     keep = id_map.select(F.col("keep_id").alias("id"))
     # Chains are collapsed: no survivor is itself a removed id.
     assert keep.join(id_map, keep["id"] == id_map["dup_id"], "left_semi").count() == 0
+
+
+def test_stream_dedup_takes_product_updates(spark, scratch):
+    from pyspark.sql import functions as F
+    from dukkan.sources.store import Store
+    from dukkan.sources.tables import read_table
+    uploads, work = os.path.join(scratch, "uploads"), os.path.join(scratch, "work")
+    products = read_table(spark, data_dir("sf0.001"), "products")
+    products.coalesce(1).write.parquet(uploads)
+    removed = streams.stream_dedup(spark, data_dir("sf0.001"), source=uploads, work_dir=work)
+    changed = products.join(removed, F.col("id") == F.col("dup_id"), "left_anti").orderBy("id").limit(1)
+    changed = changed.withColumn("name", F.lit("renamed for the test")).withColumn(
+        "updated_at", F.lit("2030-01-01").cast("timestamp"))
+    changed.coalesce(1).write.mode("append").parquet(uploads)
+    before = Store(spark, f"{work}/store").read("products").count()
+    streams.stream_dedup(spark, data_dir("sf0.001"), source=uploads, work_dir=work)
+    catalog = Store(spark, f"{work}/store").read("products")
+    assert catalog.filter("name = 'renamed for the test'").count() == 1
+    assert catalog.count() == before
