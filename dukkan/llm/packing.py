@@ -8,13 +8,17 @@ each goes to the open sequence that takes it under every capacity and scores bes
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 #: Distinct words whose ids one task remembers.
 REMEMBERED_WORDS = 500_000
@@ -22,40 +26,67 @@ REMEMBERED_WORDS = 500_000
 PIECES_PER_GROUP = 20_000
 
 
+#: Words made only of characters that normalizing leaves alone but for their case.
+_LATIN = regex.compile("[!-~\u00c0-\u017e]+")
+
+
+def _merger(tokenizer: dict) -> tiktoken.Encoding:
+    """The tokenizer's merges with a line feed in place of its end-of-word mark.
+
+    White space is never part of a word, so the line feed is free.  A merge's number is its
+    result's id, as in the vocabulary."""
+    mark = tokenizer["model"]["end_of_word_suffix"]
+    # Byte-level vocabularies write a byte as its own character if that is visible, and the
+    # others, in order, as the characters from 256 on.
+    shown = [b for b in range(33, 256) if chr(b).isprintable()]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    added = {token["content"] for token in tokenizer["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token.removesuffix(mark)) + b"\n" * token.endswith(mark): number
+             for token, number in tokenizer["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks,
+                             special_tokens={})
+
+
 class _WordIds(dict):
     """Little-endian 32-bit ids of each word, as bytes.
 
     The vocabulary's splitting rule never joins text across white space, so a text's ids
-    are its words' ids in order."""
+    are their words' ids in order.  Latin words take a short way to the same ids: many are split
+    and merged in one call.  The tokenizer itself encodes the others."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        content = json.loads(tokenizer_json)
+        rule = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.parts = regex.compile(f"{rule}| ")
+        self.merger = _merger(content)
+        self.space = self.merger.encode_ordinary(" \n")[0]
 
     def learn(self, words: set[bytes]) -> None:
+        """Make sure that all ``words`` have their ids here."""
         if len(self) + len(words) > REMEMBERED_WORDS:
             self.clear()
-        # Case doesn't matter to the vocabulary, and a point or comma after a letter or digit is
-        # a piece of its own, so spellings of one word are encoded once.
-        plain = {w: self._plain(w) for w in words if w not in self}
-        new = list({p for pair in plain.values() for p in pair if p not in self})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        latin, others = [], []
+        for word in words:
+            if word not in self:
+                plain = word.isascii() or _LATIN.fullmatch(word.decode())
+                (latin if plain else others).append(word)
+        if latin:
+            parts = self.parts.findall(b" ".join([*latin, b""]).decode().lower())
+            ids = self.merger.encode_to_numpy("\n".join([*parts, ""])).astype("<u4")
+            start, data = 0, ids.tobytes()
+            for word, end in zip(latin, (4 * np.flatnonzero(ids == self.space)).tolist()):
+                self[word] = data[start:end]
+                start = end + 4
+        for at in range(0, len(others), 20_000):
+            part = others[at:at + 20_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part],
                                                      add_special_tokens=False)
             for word, encoding in zip(part, found):
                 self[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word, (stem, mark) in plain.items():
-            self[word] = self[stem] + self[mark]
-
-    @staticmethod
-    def _plain(word: bytes) -> tuple[bytes, bytes]:
-        word = word.lower()
-        if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
-            return word[:-1], word[-1:]
-        return word, b""
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens: int = 4096,
@@ -65,8 +96,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 1, max_tokens:
     A document's ids are those of its whole text followed by ``end_id``; a NULL or empty text
     gives ``end_id`` alone.  Returns ``key``, ``piece`` (from 0), ``start`` (ids before the
     piece), ``length`` and ``ids`` (little-endian unsigned 32-bit ids as binary).
-    ``tokenizer_json`` is the content of a tokenizer file whose splitting rule drops white
-    space.  Repeated keys are tokenized row by row.
+    ``tokenizer_json`` is the content of a tokenizer file: a lower-casing byte-level BPE with word
+    ends, whose splitting rule drops white space.  Repeated keys are tokenized row by row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()

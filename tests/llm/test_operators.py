@@ -154,6 +154,16 @@ def test_tokens_match_the_tokenizer(docs):
         assert ids[i] == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_words_of_all_latin_letters_have_the_ids_of_the_tokenizer():
+    letters = [chr(c) for c in range(0x17F) if not chr(c).isspace()]
+    words = [f"{a}{b}'s{a}" for a in letters for b in letters[::7]]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        known = packing._WordIds(file.read())
+    known.learn({w.encode() for w in words})
+    for word, found in zip(words, known.tokenizer.encode_batch(words, add_special_tokens=False)):
+        assert np.frombuffer(known[word.encode()], "<u4").tolist() == found.ids, word
+
+
 def test_byte_pairs_match_the_library_and_decode_back(spark):
     import base64
     import tiktoken
