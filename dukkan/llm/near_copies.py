@@ -24,7 +24,6 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +42,8 @@ SAMPLE = 8_000
 POPULAR = 200_000
 #: Pivots of a large region in one pass.
 PIVOTS = 16
+#: Length of the bitmap that keeps documents outside all regions from being shuffled (16 MB).
+BITMAP = 2 ** 27
 
 
 def shingles(text: str | None, size: int, known: WordHashes) -> np.ndarray:
@@ -131,10 +132,11 @@ def _without(members: np.ndarray, popular: np.ndarray) -> np.ndarray:
 
 def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.ndarray
            ) -> DataFrame:
-    """Parts of all sets, gathered by bucket: ``ids`` and ``a`` (their part hashes) in lists.
+    """Parts of all sets, gathered by bucket: ``a`` (part hashes) and ``b`` (half the fingerprint
+    of the set each belongs to) in lists.
 
-    Bucket -1 holds every document once: ``a`` is the size of its set, ``b`` and ``c`` are a
-    fingerprint of the set."""
+    Bucket -1 holds every document once: ``ids`` is its key, ``a`` the size of its set, ``b`` and
+    ``c`` are the fingerprint of the set."""
     kind = rows.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,17 +155,15 @@ def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.n
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 groups = np.split(order, cuts) if len(order) else []
-                ids = part.column(0)
                 own = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0, len(ids)], len(ids) + np.cumsum(
-                        [len(g) for g in groups])]).astype(np.int32)),
-                    pa.concat_arrays([ids, ids.take(pa.array(owner[order]))]))
+                    pa.array([0] + [len(sets)] * (len(groups) + 1), pa.int32()), part.column(0))
                 none = [np.empty(0, np.uint64)] * len(groups)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([-1, *[int(bucket[g[0]]) for g in groups]], pa.int32()), own,
                      _lists([np.array([len(s) for s in sets], np.uint64),
                              *[hashes[g] for g in groups]]),
-                     _lists([marks[::2], *none]), _lists([marks[1::2], *none])],
+                     _lists([marks[::2], *[marks[::2][owner[g]] for g in groups]]),
+                     _lists([marks[1::2], *none])],
                     ["bucket", "ids", "a", "b", "c"])
 
     longs = T.ArrayType(T.LongType())
@@ -173,28 +173,24 @@ def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.n
 
 
 def _agreeing(filed: DataFrame) -> DataFrame:
-    """Edges (``id``, ``low``) from every set to the smallest that agrees with it in a part."""
-    kind = filed.schema["ids"].dataType.elementType
+    """Edges (``mark``, ``low``) from every set to the smallest that agrees with it in a part.
+
+    Sets are named by half their fingerprint, so equal ones need no edge.  Should two others ever
+    share that half, they only meet in one region."""
 
     def run(bucket: pa.Table) -> pa.Table:
-        ids = bucket["ids"].combine_chunks().flatten()
-        parts = bucket["a"].combine_chunks().flatten().to_numpy()
-        # Number the ids in their own order, whatever their type.
-        names = ids.unique()
-        names = names.take(pc.sort_indices(names))
-        number = pc.index_in(ids, names).to_numpy(zero_copy_only=False)
+        parts, marks = (bucket[c].combine_chunks().flatten().to_numpy() for c in ("a", "b"))
+        names, number = np.unique(marks, return_inverse=True)
         order = np.lexsort((number, parts))
         parts, number = parts[order], number[order]
         first = np.ones(len(parts), bool)
         first[1:] = parts[1:] != parts[:-1]
         low = number[np.flatnonzero(first)][np.cumsum(first) - 1]
-        pairs = np.unique(number[number != low].astype(np.int64) << 32 | low[number != low])
-        return pa.table({"id": names.take(pa.array(pairs >> 32)),
-                         "low": names.take(pa.array(pairs & (2 ** 32 - 1)))})
+        pairs = np.unique(number[number != low] << 32 | low[number != low])
+        return pa.table({"mark": names[pairs >> 32], "low": names[pairs & (2 ** 32 - 1)]})
 
-    return filed.filter("bucket >= 0").select("bucket", "ids", "a").groupBy(
-        "bucket").applyInArrow(run, T.StructType([T.StructField("id", kind),
-                                                  T.StructField("low", kind)])).distinct()
+    return (filed.filter("bucket >= 0").select("bucket", "a", "b").groupBy("bucket")
+            .applyInArrow(run, "mark long, low long").distinct())
 
 
 def near_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -306,6 +302,22 @@ def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .mapInArrow(run, schema))
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is among ``ids``, and few others.
+
+    Hashed ids set the bits of a bitmap of bounded size, which is broadcast, so that texts
+    that a join would drop need no shuffle."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(BITMAP))
+    maps = (ids.select(F.bitmap_bucket_number(bit).alias("_part"),
+                       F.bitmap_bit_position(bit).alias("_at"))
+            .repartition("_part").groupBy("_part")
+            .agg(F.bitmap_construct_agg("_at").alias("_map")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    return (rows.withColumn("_part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "_part")
+            .filter(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def _cut_down(large: DataFrame, members: DataFrame, percent: int
               ) -> tuple[DataFrame, DataFrame]:
     """Links to the first pivots of each large region, and the sets these leave to join."""
@@ -363,22 +375,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     # Equal sets are one node, named by their smallest key.
     equal = materialize(light.filter("n > 0 and id is not null").groupBy("n", "mark", "mark2")
                         .agg(F.min("id").alias("node")))
-    agreeing = connected_components(_agreeing(filed), "id", "low")
-    nodes = (agreeing.select(F.col("node").alias("id"), F.col("component").alias("region"))
-             .join(equal.select(F.col("node").alias("id"), "n"), "id").select("region", "id", "n"))
+    agreeing = connected_components(_agreeing(filed), "mark", "low")
+    nodes = (agreeing.select(F.col("node").alias("mark"), F.col("component").alias("region"))
+             .join(equal, "mark").select("region", F.col("node").alias("id"), "n"))
     crowd = nodes.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1")
     regions = materialize(nodes.join(crowd, "region", "left_semi"))
     sizes = regions.groupBy("region").agg(F.sum("n").alias("_n"))
     large = regions.join(sizes.filter(F.col("_n") > region_members), "region", "left_semi")
     links = []
     if not large.isEmpty():
-        members = materialize(_members(rows.join(large.select("id"), "id", "left_semi"), words)
+        members = materialize(_members(_likely(rows, large)
+                                       .join(large.select("id"), "id", "left_semi"), words)
                               .dropDuplicates(["id"]))
         found, rest = _cut_down(large, members, percent)
         links.append(found)
         regions = rest.union(regions.join(large.select("region").distinct(), "region",
                                           "left_anti"))
-    links.append(_joined(rows.join(_blocks(regions, region_members), "id"), words, percent))
+    blocks = materialize(_blocks(regions, region_members))
+    links.append(_joined(_likely(rows, blocks).join(blocks, "id"), words, percent))
     components = connected_components(reduce(DataFrame.union, links), "id", "pivot")
     return (light.join(equal, ["n", "mark", "mark2"], "left")
             .join(components.withColumnRenamed("node", "_member"),
