@@ -42,8 +42,8 @@ SAMPLE = 8_000
 POPULAR = 200_000
 #: Pivots of a large region in one pass.
 PIVOTS = 16
-#: Length of the bitmap that keeps documents outside all regions from being shuffled (16 MB).
-BITMAP = 2 ** 27
+#: Length of the bitmap that keeps documents outside all regions from being shuffled (4 MB).
+BITMAP = 2 ** 25
 
 
 def shingles(text: str | None, size: int, known: WordHashes) -> np.ndarray:

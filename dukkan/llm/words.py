@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words remembered by one task before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 _EMPTY = np.empty(0, np.uint64)
 
