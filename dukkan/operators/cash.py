@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.money import ledger_usd
 from dukkan.functions.time import now_utc, utc_day, utc_month
-from dukkan.operators.common import hour_chunk, is_true, running_sum
+from dukkan.operators.common import in_ranges, is_true, running_sum
 
 INFLOWS = ("income", "sale")
 OUTFLOWS = ("withdrawal", "purchase")
@@ -44,12 +44,14 @@ def cash_summary(ledger: DataFrame) -> DataFrame:
 def running_balance(ledger: DataFrame) -> DataFrame:
     """The USD balance after each live entry in (created_at, id) order.
 
-    One cash box means one global order; the running sum is computed per hour with a
-    prefix over hourly totals, so no task holds the whole ledger."""
+    One cash box means one global order; the running sum is computed per range of that order
+    with a prefix over the ranges' totals, so no task holds the whole ledger, even if most
+    entries carry the same time."""
     live = ledger.filter(~is_true("deleted")).withColumn(
         "delta", F.coalesce(signed_usd(), F.lit(0.0)))
-    out = running_sum(live, {"balance": F.col("delta")}, [], ["created_at", "id"],
-                      hour_chunk("created_at"))
+    order = ["created_at", "id"]
+    out = running_sum(in_ranges(live.select(*order, "delta"), order),
+                      {"balance": F.col("delta")}, [], order, F.col("_range"))
     return out.select(F.col("id").alias("entry_id"), "created_at", "delta", "balance")
 
 
@@ -87,6 +89,18 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
                           "prev_note", "note", changed_at.alias("changed_at"))
 
 
+def delete_entries(ledger: DataFrame, ids: DataFrame, now) -> DataFrame:
+    """Flag the entries in ``ids`` (column ``id``) deleted and keep the amount and note they had.
+    Returns the whole ledger; entries deleted earlier keep their first deletion."""
+    gone = ids.select(F.col("id").alias("_gone")).distinct()
+    hit = F.col("_gone").isNotNull() & ~is_true("deleted")
+    new = {"deleted": F.lit(True), "deleted_at": now_utc(now), "updated_at": now_utc(now),
+           "prev_amount": F.col("amount"), "prev_note": F.col("note")}
+    return ledger.join(gone, ledger["id"] == gone["_gone"], "left").select(
+        *[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+          for c in ledger.columns])
+
+
 def edit_ledger(ledger: DataFrame, edits: DataFrame, now) -> DataFrame:
     """Apply edits ``(entry_id, amount, note)`` to the ledger, keeping only the values just
     before the edit.  Returns the whole ledger; unedited rows are unchanged."""

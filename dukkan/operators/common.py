@@ -115,6 +115,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_ranges(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """``df`` stored in ranges of ``order``, each row with the number of its range, ``_range``.
+
+    A split key for ordered scans that no hot hour or instant makes uneven: Spark samples the
+    order to choose ranges of about equal size, ties included if ``order`` ends in an id."""
+    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def first_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """The first row of each ``key`` group in ``order`` (rank 1 pushed below the shuffle)."""
     w = Window.partitionBy(*key).orderBy(*order)

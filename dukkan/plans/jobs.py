@@ -118,6 +118,20 @@ def edit_ledger(spark: SparkSession, root: str, edits: DataFrame, store_root: st
                                         "note", "prev_note", "edited", "updated_at")
 
 
+def delete_ledger_entries(spark: SparkSession, root: str, ids: DataFrame,
+                          store_root: str | None = None,
+                          now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Mark cash entries (column ``id``) deleted, keeping the values they had; balances and
+    summaries leave them out from then on.  Returns the requested entries."""
+    store = _store(spark, "delete_ledger_entries", store_root)
+    ledger = _current(spark, store, root, "cash_ledger")
+    version = store.publish({"cash_ledger": cash_ops.delete_entries(ledger, ids, now)})
+    return store.read("cash_ledger", version).join(
+        ids.select("id").distinct(), "id", "left_semi").select(
+        F.col("id").alias("entry_id"), "amount", "prev_amount", "note", "prev_note", "deleted",
+        "deleted_at")
+
+
 def post_payments(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Append the ``debt_payments`` rows under ``root`` as a batch to a store with no
     earlier payments, refresh each touched debt's stored paid amount and reject payments

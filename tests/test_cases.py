@@ -466,3 +466,19 @@ def test_fifo_after_return_case(spark):
     rem = {r.lot_id: (r.remaining, r.value_usd) for r in
            fifo.lot_remaining(lots, fifo.fifo_pieces(lots, net)).collect()}
     assert rem["b"] == (2.0, 6.0)
+
+
+def test_deleted_entries_leave_the_balance_and_keep_their_values(spark):
+    from dukkan.operators import cash
+    ledger = spark.createDataFrame(
+        [("a", "income", 10.0, "rent", False, None), ("b", "income", 5.0, None, None, None),
+         ("c", "income", 7.0, "gone before", True, 6.0)],
+        "id string, type string, amount double, note string, deleted boolean, prev_amount double"
+    ).selectExpr("*", "cast(null as string) prev_note", "cast(null as timestamp) deleted_at",
+                 "timestamp'2025-01-01' created_at", "timestamp'2025-01-01' updated_at",
+                 "amount usd_amount", "'USD' amount_currency", "1.0D exchange_rate")
+    ids = spark.createDataFrame([("b",), ("b",), ("c",), ("unknown",)], "id string")
+    after = {r.id: r for r in cash.delete_entries(ledger, ids, "2026-01-01T00:00:00Z").collect()}
+    assert len(after) == 3 and not after["a"].deleted and after["a"].prev_amount is None
+    assert after["b"].deleted and (after["b"].amount, after["b"].prev_amount) == (5.0, 5.0)
+    assert after["c"].prev_amount == 6.0 and after["c"].deleted_at is None

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dukkan.operators.common import hour_chunk, running_sum
+from dukkan.operators.common import hour_chunk, in_ranges, running_sum
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -43,3 +43,21 @@ def test_global_order_without_partition(spark):
     df = spark.createDataFrame(recs, "id string, at timestamp, v int")
     got = {r.id: r.s for r in running_sum(df, {"s": F.col("v")}, [], ["at", "id"], hour_chunk("at")).collect()}
     assert got == {f"r{i}": sum(range(i + 1)) for i in range(20)}
+
+
+def test_one_instant_is_split_into_ranges(spark):
+    df = spark.range(5000).selectExpr("lpad(id, 5, '0') as id", "timestamp'2024-01-01' as at",
+                                      "id % 7 as v")
+    order = ["at", "id"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = in_ranges(df, order)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in placed.groupBy("_range").count().collect()) < 2500
+    got = {r.id: r.s for r in running_sum(placed, {"s": F.col("v")}, [], order,
+                                          F.col("_range")).collect()}
+    total = 0
+    for i in range(5000):
+        total += i % 7
+        assert got[f"{i:05d}"] == total
