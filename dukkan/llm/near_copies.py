@@ -302,7 +302,7 @@ def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .mapInArrow(run, schema))
 
 
-def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose ``id`` is among ``ids``, and few others.
 
     Hashed ids set the bits of a bitmap of bounded size, which is broadcast, so that texts
@@ -384,7 +384,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     large = regions.join(sizes.filter(F.col("_n") > region_members), "region", "left_semi")
     links = []
     if not large.isEmpty():
-        members = materialize(_members(_likely(rows, large)
+        members = materialize(_members(likely(rows, large)
                                        .join(large.select("id"), "id", "left_semi"), words)
                               .dropDuplicates(["id"]))
         found, rest = _cut_down(large, members, percent)
@@ -392,7 +392,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
         regions = rest.union(regions.join(large.select("region").distinct(), "region",
                                           "left_anti"))
     blocks = materialize(_blocks(regions, region_members))
-    links.append(_joined(_likely(rows, blocks).join(blocks, "id"), words, percent))
+    links.append(_joined(likely(rows, blocks).join(blocks, "id"), words, percent))
     components = connected_components(reduce(DataFrame.union, links), "id", "pivot")
     return (light.join(equal, ["n", "mark", "mark2"], "left")
             .join(components.withColumnRenamed("node", "_member"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dukkan.llm.near_copies import likely, near_copies
 from dukkan.llm.words import WordHashes, windows
 from dukkan.operators.common import materialize
 
@@ -37,31 +39,27 @@ def _repeated(hashes: np.ndarray, size: int = 3) -> int:
     return int(inside.sum())
 
 
-def text_counts(text: str | None, known: WordHashes) -> tuple[tuple[int, ...], list]:
-    """The counts of one text, and its lines as (hash, words, hash of the neighbours).
+def _plain(words: list[bytes]) -> bytes:
+    """A line as it is compared with others: in lower case, its words joined by one space and
+    every number replaced by 0."""
+    return _DIGITS.sub("0", b" ".join(words).decode().lower()).encode()
 
-    Lines are compared after lower-casing, joining words by one space and replacing every
-    number by 0."""
+
+def text_counts(text: str | None, known: WordHashes) -> tuple[tuple[int, ...], dict[int, int]]:
+    """The counts of one text, and the words in all occurrences of each line, by its hash."""
     text = text or ""
     raw = text.encode()
     words = raw.split()
-    dup, seen, lines = 0, set(), []
+    dup, seen, lines = 0, set(), Counter()
     for line in text.split("\n"):
         parts = line.encode().split()
         if parts:
             dup += line in seen
             seen.add(line)
-            plain = _DIGITS.sub("0", b" ".join(parts).decode().lower())
-            lines.append((known[plain.encode()], len(parts)))
+            lines[known[_plain(parts)]] += len(parts)
     symbols = int(_SYMBOL_TABLE[np.frombuffer(raw, np.uint8)].sum())
     chars = len(b"".join(words).decode())
-    counts = len(words), chars, symbols, dup, _repeated(known.of(words))
-    out = []
-    for i, (line, n) in enumerate(lines):
-        before = lines[i - 1][0] if i else 0
-        after = lines[i + 1][0] if i + 1 < len(lines) else 0
-        out.append((line, n, (before * 3 + after) % 2 ** 64))
-    return counts, out
+    return (len(words), chars, symbols, dup, _repeated(known.of(words))), lines
 
 
 def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -74,9 +72,8 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ``max_repeated`` percent of them in repeated three-word runs.  Of the others, those are
     rejected that have less than ``min_left`` of their words left once the lines are removed
     that are common on their host: found in more than ``min_documents`` documents and more
-    than ``max_share`` of the host's documents.  Documents in which a line stands between the
-    same two neighbours count once for it, so copies of one document don't make its lines
-    common.  A NULL host is a host of its own.
+    than ``max_share`` of the host's documents.  Near copies of one document count once, so they
+    don't make its lines common.  A NULL host is a host of its own.
 
     Returns ``key``, the counts (``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``), ``n_common_words``, ``base_failed`` and ``kept``.  A NULL or empty
@@ -91,16 +88,17 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 part = batch.slice(at, 1000)
                 found = [text_counts(t, known) for t in part.column(2).to_pylist()]
                 columns = [pa.array(c, pa.int64()) for c in zip(*[c for c, _ in found])]
-                lines = pa.array(
-                    [[{"line": np.uint64(h).astype(np.int64), "words": n,
-                       "context": np.uint64(c).astype(np.int64)} for h, n, c in rows]
-                     for _, rows in found],
-                    pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()),
-                                        ("context", pa.int64())])))
+                ends = np.cumsum([0, *[len(rows) for _, rows in found]])
+                hashes = np.array([h for _, rows in found for h in rows], np.uint64)
+                sizes = [n for _, rows in found for n in rows.values()]
+                lines = pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                        [pa.array(hashes.view(np.int64)), pa.array(sizes, pa.int64())],
+                        ["line", "words"]))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns, lines],
                                                  ["key", "host", *_COUNTS, "lines"])
 
-    line = T.StructType([T.StructField(c, T.LongType()) for c in ("line", "words", "context")])
+    line = T.StructType([T.StructField(c, T.LongType()) for c in ("line", "words")])
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
                            T.StructField("host", T.StringType()),
                            *[T.StructField(c, T.LongType()) for c in _COUNTS],
@@ -110,11 +108,21 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                           .withColumn("host", F.coalesce("host", F.lit("\0"))))
     lines = counted.select("key", "host", F.explode("lines").alias("l")).select("key", "host", "l.*")
     sizes = counted.groupBy("host").agg(F.count("*").alias("documents"))
-    common = (lines.groupBy("host", "line", "context").agg(F.lit(1).alias("one"))
-              .groupBy("host", "line").agg(F.count("*").alias("n"))
-              .filter(F.col("n") > min_documents).join(sizes, "host")
-              .filter(F.col("n") > max_share * F.col("documents")).select("host", "line"))
-    lost = (lines.join(common, ["host", "line"]).groupBy("key")
+
+    def common(rows: DataFrame) -> DataFrame:
+        """Lines with more than the allowed number of rows."""
+        return (rows.groupBy("host", "line").agg(F.count("*").alias("n"))
+                .filter(F.col("n") > min_documents).join(sizes, "host")
+                .filter(F.col("n") > max_share * F.col("documents")).select("host", "line"))
+
+    # Only documents that hold a line common among all of them need a search for copies.
+    held = materialize(lines.join(common(lines), ["host", "line"]))
+    holders = held.select(F.col("key").alias("id")).distinct()
+    texts = materialize(likely(docs.select(F.col(key).alias("id"), F.col(text).alias("text")),
+                               holders).join(holders, "id", "left_semi"))
+    groups = near_copies(texts, key="id").select(F.col("id").alias("key"), "component_id").distinct()
+    apart = held.join(groups, "key").select("host", "line", "component_id").distinct()
+    lost = (held.join(common(apart), ["host", "line"]).groupBy("key")
             .agg(F.sum("words").alias("n_common_words")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))

@@ -117,6 +117,27 @@ def test_common_lines_deplete_documents(spark):
     assert {r.doc_id for r in found if r.kept} == {100 + i for i in range(40)}
 
 
+def test_lines_of_a_notice_are_common_and_those_of_near_copies_are_not(spark):
+    rng = random.Random(9)
+
+    def made_up(count):
+        return ["".join(rng.choices("abcdefgh", k=7)) for _ in range(count)]
+
+    notice = "\n".join(" ".join(made_up(20)) for _ in range(5))
+    rows = [f"{notice}\n{' '.join(made_up(20))}" for _ in range(30)]
+    lines = [made_up(20) for _ in range(8)]
+    for i in range(30):  # each copy has another word of its own
+        copy = [list(line) for line in lines]
+        copy[i % 8][i % 20] = f"edited{'x' * i}"
+        rows.append("\n".join(map(" ".join, copy)))
+    once = made_up(2)  # one document repeats a line between many others
+    rows.append("\n".join(f"{' '.join(made_up(1))}\n{' '.join(once)}" for _ in range(60)))
+    found = rules.judge_documents(spark.createDataFrame(
+        [(i, t, "h") for i, t in enumerate(rows)], "doc_id long, text string, source string"))
+    assert {r.doc_id: r.n_common_words for r in found.collect()} == {
+        i: 100 if i < 30 else 0 for i in range(61)}
+
+
 def test_shards_are_even_and_gapless(docs):
     found = sharding.shard_by_bytes(docs, 5).collect()
     sizes, slots = collections.Counter(), collections.defaultdict(list)
