@@ -91,7 +91,7 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    return rules.judge_documents(_read(spark, sf_dir, "documents"))
+    return rules.judge_documents(_read(spark, sf_dir, "documents")).drop("common_lines")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     don't make its lines common.  A NULL host is a host of its own.
 
     Returns ``key``, the counts (``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``), ``n_common_words``, ``base_failed`` and ``kept``.  A NULL or empty
+    ``n_repeat_words``), ``n_common_words``, ``common_lines`` (hashes of the document's common lines,
+    for ``remove_common_lines``; NULL without any), ``base_failed`` and ``kept``.  A NULL or empty
     text has no words and fails.  Keys should be unique; rows that share a key are judged on
     their common lines together.
     """
@@ -123,7 +124,7 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     groups = near_copies(texts, key="id").select(F.col("id").alias("key"), "component_id").distinct()
     apart = held.join(groups, "key").select("host", "line", "component_id").distinct()
     lost = (held.join(common(apart), ["host", "line"]).groupBy("key")
-            .agg(F.sum("words").alias("n_common_words")))
+            .agg(F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
     return (counted.drop("lines", "host").join(lost, "key", "left")
@@ -132,3 +133,30 @@ def judge_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
             .withColumn("kept", ~F.col("base_failed") & (
                 F.col("n_words") - F.col("n_common_words") >= min_left * F.col("n_words")))
             .withColumnRenamed("key", key))
+
+
+def remove_common_lines(docs: DataFrame, judged: DataFrame, text: str = "text",
+                        key: str = "doc_id") -> DataFrame:
+    """``docs`` with their texts less the ``common_lines`` that ``judge_documents`` found.
+
+    Other lines stay as they are, and so do texts without common lines."""
+    lost = (judged.filter(F.col("common_lines").isNotNull()).dropDuplicates([key])
+            .select(F.col(key).alias("_key"), "common_lines"))
+    names, place = docs.columns, docs.columns.index(text)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            texts = []
+            for t, hashes in zip(batch.column(place).to_pylist(), batch.column(-1).to_pylist()):
+                if hashes:
+                    common = {h % 2 ** 64 for h in hashes}
+                    t = "\n".join(line for line in t.split("\n")
+                                  if known[_plain(line.encode().split())] not in common)
+                texts.append(t)
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return (docs.join(lost, F.col(key) == F.col("_key"), "left").drop("_key")
+            .mapInArrow(cut, docs.schema))

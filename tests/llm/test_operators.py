@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from dukkan.llm import (bpe, chat, near_copies, neighbours, packing, quality, repeats, rules,
                         sharding, toxicity)
 
@@ -138,6 +139,17 @@ def test_lines_of_a_notice_are_common_and_those_of_near_copies_are_not(spark):
         i: 100 if i < 30 else 0 for i in range(61)}
 
 
+def test_kept_documents_lose_their_common_lines(spark, scratch):
+    rng = random.Random(10)
+    own = [" ".join("".join(rng.choices("abcdef", k=6)) for _ in range(60)) for _ in range(30)]
+    rows = [(i, f"Page {i} of  the menu\n{t}\n\nlast {t[:6]}", "h", 0) for i, t in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    left = corpus_pipeline.drop_poor(spark, docs, scratch).collect()
+    assert {r.doc_id: r.text for r in left} == {
+        i: f"{t}\n\nlast {t[:6]}" for i, t in enumerate(own)}
+    assert all(r.n_chars == len(r.text) for r in left)
+
+
 def test_shards_are_even_and_gapless(docs):
     found = sharding.shard_by_bytes(docs, 5).collect()
     sizes, slots = collections.Counter(), collections.defaultdict(list)
