@@ -8,6 +8,7 @@ are then combined to judge every document.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,9 +33,9 @@ def describe(text: str | None, host: str | None, language: str | None) -> list[f
     size = max(1, len(raw))
     words = raw.split()
     n = max(1, len(words))
-    distinct = set(words)
+    distinct = Counter(words)
     doubled = sum(map(bytes.__eq__, words, words[1:])) if len(words) > 1 else 0
-    top = max((words.count(w) for w in sorted(distinct, key=len, reverse=True)[:3]), default=0)
+    top = max(distinct.values(), default=0)
     lines = bytes_[10] + 1
     return [bytes_[list(b"#*$%&<>!@^~=+")].sum() / size, bytes_[65:91].sum() / size,
             bytes_[48:58].sum() / size, bytes_[124] / size, bytes_[list(b".,;:?")].sum() / n,

@@ -253,6 +253,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.toxicity >= 0.5) == (r.doc_id % 4 == 0 and r.doc_id < 900) for r in found) >= 195
 
 
+def test_the_most_frequent_word_may_be_short():
+    text = "buy " * 30 + " ".join(f"longer{i}" for i in range(70))
+    found = quality.describe(text, "h", "en")
+    assert found[quality.CONTENT.index("top_word")] == 0.3
+
+
 def test_quality_on_held_out_texts(docs, spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["###", "%%"] if i % 3 == 0 else ["good", "plain", "words"],
