@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukkan.llm import (bpe, near_copies, neighbours, packing, quality, repeats, rules,
-                        sharding, toxicity)
+from dukkan.llm import (bpe, near_copies, neighbours, packing, private, quality, repeats,
+                        resampling, rules, sharding, toxicity, whitening)
+from dukkan.operators.common import materialize
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -98,3 +99,41 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = _read(spark, sf_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """Every usable vector along the ``components`` largest components, one row for each."""
+    vectors = _read(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.learn_whitening(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    found = materialize(whitening.whiten(vectors, model).drop("embedding"))
+    shares = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.count).alias("n"), "deviation",
+        F.col("col").alias("whitened"), F.get(shares, "pos").alias("explained"),
+        F.lit(whitening.identity_error(found)).alias("identity_error"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A twentieth of the documents of at least 20 words, drawn to resemble the benchmark."""
+    return resampling.resample(_read(spark, sf_dir, "documents"),
+                               _read(spark, sf_dir, "benchmark")).drop("n_words")
+
+
+def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the patterns find, and all
+    spans that are to be redacted."""
+    found = private.find_private(_read(spark, sf_dir, "documents"))
+
+    def listed(spans: str) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, private.PATTERNS),
+                        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))

@@ -202,10 +202,9 @@ def test_byte_pairs_match_the_library_and_decode_back(spark):
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         content = file.read()
-    space = r"\s"
     library = tiktoken.Encoding(
-        "test", pat_str=rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{space}\p{{L}}\p{{N}}]+"
-                        rf"|{space}+(?!\S)|{space}+", special_tokens={},
+        "test", special_tokens={},
+        pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
         mergeable_ranks={base64.b64decode(a): int(b) for a, b in map(bytes.split,
                                                                      content.splitlines())})
     texts = [*made_up_texts(), (900, "a\x1cb    c\x85\r\n  d 漢字 😀 it's 12345 !!??")]
