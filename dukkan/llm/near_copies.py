@@ -33,8 +33,8 @@ from dukkan.llm.words import WordHashes, mixed, windows
 from dukkan.operators.common import materialize
 from dukkan.operators.graph import connected_components
 
-#: Documents whose parts are compared in one task.
-DOCUMENTS_PER_BUCKET = 4_000
+#: Parts of sets that are compared at a time, about.
+PARTS_PER_BUCKET = 400_000
 #: Largest region, in set members, that one task joins.
 REGION_MEMBERS = 1_500_000
 #: Documents sampled for popular shingles, and the most shingles that count as popular.
@@ -365,8 +365,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     ``region_members`` bounds the set members that one task joins.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    count = docs.count()
-    buckets = max(8, -(-count // DOCUMENTS_PER_BUCKET))
+    count, letters = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    # A word has about six characters with its space, and a set is cut into parts for two rings.
+    parts = letters / 6 * 4 * (100 - percent) / (100 + percent)
+    buckets = max(8, math.ceil(parts / PARTS_PER_BUCKET))
     filed = materialize(_filed(rows, words, percent, buckets, _popular(rows, words, count)))
     light = (filed.filter("bucket = -1")
              .select(F.explode(F.arrays_zip("ids", "a", "b", "c")).alias("d"))
