@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dukkan.schema import PRODUCT_DEDUP_KEY
+from dukkan.schema import PRODUCT_DEDUP_KEY, PRODUCT_REFERENCES
+
+#: Exported tables that refer to products.
+CHILD_TABLES = ["product_variants", "product_mix_links", "offers", "purchase_items",
+                "invoice_items", "stock_movements"]
 
 
 def survivor_map(products: DataFrame) -> DataFrame:
@@ -50,6 +54,16 @@ def remap_keys(child: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
             .select(*child.columns))
 
 
+def repoint(tables: dict[str, DataFrame], id_map: DataFrame) -> dict[str, DataFrame]:
+    """``tables`` with every declared reference to a duplicate pointing at its survivor, both
+    ends of mix links included."""
+    out = dict(tables)
+    for name, column in PRODUCT_REFERENCES:
+        if name in out:
+            out[name] = remap_keys(out[name], column, id_map)
+    return out
+
+
 def remove_duplicates(products: DataFrame, id_map: DataFrame) -> DataFrame:
     """The catalog without the merged duplicates."""
     return products.join(id_map, products["id"] == id_map["dup_id"], "left_anti")

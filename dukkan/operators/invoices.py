@@ -8,6 +8,8 @@ be told apart and all count.  Lines repeated with the same id are identical copi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +106,67 @@ def changes_since(df: DataFrame, cursor_col: str, cursor) -> DataFrame:
     return df.filter(F.col(cursor_col) >= F.lit(cursor).cast("timestamp"))
 
 
+#: What a kept version says about an invoice's lines.
+SNAPSHOT = ("items array<struct<id: string, qty: double, unit_price: double, subtotal: double>>, "
+            "_broken string")
+
+
+def edit_diff(invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of edited invoices that were added, removed or changed since the version kept before
+    the edit, with the numbers of both versions.
+
+    Lines match by id.  Invoices whose kept version can't be read as an object with a list of lines
+    are left out; one with an empty list had no lines."""
+    kept = F.from_json("prev_snapshot", SNAPSHOT, {"columnNameOfCorruptRecord": "_broken"})
+    edited = (accepted_invoices(invoices).filter(is_true("edited") & F.col("prev_snapshot").isNotNull())
+              .select(F.col("id").alias("invoice_id"), F.when(
+                  F.col("prev_snapshot").rlike(r"^\s*\{"), kept).alias("_kept"))
+              .filter("_kept._broken is null and _kept.items is not null")
+              .filter(F.forall("_kept.items", lambda x: x.isNotNull() & x["id"].isNotNull())))
+    numbers = ["qty", "unit_price", "subtotal"]
+    before = (edited.select("invoice_id", F.inline("_kept.items"))
+              .select("invoice_id", F.col("id").alias("line_id"), F.lit(True).alias("_before"),
+                      *[F.col(c).alias(f"prev_{c}") for c in numbers]))
+    now = (distinct_by_id(items.select("id", "invoice_id", *numbers))
+           .join(edited.select("invoice_id"), "invoice_id", "left_semi")
+           .select("invoice_id", F.col("id").alias("line_id"), F.lit(True).alias("_now"), *numbers))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in numbers])
+    change = (F.when(F.col("_before").isNull(), "added").when(F.col("_now").isNull(), "removed")
+              .when(~same, "changed"))
+    return (before.join(now, ["invoice_id", "line_id"], "full").withColumn("change", change)
+            .filter("change is not null")
+            .select("invoice_id", "line_id", "change",
+                    *[c for n in numbers for c in (f"prev_{n}", n)]))
+
+
+def reconcile_invoices(invoices: DataFrame, items: DataFrame, movements: DataFrame,
+                       ledger: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Accepted live invoices whose stock movements or cash entries don't match them:
+    ``(invoice_id, finding, product_id, expected, found)``.
+
+    ``stock`` compares the quantity sold per product with the invoice's sale movements, ``cash`` its
+    total with its live sale entries, whatever their currency.  Both sides are added up in one
+    aggregate, so missing, doubled and differing entries are found alike and no side is joined to
+    the other."""
+    live = accepted_live_invoices(invoices).select(F.col("id").alias("invoice_id"), "total_amount")
+    none = F.lit(0).cast("decimal(18,4)")
+
+    def side(df: DataFrame, finding: str, value: str, expected: bool, product: bool) -> DataFrame:
+        amounts = (dec4(value), none) if expected else (none, dec4(value))
+        return df.select("invoice_id", F.lit(finding).alias("finding"),
+                         (F.col("product_id") if product else F.lit(None).cast("string"))
+                         .alias("product_id"), amounts[0].alias("expected"), amounts[1].alias("found"))
+
+    lines = distinct_by_id(items.select("id", "invoice_id", "product_id", "qty")).filter("qty > 0")
+    moved = distinct_by_id(movements.filter("type = 'sale'").select("id", "invoice_id", "product_id", "qty"))
+    cash = ledger.filter(~is_true("deleted") & (F.col("type") == "sale")
+                         & (F.col("source_type") == "invoice")).withColumn("invoice_id", F.col("source_id"))
+    entries = [side(lines, "stock", "qty", True, True), side(moved, "stock", "qty", False, True),
+               side(cash, "cash", "amount", False, False)]
+    sums = (reduce(DataFrame.unionByName, entries).join(live.select("invoice_id"), "invoice_id", "left_semi")
+            .unionByName(side(live, "cash", "total_amount", True, False))
+            .groupBy("invoice_id", "finding", "product_id")
+            .agg(F.sum("expected").alias("expected"), F.sum("found").alias("found")))
+    return sums.filter(F.abs(F.col("expected") - F.col("found")) > tolerance).select(
+        "invoice_id", "finding", "product_id", F.col("expected").cast("double").alias("expected"),
+        F.col("found").cast("double").alias("found"))

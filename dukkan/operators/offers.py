@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dukkan.functions.money import apply_discount, dec4, usd_rate
 from dukkan.operators.common import distinct_by_id, hour_chunk, running_sum
+from dukkan.operators.invoices import accepted_live_invoices
 
 OFFER_TYPES = ("percent", "fixed")
 
@@ -132,3 +133,45 @@ def discounted_prices(offers: DataFrame, products: DataFrame, variants: DataFram
     return j.select(F.col("id").alias("offer_id"), base.alias("base_price"),
                     apply_discount(base, F.col("discount_type"), F.col("discount_value"))
                     .alias("discounted_price"))
+
+
+def offer_uplift(offers: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Units sold while each offer ran and in the equally long time just before:
+    ``(offer_id, units_before, units_during, uplift, complete)``.
+
+    Sales of accepted live invoices count for every offer on their product, or on their size where
+    the offer names one.  The units of a span are the difference of two running totals of the
+    product's sales, so no line is paired with an offer, however many overlap.  ``complete`` tells
+    whether both spans lie within the time of all lines."""
+    ran = usable_offers(offers).filter("start_at < end_at").select(
+        F.col("id").alias("offer_id"), "product_id", "variant_id",
+        F.timestamp_micros(2 * F.unix_micros("start_at") - F.unix_micros("end_at")).alias("first"),
+        F.col("start_at").alias("start"), F.col("end_at").alias("end"))
+    marks = ran.select("offer_id", "product_id", "variant_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("mark"), F.col(name).alias("at")) for name in ("first", "start", "end")])))
+    live = accepted_live_invoices(invoices).select(F.col("id").alias("invoice_id"))
+    lines = (distinct_by_id(items.select("id", "invoice_id", "product_id", "variant_id", "qty",
+                                         "created_at")).filter("qty > 0")
+             .join(live, "invoice_id", "left_semi")
+             .join(ran.select("product_id").distinct(), "product_id", "left_semi"))
+    # Each line counts for its product and once more for its size.
+    sold = [lines.withColumn("variant_id", F.lit(None).cast("string")),
+            lines.filter(F.col("variant_id").isNotNull())]
+    sold = [df.select(F.lit(None).cast("string").alias("offer_id"), "product_id", "variant_id",
+                      F.lit(None).cast("string").alias("mark"), F.col("created_at").alias("at"),
+                      dec4("qty").alias("qty")) for df in sold]
+    points = marks.withColumn("qty", F.lit(0).cast("decimal(18,4)")).unionByName(
+        sold[0].unionByName(sold[1]))
+    # A mark comes before the sales of its own instant.
+    totals = running_sum(points, {"units": F.col("qty")}, ["product_id", "variant_id"],
+                         ["at", F.col("mark").isNull()], hour_chunk("at"))
+    at = {name: F.max(F.when(F.col("mark") == name, F.col("units"))) for name in ("first", "start", "end")}
+    units = (totals.filter("mark is not null").groupBy("offer_id").agg(
+        (at["start"] - at["first"]).cast("double").alias("units_before"),
+        (at["end"] - at["start"]).cast("double").alias("units_during")))
+    seen = items.agg(F.struct(F.min("created_at").alias("low"), F.max("created_at").alias("high"))).scalar()
+    return ran.join(units, "offer_id").select(
+        "offer_id", "units_before", "units_during",
+        F.when(F.col("units_before") != 0, F.col("units_during") / F.col("units_before") - 1)
+        .alias("uplift"),
+        ((F.col("first") >= seen["low"]) & (F.col("end") <= seen["high"])).alias("complete"))

@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukkan.operators.common import distinct_by_id
-from dukkan.schema import PRODUCT_REFERENCES
-from dukkan.operators.dedup import remap_keys, remove_duplicates, survivor_map
+from dukkan.operators.dedup import (CHILD_TABLES, remap_keys, remove_duplicates, repoint,
+                                    survivor_map)
 from dukkan.session import new_work_dir
 from dukkan.sources.store import Store
 from dukkan.sources.tables import read_table
 
-#: Tables whose product_id is repointed when duplicates merge, as exported.
-CHILD_TABLES = ["product_variants", "offers", "purchase_items", "invoice_items",
-                "stock_movements"]
-
 
 @dataclass
 class DedupResult:
@@ -44,12 +40,7 @@ def merge_duplicate_products(spark: SparkSession, tables: dict[str, DataFrame],
     """
     version = store.begin()
     id_map = store.write(version, "product_id_map", survivor_map(tables["products"]))
-    out = {"products": remove_duplicates(tables["products"], id_map)}
-    # Every declared product reference of the given tables, both ends of mix links
-    # included.
-    for name, column in PRODUCT_REFERENCES:
-        if name in tables:
-            out[name] = remap_keys(out.get(name, tables[name]), column, id_map)
+    out = repoint({**tables, "products": remove_duplicates(tables["products"], id_map)}, id_map)
     for name, df in out.items():
         store.write(version, name, df)
     store.commit(version, ["product_id_map", *out])
@@ -59,8 +50,8 @@ def merge_duplicate_products(spark: SparkSession, tables: dict[str, DataFrame],
 
 def dedup_products(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Merge products that repeat an exact (name, stock_qty, price_sell, price_buy) key into
-    the earliest one, repoint product references in variants, offers, lots, sale lines and
-    stock movements, and publish the merged tables as one new store version.
+    the earliest one, repoint product references in variants, mix links, offers, lots, sale
+    lines and stock movements, and publish the merged tables as one new store version.
 
     Returns the id map ``(dup_id, keep_id)`` as stored.  Running it again on its output
     removes nothing."""

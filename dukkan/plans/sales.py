@@ -99,3 +99,19 @@ def abc_classification(spark: SparkSession, root: str) -> DataFrame:
     """Products in classes A, B and C by their share of total USD revenue."""
     invoices, items = _t(spark, root, "invoices", "invoice_items")
     return sales_ops.abc_classification(sales_ops.monthly_product_sales(invoices, items))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products sold together, with their lift, for offers and shelf placement."""
+    return sales_ops.bought_together(*_t(spark, root, "invoices", "invoice_items"))
+
+
+def invoice_edit_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the lines of each edited invoice."""
+    return inv_ops.edit_diff(*_t(spark, root, "invoices", "invoice_items"))
+
+
+def reconcile_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose stock movements or cash entries are missing, doubled or different."""
+    return inv_ops.reconcile_invoices(*_t(spark, root, "invoices", "invoice_items",
+                                          "stock_movements", "cash_ledger"))

@@ -20,10 +20,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMPLETE"
+#: Pieces of a growing table that are merged into a larger one.
+PIECES = 16
 
 
 class Store:
@@ -64,31 +67,31 @@ class Store:
         reader.close()
         return "\n".join(lines)
 
-    def _complete(self) -> dict[int, str]:
-        """Complete versions and the folder of the attempt that completed each."""
+    def _complete(self, version: int | None = None) -> dict[int, str]:
+        """Complete versions (or only ``version``, without listing the others) and the folder of the
+        attempt that completed each."""
         fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return {}
+        name = "v=*" if version is None else f"v={version:08d}.*"
         found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                number = int(name[2:].split(".")[0])
-                folder = f"{self.root}/{name}"
-                if number not in found or folder < found[number]:
-                    found[number] = folder
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{_MARKER}")) or []:
+            name = status.getPath().getParent().getName()
+            number = int(name[2:].split(".")[0])
+            folder = f"{self.root}/{name}"
+            if number not in found or folder < found[number]:
+                found[number] = folder
         return found
 
+    def done(self, version: int) -> bool:
+        """Whether ``version`` is complete."""
+        return bool(self._complete(version))
+
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
         return sorted(self._complete())
 
     def _version_dir(self, version: int) -> str:
         """The folder of a complete version, or of this process's attempt at writing it."""
-        complete = self._complete()
+        complete = self._complete(version)
         if version in complete:
             return complete[version]
         if version not in self._attempts:
@@ -121,7 +124,7 @@ class Store:
         """
         if version is None:
             version = self.begin()
-        elif version in self.versions():
+        elif self.done(version):
             return version
         for name, df in tables.items():
             self.write(version, name, df)
@@ -135,11 +138,41 @@ class Store:
             self._tables[version] = json.loads(self._read_text(marker))["tables"]
         return self._tables[version]
 
+    def append(self, version: int, name: str, rows: DataFrame,
+               merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Publish ``rows`` as what ``version`` adds to a table that grows by one piece a version.
+
+        Every ``PIECES`` pieces are merged into a larger one, and ``PIECES`` of those again, so a version
+        rewrites few old rows and a reader opens few pieces.  ``merge`` drops rows that later ones
+        replace.  Versions count from 1 without gaps; a complete one is left alone."""
+        if self.done(version):
+            return
+        self.write(version, name, rows)
+        names, size = [name], 1
+        while version % (size * PIECES) == 0:
+            folders = {version: self._version_dir(version)}
+            for older in range(version - size * (PIECES - 1), version, size):
+                folders |= self._complete(older)
+            merged = self.spark.read.parquet(*[f"{f}/{names[-1]}" for f in folders.values()])
+            size *= PIECES
+            names.append(f"{name}.{size}")
+            self.write(version, names[-1], merge(merged))
+        self.commit(version, names)
+
     def read_all(self, name: str) -> DataFrame | None:
-        """The union of ``name`` across all complete versions, for tables written as
-        append-only deltas (one delta per version); None when no version has it."""
-        paths = [f"{folder}/{name}" for v, folder in sorted(self._complete().items())
-                 if name in self.tables_in(v, folder)]
+        """All rows of a table written by ``append``; None when no version has it."""
+        complete, paths = self._complete(), []
+        version = max(complete, default=0)
+        while version > 0:
+            size = 1
+            if version in complete:
+                tables = self.tables_in(version, complete[version])
+                while f"{name}.{size * PIECES}" in tables:
+                    size *= PIECES
+                if name in tables:
+                    piece = name if size == 1 else f"{name}.{size}"
+                    paths.append(f"{complete[version]}/{piece}")
+            version -= size
         return self.spark.read.parquet(*paths) if paths else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from dukkan.streaming.common import (latest_rows, read_stream, run_to_end, table
 
 
 def _run_update(agg: DataFrame, keys: list[str], table: str, work_dir: str,
-                trigger_once: bool = True, on_batch=None) -> Store:
+                on_batch=None) -> Store:
     """Run an update-mode aggregate into a versioned result table under ``work_dir``."""
     store = Store(agg.sparkSession, f"{work_dir}/result")
 
@@ -26,10 +26,7 @@ def _run_update(agg: DataFrame, keys: list[str], table: str, work_dir: str,
         if on_batch is not None:
             on_batch(batch, batch_id)
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", f"{work_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_to_end(q)
+    run_to_end(agg, sink, work_dir, "update")
     return store
 
 
@@ -112,7 +109,7 @@ def stream_low_stock(spark: SparkSession, root: str, source: str | None = None,
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version in alerts.versions():
+        if alerts.done(version):
             return
         now_state = batch.join(start, "product_id").withColumn("stock", F.col("start") + F.col("net"))
         low = now_state.filter(F.col("stock") <= F.col("min_qty")).select(

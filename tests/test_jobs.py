@@ -12,6 +12,7 @@ from dukkan import schema
 from dukkan.plans import catalog_dedup, integrity, jobs
 from dukkan.sources.store import Store
 from dukkan.sources.tables import evolve_schema, read_table
+from dukkan.schema import PRODUCT_REFERENCES
 from tests.conftest import data_dir
 
 ROOT = "odd"
@@ -26,9 +27,11 @@ def test_dedup_publishes_and_rerun_removes_nothing(spark, scratch):
     products = store.read("products")
     assert products.count() == read_table(spark, data_dir(ROOT), "products").count() - removed
     # No child row points at a removed product.
-    for name in catalog_dedup.CHILD_TABLES:
+    for name, column in PRODUCT_REFERENCES:
+        if name not in catalog_dedup.CHILD_TABLES:
+            continue
         child = store.read(name)
-        assert child.join(id_map, child["product_id"] == id_map["dup_id"], "left_semi").count() == 0
+        assert child.join(id_map, child[column] == id_map["dup_id"], "left_semi").count() == 0
         assert child.count() == read_table(spark, data_dir(ROOT), name).count()
     tables = {n: store.read(n) for n in ["products", *catalog_dedup.CHILD_TABLES]}
     again = catalog_dedup.merge_duplicate_products(spark, tables, Store(spark, os.path.join(scratch, "again")))

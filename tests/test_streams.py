@@ -38,9 +38,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,table,sql", CASES, ids=[c[2] for c in CASES])
 def test_stream_with_restart(spark, scratch, job, table, sql):
-    # Invoices are stored in arrival (file) order; the statement picks the first by server
-    # time, which agrees only where files are in server-time order, as in sf0.01.
-    dataset = "sf0.01" if table == "invoices" else "odd"
+    dataset = "odd"
     uploads = os.path.join(scratch, "uploads")
     src = os.path.join(scratch, "all")
     files = _split(table, dataset, src, 4)
@@ -106,7 +104,7 @@ def test_stream_dedup_repoints_children(spark, scratch):
     id_map = streams.stream_dedup(spark, data_dir("odd"), source=uploads, work_dir=work,
                                   max_files_per_trigger=1, children=["invoice_items"])
     assert id_map.count() > 0
-    items = Store(spark, os.path.join(work, "store")).read("invoice_items")
+    items = Store(spark, os.path.join(work, "children")).read("invoice_items")
     assert items.join(id_map, items["product_id"] == id_map["dup_id"], "left_semi").count() == 0
     keep = id_map.select(F.col("keep_id").alias("id"))
     # Chains are collapsed: no survivor is itself a removed id.
@@ -130,3 +128,55 @@ def test_stream_dedup_takes_product_updates(spark, scratch):
     catalog = Store(spark, f"{work}/store").read("products")
     assert catalog.filter("name = 'renamed for the test'").count() == 1
     assert catalog.count() == before
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from dukkan.sources.tables import read_table
+    names = ["invoices", "stock_movements", "products"]
+    for name in [*names, "product_variants", "cash_ledger", "currency_rates"]:
+        read_table(spark, data_dir("sf0.001"), name).repartition(2).write.parquet(
+            f"{scratch}/{name}.parquet")
+    for job, sql in [(streams.stream_invoices, "stream_invoices"), (streams.stream_sync, "stream_sync"),
+                     (streams.stream_daily_cash, "stream_daily_cash"),
+                     (streams.stream_low_stock, "stream_low_stock")]:
+        assert_rows_equal(job(spark, scratch).collect(),
+                          duck("sf0.001").execute(reference_sql(sql)).fetchall())
+    removed = streams.stream_dedup(spark, scratch, children=["product_variants"])
+    assert_rows_equal(removed.collect(),
+                      duck("sf0.001").execute(reference_sql("stream_dedup")).fetchall())
+
+
+def test_stored_invoices_do_not_depend_on_batches(spark, scratch, monkeypatch):
+    """Made-up invoices: one key arrives late first, and one invoice is sent again."""
+    import datetime as dt
+    from dukkan.sources import store
+    from dukkan.sources.tables import evolve_schema
+    monkeypatch.setattr(store, "PIECES", 2)
+    day = dt.datetime(2025, 1, 1)
+    rows = [("late", "k", 9), ("early", "k", 1), ("tie-b", "m", 5), ("tie-a", "m", 5), ("free", None, 7),
+            ("free", None, 7), ("also free", None, 2), ("late", "k", 9), ("only", "z", 3)]
+    results = []
+    for name, order, batch in [("a", rows, 1), ("b", rows[::-1], 1), ("c", rows, 9)]:
+        uploads = f"{scratch}/{name}"
+        for i, (key, client, days) in enumerate(order):
+            table = spark.createDataFrame(
+                [(key, client, day + dt.timedelta(days=days), float(days))],
+                "id string, client_key string, server_updated_at timestamp, total_amount double")
+            evolve_schema(table, "invoices", day).coalesce(1).write.mode("append").parquet(uploads)
+        got = streams.stream_invoices(spark, scratch, source=uploads, work_dir=f"{scratch}/work-{name}",
+                                      max_files_per_trigger=batch)
+        results.append(sorted(r.id for r in got.collect()))
+    assert results == [["also free", "early", "free", "only", "tie-a"]] * 3
+
+
+def test_growing_tables_merge_their_pieces(spark, scratch, monkeypatch):
+    from dukkan.sources import store
+    monkeypatch.setattr(store, "PIECES", 3)
+    table = store.Store(spark, f"{scratch}/pieces")
+    assert table.read_all("n") is None
+    for version in range(1, 15):
+        table.append(version, "n", spark.range(version, version + 1))
+        table.append(version, "n", spark.range(100))  # a version that is complete stays
+        found = store.Store(spark, table.root).read_all("n")
+        assert sorted(r.id for r in found.collect()) == list(range(1, version + 1))
+    assert len(found.inputFiles()) < 14
