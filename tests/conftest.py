@@ -17,7 +17,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["products", "product_variants", "customers", "offers", "purchase_items", "invoices",
+TABLES = ["products", "product_variants", "product_mix_links", "customers", "offers", "purchase_items", "invoices",
           "invoice_items", "stock_movements", "cash_ledger", "debts", "debt_payments",
           "currency_rates"]
 

@@ -306,12 +306,12 @@ def test_mix_components_lists_direct_components(spark):
         dict(id="x", type="piece", name="tea", created_at=d(1)),
         dict(id="y", type="piece", name="mint", created_at=d(1)),
     ])
-    links = spark.createDataFrame([("l1", "m", "y"), ("l2", "m", "x")],
+    links = spark.createDataFrame([("l1", "m", "y"), ("l2", "m", "x"), ("l3", "m", "x")],
                                   "id string, mix_product_id string, linked_product_id string")
     from dukkan.operators.catalog import mix_components
-    r = mix_components(products, links).collect()[0]
-    assert r.mix_id == "m" and r.recipe_text == "mix well"
-    assert [(c.id, c.name) for c in r.components] == [("x", "tea"), ("y", "mint")]
+    found = mix_components(products, links).orderBy("component_id").collect()
+    assert list(map(tuple, found)) == [("m", "blend", "mix well", "x", "tea"),
+                                       ("m", "blend", "mix well", "y", "mint")]
 
 
 def test_merge_replicas_latest_wins_and_cloud_wins_ties(spark):
