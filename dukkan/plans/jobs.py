@@ -155,8 +155,9 @@ def post_purchases(spark: SparkSession, root: str, store_root: str | None = None
                    now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Post the ``purchase_items`` rows under ``root`` as a batch of lots: each lot opens
     with its full quantity, stock of its product or size rises, and each purchase gets one
-    cash outflow.  Lots and purchases that earlier batches posted are kept and not posted
-    again.  Returns the new cash entries."""
+    cash outflow.  Lots that earlier batches posted are kept and not posted again; when a later
+    lot of a posted purchase arrives, the purchase's cash entry is restated to the total of all its
+    lots.  Returns the new cash entries."""
     store = _store(spark, "post_purchases", store_root)
     stored = _current(spark, store, None, "purchase_items")
     ledger = _current(spark, store, None, "cash_ledger")
@@ -164,7 +165,11 @@ def post_purchases(spark: SparkSession, root: str, store_root: str | None = None
     version = store.begin()
     batch = store.write(version, "_new_lots", read_table(spark, root, "purchase_items")
                         .join(stored.select("id"), "id", "left_anti").select(*stored.columns))
-    entries = evolve_schema(postings.purchase_cash_entries(batch, ledger, now), "cash_ledger", now)
+    every = stored.unionByName(batch.withColumn("remaining_qty", F.col("qty")))
+    touched = every.join(batch.select("purchase_id").distinct(), "purchase_id", "left_semi")
+    entries = evolve_schema(postings.purchase_cash_entries(touched, ledger, now), "cash_ledger", now)
+    totals = touched.groupBy(F.col("purchase_id").alias("source_id")).agg(
+        round2(F.sum(dec4("qty") * dec4("unit_price_buy"))).alias("new_amount"))
     products, variants = postings.raise_stock(_current(spark, store, root, "products"),
                                               _current(spark, store, root, "product_variants"),
                                               batch, now)
@@ -172,12 +177,12 @@ def post_purchases(spark: SparkSession, root: str, store_root: str | None = None
               .agg(F.min("created_at").alias("created_at"))
               .join(headers.select("id"), "id", "left_anti"))
     entries = store.write(version, "_new_cash", entries)
-    store.write(version, "purchase_items",
-                stored.unionByName(batch.withColumn("remaining_qty", F.col("qty"))))
+    store.write(version, "purchase_items", every)
     store.write(version, "purchases", headers.unionByName(evolve_schema(opened, "purchases", now)))
     store.write(version, "products", products)
     store.write(version, "product_variants", variants)
-    store.write(version, "cash_ledger", ledger.unionByName(entries))
+    store.write(version, "cash_ledger",
+                postings.restate_cash(ledger, "purchase", totals, now).unionByName(entries))
     store.commit(version, ["purchase_items", "purchases", "products", "product_variants",
                            "cash_ledger"])
     return entries.select(F.col("source_id"), "type", "source_type", "amount", "currency_code",
@@ -366,12 +371,14 @@ def edit_invoices(spark: SparkSession, root: str, new_lines: DataFrame,
     items = distinct_by_id(_current(spark, store, root, "invoice_items"))
     edited = new_lines.select("invoice_id").distinct()
     heads = invoices.join(edited.withColumnRenamed("invoice_id", "id"), "id", "left_semi")
+    old = items.join(edited, "invoice_id", "left_semi")
+    # Lines keep their time; a line that is new to the invoice takes the invoice's.
     fresh = (evolve_schema(new_lines, "invoice_items", now)
              .join(heads.select(F.col("id").alias("invoice_id"), F.col("created_at").alias("_at")),
                    "invoice_id")
-             .withColumn("created_at", F.coalesce("_at", "created_at")).drop("_at")
+             .join(old.select("id", F.col("created_at").alias("_own")), "id", "left")
+             .withColumn("created_at", F.coalesce("_own", "_at", "created_at"))
              .select(*items.columns))
-    old = items.join(edited, "invoice_id", "left_semi")
     new_items = items.join(edited, "invoice_id", "left_anti").unionByName(fresh)
 
     version = store.begin()
@@ -430,8 +437,12 @@ def edit_purchases(spark: SparkSession, root: str, new_lots: DataFrame,
     edited = new_lots.select("purchase_id").distinct()
     old = lots.join(edited, "purchase_id", "left_semi")
     first_at = old.groupBy("purchase_id").agg(F.min("created_at").alias("_at"))
+    # Lots keep their time, which decides the order they are used up in; a lot that is new to the
+    # purchase takes its earliest one.
+    own_at = old.select("id", F.col("created_at").alias("_own"))
     fresh = (evolve_schema(new_lots, "purchase_items", now).join(first_at, "purchase_id", "left")
-             .withColumn("created_at", F.coalesce("_at", "created_at")).drop("_at")
+             .join(own_at, "id", "left")
+             .withColumn("created_at", F.coalesce("_own", "_at", "created_at"))
              .select(*lots.columns))
     kept = lots.join(edited, "purchase_id", "left_anti")
     sales = _current(spark, store, root, "invoice_items")

@@ -115,3 +115,9 @@ def reconcile_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Invoices whose stock movements or cash entries are missing, doubled or different."""
     return inv_ops.reconcile_invoices(*_t(spark, root, "invoices", "invoice_items",
                                           "stock_movements", "cash_ledger"))
+
+
+def profit_and_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly profit and loss in USD."""
+    return sales_ops.profit_and_loss(*_t(spark, root, "invoices", "invoice_items", "stock_movements",
+                                         "purchase_items", "cash_ledger"))

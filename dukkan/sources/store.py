@@ -21,12 +21,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMPLETE"
 #: Pieces of a growing table that are merged into a larger one.
 PIECES = 16
+#: Tables of one version that are written at the same time.
+WRITES = 8
 
 
 class Store:
@@ -126,8 +129,9 @@ class Store:
             version = self.begin()
         elif self.done(version):
             return version
-        for name, df in tables.items():
-            self.write(version, name, df)
+        self._version_dir(version)  # one folder for all tables
+        with ThreadPool(WRITES) as pool:
+            pool.starmap(lambda name, df: self.write(version, name, df), tables.items())
         return self.commit(version, list(tables))
 
     def tables_in(self, version: int, folder: str | None = None) -> list[str]:
@@ -159,15 +163,16 @@ class Store:
             self.write(version, names[-1], merge(merged))
         self.commit(version, names)
 
-    def read_all(self, name: str) -> DataFrame | None:
-        """All rows of a table written by ``append``; None when no version has it."""
+    def read_all(self, name: str, after: int = 0) -> DataFrame | None:
+        """All rows of a table that every version adds to, or those of versions ``after`` one; None
+        when there are none."""
         complete, paths = self._complete(), []
         version = max(complete, default=0)
-        while version > 0:
+        while version > after:
             size = 1
             if version in complete:
                 tables = self.tables_in(version, complete[version])
-                while f"{name}.{size * PIECES}" in tables:
+                while f"{name}.{size * PIECES}" in tables and version - size * PIECES >= after:
                     size *= PIECES
                 if name in tables:
                     piece = name if size == 1 else f"{name}.{size}"

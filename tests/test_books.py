@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dukkan.operators import inventory
 from dukkan.plans import integrity, jobs, money
 from dukkan.sources.store import Store
-from dukkan.sources.tables import read_table
+from dukkan.sources.tables import evolve_schema, read_table
 from tests.conftest import assert_rows_equal, data_dir
 
 
@@ -133,3 +133,47 @@ def test_forecast_leaves_out_an_unfinished_week(spark):
     products = spark.createDataFrame([("p", False)], "id string, deleted boolean")
     got = inventory.demand_forecast(movements, products, horizon_weeks=1).collect()
     assert [tuple(r) for r in got] == [("p", dt.date(2025, 6, 16), 7.0, 2)]
+
+
+def test_a_later_lot_raises_the_cash_entry_of_its_purchase(spark, scratch):
+    # Made-up lots; the third arrives a batch later than the first two.
+    columns = "id string, purchase_id string, product_id string, qty double, unit_price_buy double"
+    lots = [("a", "p", "tea", 5.0, 2.0), ("b", "q", "tea", 1.0, 1.0), ("c", "p", "tea", 5.0, 4.0)]
+    for half, rows_ in (("first", lots[:2]), ("second", lots[1:])):
+        root = f"{scratch}/{half}"
+        os.makedirs(root)
+        for name in ("products", "product_variants"):
+            os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), f"{root}/{name}.parquet")
+        evolve_schema(spark.createDataFrame(rows_, columns), "purchase_items", dt.datetime(2025, 1, 1)
+                      ).write.parquet(f"{root}/purchase_items.parquet")
+    store = Store(spark, f"{scratch}/store")
+    for half in ("first", "second", "second"):
+        jobs.post_purchases(spark, f"{scratch}/{half}", store.root)
+        cash = sorted(rows(store, "cash_ledger", "source_id", "amount", "prev_amount"), key=str)
+        assert cash == [("p", 10.0, None) if half == "first" and len(rows(store, "purchase_items", "id")) == 2
+                        else ("p", 30.0, 10.0), ("q", 1.0, None)]
+
+
+def test_edited_lots_keep_their_times(spark, scratch):
+    lots = read_table(spark, data_dir("sf0.01"), "purchase_items")
+    several = lots.groupBy("purchase_id").agg(F.count_distinct("created_at").alias("n")).filter("n > 1")
+    edits = lots.join(several.orderBy("purchase_id").limit(3), "purchase_id", "left_semi")
+    jobs.edit_purchases(spark, data_dir("sf0.01"), edits, f"{scratch}/s")
+    after = Store(spark, f"{scratch}/s").read("purchase_items")
+    assert edits.count() > 3
+    assert after.join(edits.select("id", "created_at"), ["id", "created_at"]).count() == edits.count()
+
+
+def test_books_are_rebuilt_once(spark, scratch):
+    from dukkan.plans.books import new_records, rebuild_books
+    whole = rebuild_books(spark, data_dir("sf0.001"), f"{scratch}/store").collect()
+    store = Store(spark, f"{scratch}/store")
+    versions = store.versions()
+    again = rebuild_books(spark, data_dir("sf0.001"), store.root)
+    assert store.versions() == versions
+    assert_rows_equal(again.collect(), whole)
+    # A device that synced half of the months gets exactly the others.
+    early = new_records(store).filter(F.col("month") < F.lit("2025-01-01").cast("date")).count()
+    assert 0 < early < new_records(store).count()
+    assert new_records(store, after=300).count() == new_records(store).count() - early
+    assert new_records(store, after=versions[-1]) is None
