@@ -17,15 +17,41 @@ from pyspark.sql import functions as F
 from dukkan.operators.common import materialize, running_sum
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
-          "object": dict, "array": list}
+          "object": dict, "array": list, "null": type(None)}
+
+
+def canonical_json(value: object) -> str:
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False,
+                      allow_nan=False)
+
+
+def _number(text: str) -> None:
+    raise ValueError(f"{text} is no JSON number")
+
+
+def parsed(text: str | None) -> tuple[bool, object]:
+    """Whether a text is JSON that can be written again, and its value.
+
+    Cut-off characters, numbers that aren't finite and JSON nested too deeply to read are not."""
+    try:
+        value = json.loads(text or "", parse_constant=_number)
+        canonical_json(value).encode()
+    except (ValueError, RecursionError):
+        return False, text
+    return True, value
+
+
+def _is_of(value: object, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, _TYPES.get(kind, object))
 
 
 def argument_errors(text: str | None, schema: dict | None) -> list[str]:
     """What is wrong with a call's JSON arguments: required and unknown properties, types and
     allowed values."""
-    try:
-        given = json.loads(text or "")
-    except ValueError:
+    right, given = parsed(text)
+    if not right:
         return ["arguments are not JSON"]
     if schema is None:
         return ["unknown tool"]
@@ -39,19 +65,15 @@ def argument_errors(text: str | None, schema: dict | None) -> list[str]:
             if schema.get("additionalProperties", True) is False:
                 errors.append(f"{name} is unknown")
             continue
-        kind = rule.get("type")
-        if kind and (not isinstance(value, _TYPES[kind])
-                     or (isinstance(value, bool) and kind in ("integer", "number"))):
-            errors.append(f"{name} is not of type {kind}")
+        kinds = rule.get("type") or []
+        kinds = [kinds] if isinstance(kinds, str) else kinds
+        if kinds and not any(_is_of(value, kind) for kind in kinds):
+            errors.append(f"{name} is not of type {' or '.join(kinds)}")
         elif "enum" in rule and value not in rule["enum"]:
             errors.append(f"{name} has a value that isn't allowed")
     return errors
 
 
-def canonical_json(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-
-
 def _depths(calls: DataFrame) -> DataFrame:
     """Calls with ``depth``: how many calls stand before each in its chain of parents.
 
@@ -101,7 +123,9 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                 .groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *fields)).alias("_m"))
                 .select("conv_id", "call_id", "_m.*"))
 
-    calls = _depths(earliest("call", F.col("name"), F.col("arguments"), F.col("parent_id")))
+    calls = materialize(earliest("call", F.col("name"), F.col("arguments"), F.col("parent_id")))
+    depths = _depths(calls.select("conv_id", "call_id", "parent_id")).drop("parent_id")
+    calls = calls.join(depths, ["conv_id", "call_id"])
     results = earliest("result", F.col("content")).withColumnRenamed("turn", "result_turn")
     linked = (calls.join(results, ["conv_id", "call_id"], "left")
               .withColumn("_last", F.coalesce("depth", F.lit(2 ** 31)))
@@ -121,12 +145,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                     errors.append("no result")
                 if r.cyclic:
                     errors.append("calls form a cycle")
-                try:
-                    given = json.loads(r.arguments or "")
-                except ValueError:
-                    given = r.arguments
                 rows.append((errors, canonical_json(
-                    {"id": r.call_id, "name": r.name, "arguments": given,
+                    {"id": r.call_id, "name": r.name, "arguments": parsed(r.arguments)[1],
                      "after": r.parent_id, "result": r.content})))
             out = batch[["conv_id", "position", "call_id", "answered"]].copy()
             out["errors"] = [e for e, _ in rows]

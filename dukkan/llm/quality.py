@@ -9,7 +9,7 @@ are then combined to judge every document.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dukkan.operators.common import materialize
+
 BINS = 12
 CONTENT = ["symbols", "upper", "digits", "bars", "stops", "word_length", "distinct",
            "top_word", "doubled", "controls"]
@@ -97,13 +99,15 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def co_train(rows: np.ndarray, labels: np.ndarray, unlabelled: np.ndarray, rounds: int = 4,
-             lent_share: float = 0.05) -> QualityModel:
+#: Gives each view rows and labels that the other one is sure of.
+Lender = Callable[[list[View], float], list[tuple[np.ndarray, np.ndarray]]]
+
+
+def co_train(rows: np.ndarray, labels: np.ndarray, lend: Lender, rounds: int = 4) -> QualityModel:
     """Train both views; ``labels`` are 0 or 1.
 
-    Each round, each view passes the ``lent_share`` of the unlabelled documents that it is
-    surest of, in proportion to the classes, to the other view's training rows.  A fifth of
-    the labelled rows is kept back to weigh the two views."""
+    Every round each view learns from the labelled rows and from those that the other view was
+    surest of in the round before.  A fifth of the labelled rows is kept back to weigh the views."""
     n = len(CONTENT)
     views = [View(slice(0, n)), View(slice(n, None))]
     if not len(labels) or labels.min() == labels.max():
@@ -112,26 +116,13 @@ def co_train(rows: np.ndarray, labels: np.ndarray, unlabelled: np.ndarray, round
     held = np.arange(len(labels)) % 5 == 0
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held[:] = False
-    known = [(rows[~held], labels[~held]) for _ in views]
-    free = unlabelled
-    for turn in range(rounds + 1):
-        for view, (x, y) in zip(views, known):
-            view.fit(x, y)
-        if turn == rounds or not len(free):
-            break
-        good = float(labels[~held].mean())
-        count = max(1, int(lent_share * len(unlabelled)))
-        lent = np.zeros(len(free), bool)
-        for giver, taker in ((0, 1), (1, 0)):
-            order = np.argsort(views[giver].logit(free))
-            bad_rows = order[:max(1, round(count * (1 - good)))]
-            good_rows = order[len(order) - max(1, round(count * good)):]
-            x, y = known[taker]
-            known[taker] = (np.concatenate([x, free[bad_rows], free[good_rows]]),
-                            np.concatenate([y, np.zeros(len(bad_rows), int),
-                                            np.ones(len(good_rows), int)]))
-            lent[bad_rows] = lent[good_rows] = True
-        free = free[~lent]
+    x, y = rows[~held], labels[~held]
+    for view in views:
+        view.fit(x, y)
+    for _ in range(rounds):
+        lent = lend(views, float(y.mean()))
+        for view, (more, guess) in zip(views, lent):
+            view.fit(np.concatenate([x, more]), np.concatenate([y, guess]))
     check = held if held.any() else ~held
     x = np.stack([v.logit(rows[check]) for v in views] + [np.ones(check.sum())], axis=1)
     combine, sums = np.array([0.5, 0.1, 0.0]), np.full(3, 1e-6)
@@ -143,6 +134,38 @@ def co_train(rows: np.ndarray, labels: np.ndarray, unlabelled: np.ndarray, round
     return QualityModel(*views, combine)
 
 
+def lender(unlabelled: DataFrame, share: float, most: int) -> Lender:
+    """Both views judge all ``unlabelled`` documents; each passes on the ``share`` it is surest of, in
+    proportion to the classes, of which at most ``most`` of a class are trained on."""
+
+    def lend(views: list[View], good: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *[pa.array(v.logit(rows)) for v in views]],
+                    ["_features", "view0", "view1"])
+
+        judged = unlabelled.select("_features").mapInArrow(
+            run, "_features array<double>, view0 double, view1 double")
+        ends = F.array(F.lit(share * (1 - good)), F.lit(1 - share * good))
+        cuts = judged.agg(*[F.percentile_approx(f"view{i}", ends, 10_000) for i in (0, 1)]).first()
+        found = []
+        for giver in (1, 0):
+            if cuts[giver] is None:  # there are no unlabelled documents
+                found.append((np.empty((0, len(CONTENT) + len(METADATA))), np.empty(0, int)))
+                continue
+            low, high = cuts[giver]
+            sure = [judged.filter(F.col(f"view{giver}") <= low), judged.filter(F.col(f"view{giver}") >= high)]
+            both = [df.select("_features").orderBy(F.xxhash64("_features")).limit(most).toArrow()["_features"]
+                    .to_pylist() for df in sure]
+            found.append((np.array(both[0] + both[1], float),
+                          np.repeat([0, 1], [len(both[0]), len(both[1])])))
+        return found
+
+    return lend
+
+
 def _described(docs: DataFrame, columns: list[str], text: str, host: str, language: str
                ) -> DataFrame:
     schema = T.StructType([docs.schema[c] for c in columns]
@@ -162,26 +185,23 @@ def _described(docs: DataFrame, columns: list[str], text: str, host: str, langua
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                  max_labelled: int = 10_000, max_unlabelled: int = 10_000, text: str = "text",
-                  key: str = "doc_id", host: str = "source", language: str = "lang"
-                  ) -> QualityModel:
-    """Co-train on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents.
-
-    Both are chosen by a hash of their key.  NULL and other labels than 0 and 1 count as
-    unlabelled.  Without labels of both classes every document gets the share of good labels.
-    """
+                  max_labelled: int = 10_000, max_lent: int = 2_500, lent_share: float = 0.05,
+                  text: str = "text", key: str = "doc_id", host: str = "source",
+                  language: str = "lang") -> QualityModel:
+    """Co-train on at most ``max_labelled`` labelled documents and on all others.
+
+    In every round both views judge all unlabelled documents, and each lends the other the
+    ``lent_share`` it is surest of; at most ``max_lent`` of a class, chosen by a hash, are trained on.
+    NULL and other labels than 0 and 1 count as unlabelled.  Without labels of both classes every
+    document gets the share of good labels."""
     flags = labels.select(key, F.col(label).cast("int").alias("_y")).filter(
         F.col("_y").isin(0, 1) & F.col(key).isNotNull()).dropDuplicates([key])
+    described = materialize(_described(docs, [key], text, host, language))
     some = flags.orderBy(F.xxhash64(key), key).limit(max_labelled)
-    keys = docs.select(key).filter(F.col(key).isNotNull()).distinct()
-    others = (keys.join(flags, key, "left_anti").orderBy(F.xxhash64(key), key)
-              .limit(max_unlabelled).withColumn("_y", F.lit(-1)))
-    picked = docs.join(F.broadcast(some.union(others)), key)
-    table = (_described(picked, ["_y", key], text, host, language)
-             .orderBy(F.xxhash64(key), key).toArrow())
+    table = described.join(F.broadcast(some), key).orderBy(F.xxhash64(key), key).toArrow()
     y = np.array(table["_y"].to_pylist(), int)
     rows = np.array(table["_features"].to_pylist(), float).reshape(len(y), -1)
-    return co_train(rows[y >= 0], y[y >= 0], rows[y < 0])
+    return co_train(rows, y, lender(described.join(flags, key, "left_anti"), lent_share, max_lent))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",

@@ -38,7 +38,8 @@ def pack_documents(spark: SparkSession, sf_dir: str, max_tokens: int = 4096) ->
     pieces = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json").decode(),
                               max_tokens=max_tokens)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"),
-                        packing.group_count(docs), max_tokens)
+                        packing.group_count(docs), max_tokens, max_documents=max_tokens,
+                        max_attention=max_tokens ** 2)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

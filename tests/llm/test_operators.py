@@ -293,6 +293,16 @@ def test_tool_calls_are_ordered_and_checked(spark):
         ["q is missing", "no result", "calls form a cycle"]]
 
 
+def test_arguments_that_cannot_be_read_or_written():
+    # Made-up arguments: a cut-off character, deep nesting and numbers that JSON lacks.
+    for text in (r'{"q": "\ud83d"}', "[" * 200_000, '{"q": NaN}', '{"q": 1e999}', None, ""):
+        assert chat.parsed(text) == (False, text)
+        assert chat.argument_errors(text, {}) == ["arguments are not JSON"]
+    either = {"properties": {"q": {"type": ["string", "null"]}}}
+    assert chat.argument_errors('{"q": null}', either) == []
+    assert chat.argument_errors('{"q": 1}', either) == ["q is not of type string or null"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
