@@ -201,7 +201,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     table = described.join(F.broadcast(some), key).orderBy(F.xxhash64(key), key).toArrow()
     y = np.array(table["_y"].to_pylist(), int)
     rows = np.array(table["_features"].to_pylist(), float).reshape(len(y), -1)
-    return co_train(rows, y, lender(described.join(flags, key, "left_anti"), lent_share, max_lent))
+    others = materialize(described.join(flags, key, "left_anti").select("_features"))
+    return co_train(rows, y, lender(others, lent_share, max_lent))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
