@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.functions.money import dec4, round2
-from dukkan.operators.common import distinct_by_id, hour_chunk, running_sum
+from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, running_sum
 
 
 def counted_movements(movements: DataFrame) -> DataFrame:
@@ -181,3 +181,25 @@ def dead_stock(lots: DataFrame, movements: DataFrame, products: DataFrame, as_of
     cutoff = t - F.make_interval(days=F.lit(days))
     return (j.filter(F.col("last_sale_at").isNull() | (F.col("last_sale_at") < cutoff))
             .select("product_id", "name", "on_hand", "last_sale_at"))
+
+
+def stockout_periods(lots: DataFrame, movements: DataFrame) -> DataFrame:
+    """Times without stock: ``(product_id, out_from, out_until, lowest)``.
+
+    A product is out from the instant that takes its stock from above 0 to 0 or less until the next
+    that takes it above 0 again (NULL: never).  Records of one instant count together.  Both the
+    stock and the number of the stockout are running sums in chunks, so a best-seller's history
+    is never scanned in one task."""
+    instants = (stock_flow(lots, movements).filter(F.col("at").isNotNull())
+                .groupBy("product_id", "at").agg(F.coalesce(F.sum(dec4("signed_qty")), F.lit(0)).alias("change")))
+    stock = materialize(running_sum(materialize(instants), {"stock": F.col("change")}, ["product_id"],
+                                    ["at"], hour_chunk("at")))
+    before = F.col("stock") - F.col("change")
+    runs_out = (before > 0) & (F.col("stock") <= 0)
+    comes_back = (before <= 0) & (F.col("stock") > 0)
+    numbered = running_sum(stock, {"_nth": runs_out.cast("int")}, ["product_id"], ["at"], hour_chunk("at"))
+    # Stockout n holds all instants up to the next one; sales before any stock have number 0.
+    return (numbered.filter("_nth > 0").groupBy("product_id", "_nth")
+            .agg(F.min("at").alias("out_from"), F.min(F.when(comes_back, F.col("at"))).alias("out_until"),
+                 F.min(F.when(F.col("stock") <= 0, F.col("stock"))).cast("double").alias("lowest"))
+            .drop("_nth"))

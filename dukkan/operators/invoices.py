@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dukkan.functions.money import dec4, line_amount, round2, usd_rate
@@ -170,3 +170,59 @@ def reconcile_invoices(invoices: DataFrame, items: DataFrame, movements: DataFra
     return sums.filter(F.abs(F.col("expected") - F.col("found")) > tolerance).select(
         "invoice_id", "finding", "product_id", F.col("expected").cast("double").alias("expected"),
         F.col("found").cast("double").alias("found"))
+
+
+def repeated_sales(invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Accepted live invoices that repeat an earlier one: ``(repeat_id, original_id, total_amount)``.
+
+    Invoices are the same sale if time, customer, currency and total are equal and their lines hold
+    the same goods, quantities and prices equally often.  Lines are compared by their number and two
+    sums of 64-bit hashes, which are aggregated before the shuffle and need no order; NULLs are equal."""
+    goods = ["product_id", "variant_id", "qty", "unit_price"]
+    # Hashes skip NULLs, so where they stand is hashed too.
+    values = [c for g in goods for c in (F.col(g).isNull(), F.col(g))]
+    lines = (distinct_by_id(items.select("id", "invoice_id", *goods)).groupBy(F.col("invoice_id").alias("_inv"))
+             .agg(F.count("*").alias("_lines"),
+                  *[F.sum(F.xxhash64(F.lit(i), *values).cast("decimal(20,0)")).alias(f"_sum{i}") for i in (0, 1)]))
+    header = ["created_at", "customer_id", "currency_code", "total_amount"]
+    same = [*header, "_lines", "_sum0", "_sum1"]
+    sales = accepted_live_invoices(invoices).select("id", "server_updated_at", *header)
+    sales = sales.join(lines, sales["id"] == lines["_inv"], "left").drop("_inv")
+    first = (sales.groupBy(*[F.col(c).alias(f"_g{c}") for c in same])
+             .agg(F.min(F.struct("server_updated_at", "id")).alias("_first"), F.count("*").alias("_n"))
+             .filter("_n > 1"))
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g{c}")) for c in same])
+    return (sales.join(first, match).filter(F.col("id") != F.col("_first.id"))
+            .select(F.col("id").alias("repeat_id"), F.col("_first.id").alias("original_id"), "total_amount"))
+
+
+def sales_restatement(invoices: DataFrame) -> DataFrame:
+    """How each month's sales changed after its end, in USD: ``(month, closed_usd, late_usd,
+    edited_usd, deleted_usd, current_usd)``.
+
+    A month closes when the next one begins.  Invoices that arrived later were worth 0 at the close,
+    as were those deleted by then; edits made later are undone by the total that the invoice kept.
+    Invoices without a known rate are left out."""
+    close = F.add_months(F.trunc("created_at", "month"), 1).cast("timestamp")
+    deleted = is_true("deleted")
+    late = F.coalesce(F.col("server_updated_at") >= close, F.lit(False))
+    kept = F.from_json("prev_snapshot", "total_amount double")["total_amount"]
+    edited = is_true("edited") & F.coalesce(F.col("updated_at") >= close, F.lit(False))
+    closed = (F.when(late | (deleted & F.coalesce(F.col("deleted_at") < close, F.lit(True))), 0.0)
+              .when(edited, F.coalesce(kept, "total_amount")).otherwise(F.col("total_amount")))
+    valued = (accepted_invoices(invoices)
+              .withColumn("_rate", usd_rate("rate_to_usd", "currency_code")).filter("_rate is not null")
+              .select(F.trunc("created_at", "month").alias("month"),
+                      F.when(late, "late").when(deleted, "deleted").otherwise("edited").alias("_why"),
+                      (closed * F.col("_rate")).cast("decimal(28,10)").alias("_closed"),
+                      (F.when(deleted, 0.0).otherwise(F.col("total_amount")) * F.col("_rate"))
+                      .cast("decimal(28,10)").alias("_current")))
+    change = F.col("_current") - F.col("_closed")
+
+    def total(value: Column) -> Column:
+        return round2(F.coalesce(F.sum(value), F.lit(0)))
+
+    return valued.groupBy("month").agg(
+        total(F.col("_closed")).alias("closed_usd"),
+        *[total(F.when(F.col("_why") == why, change)).alias(f"{why}_usd") for why in ("late", "edited", "deleted")],
+        total(F.col("_current")).alias("current_usd"))

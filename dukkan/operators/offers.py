@@ -88,6 +88,15 @@ def offer_usage(items: DataFrame, offers: DataFrame) -> DataFrame:
         F.col("discounted_qty").cast("double").alias("discounted_qty"), "line_total")
 
 
+def usage_before(items: DataFrame, offers: DataFrame, as_of) -> DataFrame:
+    """``offer_usage_detail`` of the lines before ``as_of`` whose product ever had a usable offer.
+
+    Later lines take nothing from earlier ones, so both filters come before any shuffle of lines."""
+    on_offer = usable_offers(offers).select("product_id").distinct()
+    return offer_usage_detail(items.filter(F.col("created_at") < F.lit(as_of).cast("timestamp"))
+                              .join(on_offer, "product_id", "left_semi"), offers)
+
+
 def offer_status(offers: DataFrame, usage: DataFrame, as_of) -> DataFrame:
     """Every offer's units used before ``as_of``, remaining units and status: the first
     of disabled, scheduled, sold_out, expired, active that holds."""

@@ -111,3 +111,9 @@ def dead_stock(spark: SparkSession, root: str, as_of: str = "2026-01-01T00:00:00
     return inv_ops.dead_stock(read_table(spark, root, "purchase_items"),
                               read_table(spark, root, "stock_movements"),
                               read_table(spark, root, "products"), as_of, days)
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each product was out of stock, and how far its stock fell below 0."""
+    return inv_ops.stockout_periods(read_table(spark, root, "purchase_items"),
+                                    read_table(spark, root, "stock_movements"))

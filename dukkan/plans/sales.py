@@ -121,3 +121,13 @@ def profit_and_loss(spark: SparkSession, root: str) -> DataFrame:
     """Monthly profit and loss in USD."""
     return sales_ops.profit_and_loss(*_t(spark, root, "invoices", "invoice_items", "stock_movements",
                                          "purchase_items", "cash_ledger"))
+
+
+def repeated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales stored more than once because they were sent again under another key or none."""
+    return inv_ops.repeated_sales(*_t(spark, root, "invoices", "invoice_items"))
+
+
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales when the month closed, and what late, edited and deleted invoices changed."""
+    return inv_ops.sales_restatement(read_table(spark, root, "invoices"))

@@ -10,7 +10,8 @@ import random
 
 import pytest
 
-from dukkan.operators.invoices import edit_diff, reconcile_invoices
+from dukkan.operators.inventory import stockout_periods
+from dukkan.operators.invoices import edit_diff, reconcile_invoices, repeated_sales, sales_restatement
 from dukkan.operators.sales import bought_together
 from dukkan.plans.catalog_dedup import upsert_products
 from dukkan.sources.store import Store
@@ -107,3 +108,53 @@ def test_writing_products_again_leaves_the_same_catalog(spark, scratch):
     assert {tuple(r) for r in store.read("products").collect()} == catalog
     assert {tuple(r)[1:3] for r in store.read("product_mix_links").collect()} == {("a", "a"), ("b", "a")}
     assert [tuple(r) for r in store.read("merged_products").collect()] == [("d", "a")]
+
+
+def test_stockouts_of_made_up_history(spark):
+    def at(hours):
+        return DAY + dt.timedelta(hours=hours)
+
+    lots = table(spark, "purchase_items", "id string, product_id string, qty double, created_at timestamp",
+                 [("l1", "a", 5.0, at(2)), ("l2", "a", 1.0, at(5)), ("l3", "a", 4.0, at(9)), ("l4", "b", 1.0, at(1)),
+                  ("l5", "even", 2.0, at(1)), ("l6", "even", 2.0, at(3))])
+    movements = table(spark, "stock_movements", "id string, product_id string, qty double, type string, created_at timestamp", [
+        ("m0", "a", 1.0, "sale", at(1)),  # before there was any stock
+        ("m1", "a", 4.0, "sale", at(3)), ("m1", "a", 4.0, "sale", at(3)), ("m2", "a", 2.0, "sale", at(4)),
+        ("m3", "a", 9.0, "Sale", at(4)), ("m4", "a", 1.0, "return", at(6)), ("m5", "b", 1.0, "sale", at(30)),
+        ("m6", "even", 2.0, "sale", at(3))])  # sold and bought at one instant
+    assert sorted(tuple(r) for r in stockout_periods(lots, movements).collect()) == [
+        ("a", at(3), at(9), -2.0), ("b", at(30), None, 0.0)]
+
+
+def test_repeated_sales_compare_all_lines(spark):
+    names = ["first", "again", "other size", "fewer", "no lines", "no lines too", "other total"]
+    invoices = table(spark, "invoices", "id string, client_key string, total_amount double, created_at timestamp, "
+                     "server_updated_at timestamp", [
+        (n, None if i % 2 else n, 9.0 if n == "other total" else 5.0, DAY, DAY + dt.timedelta(hours=i))
+        for i, n in enumerate(names)])
+    goods = {"first": [("p", None, 1.0), ("p", None, 1.0), ("q", "s", 2.0)],
+             "again": [("q", "s", 2.0), ("p", None, 1.0), ("p", None, 1.0)],
+             "other size": [("p", None, 1.0), ("p", None, 1.0), ("q", None, 2.0)],
+             "fewer": [("p", None, 1.0), ("q", "s", 2.0), ("q", "s", 2.0)]}
+    goods["other total"] = goods["first"]
+    items = table(spark, "invoice_items", "id string, invoice_id string, product_id string, variant_id string, qty double",
+                  [(f"{n}{i}", n, *g) for n, lines in goods.items() for i, g in enumerate(lines)] * 2)
+    assert sorted(tuple(r) for r in repeated_sales(invoices, items).collect()) == [
+        ("again", "first", 5.0), ("no lines too", "no lines", 5.0)]
+
+
+def test_restated_months(spark):
+    soon, later = DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=31)  # the month closes at ``later``
+    invoices = table(spark, "invoices", "id string, total_amount double, created_at timestamp, server_updated_at timestamp, "
+                     "deleted boolean, deleted_at timestamp, edited boolean, updated_at timestamp, prev_snapshot string, "
+                     "currency_code string", [
+        ("plain", 1.0, DAY, soon, False, None, False, None, None, None),
+        ("late", 10.0, DAY, later, False, None, False, None, None, "USD"),
+        ("deleted then", 100.0, DAY, soon, True, soon, False, None, None, None),
+        ("deleted since", 200.0, DAY, soon, True, later, False, None, None, None),
+        ("edited since", 1000.0, DAY, soon, False, None, True, later, '{"total_amount": 900.5}', None),
+        ("edited then", 2000.0, DAY, soon, False, None, True, soon, '{"total_amount": 1}', None),
+        ("cut off", 4000.0, DAY, soon, False, None, True, later, '{"total_amount": 1', None),
+        ("no rate", 9999.0, DAY, soon, False, None, False, None, None, "EUR")])
+    assert [tuple(r) for r in sales_restatement(invoices).collect()] == [
+        (DAY.date(), 7101.5, 10.0, 99.5, -200.0, 7011.0)]
