@@ -10,6 +10,7 @@ import random
 
 import pytest
 
+from dukkan.operators.catalog import blocked_mixes
 from dukkan.operators.inventory import stockout_periods
 from dukkan.operators.invoices import edit_diff, reconcile_invoices, repeated_sales, sales_restatement
 from dukkan.operators.sales import bought_together
@@ -158,3 +159,20 @@ def test_restated_months(spark):
         ("no rate", 9999.0, DAY, soon, False, None, False, None, None, "EUR")])
     assert [tuple(r) for r in sales_restatement(invoices).collect()] == [
         (DAY.date(), 7101.5, 10.0, 99.5, -200.0, 7011.0)]
+
+
+def test_blocked_mixes_follow_inner_mixes_and_loops(spark):
+    products = table(spark, "products", "id string, type string, stock_qty double, deleted boolean", [
+        ("mix", "mix", None, False), ("inner", "mix", 0.0, True), ("loop", "mix", 1.0, False), ("fine", "mix", 1.0, False),
+        ("out", "piece", 0.0, False), ("gone", "piece", 9.0, True), ("there", "piece", 1.0, False),
+        ("sized", "sizes", 9.0, False)])
+    variants = table(spark, "product_variants", "id string, product_id string, stock_qty double",
+                     [("v1", "sized", 1.0), ("v2", "sized", -1.0)])
+    links = [("mix", "inner"), ("mix", "there"), ("mix", "out"), ("inner", "out"), ("inner", "gone"), ("inner", "loop"),
+             ("loop", "inner"), ("loop", "loop"), ("loop", "sized"), ("loop", "lost"), ("fine", "there")]
+    links = table(spark, "product_mix_links", "id string, mix_product_id string, linked_product_id string",
+                  [(str(n), *link) for n, link in enumerate(links * 2)])
+    assert sorted(tuple(r) for r in blocked_mixes(products, variants, links).collect()) == [
+        ("loop", "gone", "deleted", 2), ("loop", "lost", "unknown", 1), ("loop", "out", "sold_out", 2),
+        ("loop", "sized", "sold_out", 1), ("mix", "gone", "deleted", 2), ("mix", "lost", "unknown", 3),
+        ("mix", "out", "sold_out", 1), ("mix", "sized", "sold_out", 3)]
