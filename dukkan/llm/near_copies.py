@@ -25,7 +25,7 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,8 @@ POPULAR = 200_000
 PIVOTS = 16
 #: Length of the bitmap that keeps documents outside all regions from being shuffled (4 MB).
 BITMAP = 2 ** 25
+#: Bytes that parts and the names of their sets keep on their way to a bucket.
+KEPT = 5
 
 
 def shingles(text: str | None, size: int, known: WordHashes) -> np.ndarray:
@@ -130,13 +132,23 @@ def _without(members: np.ndarray, popular: np.ndarray) -> np.ndarray:
     return members[popular[at] != members]
 
 
+def _packed(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :KEPT]
+
+
+def _unpacked(raw: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(raw), 8), np.uint8)
+    out[:, :KEPT] = raw
+    return out.reshape(-1).view(np.int64)
+
+
 def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.ndarray
            ) -> DataFrame:
-    """Parts of all sets, gathered by bucket: ``a`` (part hashes) and ``b`` (half the fingerprint
-    of the set each belongs to) in lists.
+    """Parts of all sets by bucket: ``parts`` holds the low bytes of each part's hash and of the
+    fingerprint of the set it belongs to.
 
-    Bucket -1 holds every document once: ``ids`` is its key, ``a`` the size of its set, ``b`` and
-    ``c`` are the fingerprint of the set."""
+    Buckets below 0 hold every document once: ``ids`` has its key, ``a`` the size of its set, ``b`` and
+    ``c`` the fingerprint of the set."""
     kind = rows.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,33 +165,42 @@ def _filed(rows: DataFrame, size: int, percent: int, buckets: int, popular: np.n
                 hashes = np.concatenate(hashes)
                 bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
+                packed = np.hstack([_packed(hashes[order]), _packed(marks[::2][owner[order]])])
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                groups = np.split(order, cuts) if len(order) else []
+                groups = np.split(packed, cuts) if len(order) else []
+                firsts = bucket[order][np.concatenate([[0], cuts])] if len(order) else []
                 own = pa.ListArray.from_arrays(
                     pa.array([0] + [len(sets)] * (len(groups) + 1), pa.int32()), part.column(0))
                 none = [np.empty(0, np.uint64)] * len(groups)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1, *[int(bucket[g[0]]) for g in groups]], pa.int32()), own,
-                     _lists([np.array([len(s) for s in sets], np.uint64),
-                             *[hashes[g] for g in groups]]),
-                     _lists([marks[::2], *[marks[::2][owner[g]] for g in groups]]),
-                     _lists([marks[1::2], *none])],
-                    ["bucket", "ids", "a", "b", "c"])
+                    [pa.array([-1 - int(marks[0]) % buckets, *map(int, firsts)], pa.int32()), own,
+                     _lists([np.array([len(s) for s in sets], np.uint64), *none]),
+                     _lists([marks[::2], *none]), _lists([marks[1::2], *none]),
+                     pa.array([None, *[g.tobytes() for g in groups]], pa.binary())],
+                    ["bucket", "ids", "a", "b", "c", "parts"])
 
     longs = T.ArrayType(T.LongType())
     return rows.mapInArrow(run, T.StructType([
         T.StructField("bucket", T.IntegerType()), T.StructField("ids", T.ArrayType(kind)),
-        *[T.StructField(c, longs) for c in "abc"]]))
+        *[T.StructField(c, longs) for c in "abc"], T.StructField("parts", T.BinaryType())]))
 
 
 def _agreeing(filed: DataFrame) -> DataFrame:
-    """Edges (``mark``, ``low``) from every set to the smallest that agrees with it in a part.
+    """Every document (``id``, size ``n`` of its set, fingerprint ``mark`` and ``mark2``), and edges
+    (``mark``, ``low``) from every set to the smallest that agrees with it in a part.
 
-    Sets are named by half their fingerprint, so equal ones need no edge.  Should two others ever
-    share that half, they only meet in one region."""
+    Edges name sets by the low bytes of ``mark``, so equal ones need no edge.  Should two others ever
+    share those, they only meet in one region.  Parts are many, so they go straight to the task that
+    compares them and are stored nowhere else."""
+    kind = filed.schema["ids"].dataType.elementType
 
     def run(bucket: pa.Table) -> pa.Table:
-        parts, marks = (bucket[c].combine_chunks().flatten().to_numpy() for c in ("a", "b"))
+        ids, n, mark, mark2 = (bucket[c].combine_chunks().flatten() for c in ("ids", "a", "b", "c"))
+        if len(ids):
+            return pa.table({"id": ids, "n": n, "mark": mark, "mark2": mark2,
+                             "low": pa.nulls(len(ids), pa.int64())})
+        packed = np.frombuffer(b"".join(bucket["parts"].to_pylist()), np.uint8).reshape(-1, 2 * KEPT)
+        parts, marks = _unpacked(packed[:, :KEPT]), _unpacked(packed[:, KEPT:])
         names, number = np.unique(marks, return_inverse=True)
         order = np.lexsort((number, parts))
         parts, number = parts[order], number[order]
@@ -187,10 +208,14 @@ def _agreeing(filed: DataFrame) -> DataFrame:
         first[1:] = parts[1:] != parts[:-1]
         low = number[np.flatnonzero(first)][np.cumsum(first) - 1]
         pairs = np.unique(number[number != low] << 32 | low[number != low])
-        return pa.table({"mark": names[pairs >> 32], "low": names[pairs & (2 ** 32 - 1)]})
+        none = pa.nulls(len(pairs), pa.int64())
+        return pa.table({"id": pa.nulls(len(pairs), ids.type), "n": none,
+                         "mark": names[pairs >> 32], "mark2": none,
+                         "low": names[pairs & (2 ** 32 - 1)]})
 
-    return (filed.filter("bucket >= 0").select("bucket", "a", "b").groupBy("bucket")
-            .applyInArrow(run, "mark long, low long").distinct())
+    return filed.groupBy("bucket").applyInArrow(run, T.StructType([
+        T.StructField("id", kind),
+        *[T.StructField(c, T.LongType()) for c in ("n", "mark", "mark2", "low")]]))
 
 
 def near_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -302,20 +327,39 @@ def _compared(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .mapInArrow(run, schema))
 
 
-def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``id`` is among ``ids``, and few others.
+def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_maybe``: false if ``key`` is surely not among ``ids``.
 
     Hashed ids set the bits of a bitmap of bounded size, which is broadcast, so that texts
-    that a join would drop need no shuffle."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(BITMAP))
-    maps = (ids.select(F.bitmap_bucket_number(bit).alias("_part"),
-                       F.bitmap_bit_position(bit).alias("_at"))
+    that a join would drop or pass on need no shuffle."""
+
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(BITMAP))
+
+    maps = (ids.select(F.bitmap_bucket_number(bit(ids.columns[0])).alias("_part"),
+                       F.bitmap_bit_position(bit(ids.columns[0])).alias("_at"))
             .repartition("_part").groupBy("_part")
             .agg(F.bitmap_construct_agg("_at").alias("_map")))
-    at = F.bitmap_bit_position(bit)
+    at = F.bitmap_bit_position(bit(key))
     byte = F.conv(F.hex(F.substring("_map", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10)
-    return (rows.withColumn("_part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "_part")
-            .filter(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1).select(*rows.columns))
+    return (rows.withColumn("_part", F.bitmap_bucket_number(bit(key)))
+            .join(F.broadcast(maps), "_part", "left")
+            .withColumn("_maybe", F.coalesce(
+                F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1, F.lit(False)))
+            .select(*rows.columns, "_maybe"))
+
+
+def likely(rows: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose ``key`` is among ``ids``, and few others."""
+    return _marked(rows, ids.select(key), key).filter("_maybe").drop("_maybe")
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows whose ``key`` is not in the one column of ``ids``; only few of those that stay are
+    shuffled."""
+    marked = _marked(rows, ids, key)
+    left = marked.filter("_maybe").join(ids.toDF(key), key, "left_anti").select(*rows.columns)
+    return marked.filter("not _maybe").select(*rows.columns).union(left)
 
 
 def _cut_down(large: DataFrame, members: DataFrame, percent: int
@@ -369,17 +413,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     # A word has about six characters with its space, and a set is cut into parts for two rings.
     parts = letters / 6 * 4 * (100 - percent) / (100 + percent)
     buckets = max(8, math.ceil(parts / PARTS_PER_BUCKET))
-    filed = materialize(_filed(rows, words, percent, buckets, _popular(rows, words, count)))
-    light = (filed.filter("bucket = -1")
-             .select(F.explode(F.arrays_zip("ids", "a", "b", "c")).alias("d"))
-             .select(F.col("d.ids").alias("id"), F.col("d.a").alias("n"),
-                     F.col("d.b").alias("mark"), F.col("d.c").alias("mark2")))
+    found = materialize(_agreeing(_filed(rows, words, percent, buckets,
+                                         _popular(rows, words, count))))
+    light = found.filter("low is null").drop("low")
     # Equal sets are one node, named by their smallest key.
     equal = materialize(light.filter("n > 0 and id is not null").groupBy("n", "mark", "mark2")
                         .agg(F.min("id").alias("node")))
-    agreeing = connected_components(_agreeing(filed), "mark", "low")
+    agreeing = connected_components(found.filter("low is not null").select("mark", "low"),
+                                    "mark", "low")
     nodes = (agreeing.select(F.col("node").alias("mark"), F.col("component").alias("region"))
-             .join(equal, "mark").select("region", F.col("node").alias("id"), "n"))
+             .join(equal.withColumn("mark", F.col("mark").bitwiseAND(256 ** KEPT - 1)), "mark")
+             .select("region", F.col("node").alias("id"), "n"))
     crowd = nodes.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1")
     regions = materialize(nodes.join(crowd, "region", "left_semi"))
     sizes = regions.groupBy("region").agg(F.sum("n").alias("_n"))
@@ -389,8 +433,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
         members = materialize(_members(likely(rows, large)
                                        .join(large.select("id"), "id", "left_semi"), words)
                               .dropDuplicates(["id"]))
-        found, rest = _cut_down(large, members, percent)
-        links.append(found)
+        near, rest = _cut_down(large, members, percent)
+        links.append(near)
         regions = rest.union(regions.join(large.select("region").distinct(), "region",
                                           "left_anti"))
     blocks = materialize(_blocks(regions, region_members))

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -66,6 +67,26 @@ def test_near_copies_match_all_pairs(docs, region_members):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_store_little_of_texts_that_resemble_no_other(spark, scratch, monkeypatch):
+    # Made-up words.
+    rng = random.Random(8)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300))) for i in range(400)]
+    monkeypatch.setattr("dukkan.operators.common.new_work_dir",
+                        lambda spark, job: tempfile.mkdtemp(dir=scratch) + "/new")
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("component_id = doc_id").count() == 400
+    stored = sum(os.path.getsize(os.path.join(folder, name))
+                 for folder, _, names in os.walk(scratch) for name in names if name.endswith(".parquet"))
+    assert stored < 0.2 * sum(len(text) for _, text in rows)
+
+
+def test_rows_without_given_keys(spark):
+    rows = spark.createDataFrame([(i % 50 or None, str(i)) for i in range(100)], "k long, t string")
+    left = near_copies.without(rows, spark.createDataFrame([(i,) for i in range(1, 40)], "x long"), "k")
+    assert sorted(r.k or 0 for r in left.collect()) == sorted([0, 0, *range(40, 50), *range(40, 50)])
+    assert near_copies.without(rows, rows.select("k").limit(0), "k").count() == 100
+
+
 def test_repeats_match_every_window(docs):
     first = {}
     for i, text in made_up_texts():
