@@ -4,10 +4,14 @@ Every word is the sum of hashed embeddings of the word and of its first letters,
 inflected or made-up forms of a known stem are recognised.  Filters of several widths slide
 over the words, each keeps its strongest response anywhere in the text, and a logistic layer
 turns these into a score.  Cuts for a verdict are calibrated by language.
+
+All labelled texts are learned from.  They are dealt to parts of similar size: one is learned first, the
+others go on from there side by side, and what they change is averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dukkan.llm.near_copies import likely
+from dukkan.operators.common import materialize
+
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
@@ -25,6 +32,11 @@ TABLE_BITS = 17
 #: First letters that are embedded beside the whole word.
 STEMS = (3, 4, 5)
 REMEMBERED_WORDS = 300_000
+#: Labelled texts that one task learns, about, and how often it reads those of the first part and others.
+PART_ROWS = 4_000
+PASSES = (6, 2)
+#: Numbers of a network that are averaged together.
+BLOCK = 2 ** 14
 _EDGES = ".,;:!?\"'()[]|*#&%$-"
 
 
@@ -117,82 +129,152 @@ class TextFilters:
         return float(1 / (1 + np.exp(-z)))
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, passes: int = 6, batch: int = 32,
-          rate: float = 0.05, seed: int = 5) -> TextFilters:
-    """Fit the network with Adagrad; both classes weigh the same.
-
-    Embeddings that no gradient ever reached are zeroed, so unseen words have no say."""
-    net, rng = TextFilters.new(seed), np.random.default_rng(seed)
-    weight = np.where(labels == 1, 0.5 / max(1, labels.sum()),
-                      0.5 / max(1, (1 - labels).sum())) * len(labels)
-    sums = {name: 1e-6 for name in ("biases", "weights", "bias", 0, 1, 2)}
-    table_sums = np.zeros(len(net.embeddings), np.float32)
-
-    def step(name, gradient):
-        sums[name] = sums[name] + gradient * gradient
-        return rate * gradient / np.sqrt(sums[name])
-
-    for _ in range(passes):
-        order = rng.permutation(len(texts))
-        for start in range(0, len(order), batch):
-            rows = order[start:start + batch]
-            g_filters = [np.zeros_like(f) for f in net.filters]
-            g_bias, g_out, g_last = np.zeros_like(net.biases), np.zeros_like(net.weights), 0.0
-            touched, changes = [], []
-            for row in rows:
-                slots = texts[row]
-                peaks, places, words = net.strongest(net.vectors(slots))
-                active = np.maximum(peaks, 0)
-                z = np.clip(active @ net.weights + net.bias, -30, 30)
-                error = float((1 / (1 + np.exp(-z)) - labels[row]) * weight[row] / len(rows))
-                g_out += error * active
-                g_last += error
-                back = error * net.weights * (peaks > 0)
-                g_bias += back
-                for f in np.flatnonzero(back):
-                    kind, column = divmod(f, FILTERS)
-                    at, width = places[f], WIDTHS[kind]
-                    g_filters[kind][:, column] += back[f] * words[at:at + width].ravel()
-                    own = back[f] * net.filters[kind][:, column].reshape(width, DIMENSIONS)
-                    for i in range(min(width, len(slots) - at)):
-                        touched.append(slots[at + i])
-                        changes.append(own[i])
-            net.weights -= step("weights", g_out)
-            net.bias -= float(step("bias", g_last))
-            net.biases -= step("biases", g_bias)
-            for i, g in enumerate(g_filters):
-                net.filters[i] -= step(i, g)
-            if touched:
-                slots = np.concatenate(touched)
-                unique, place = np.unique(slots, return_inverse=True)
-                g = np.zeros((len(unique), DIMENSIONS), np.float32)
-                np.add.at(g, place, np.repeat(np.array(changes), 1 + len(STEMS), axis=0))
-                table_sums[unique] += (g * g).mean(axis=1)
-                net.embeddings[unique] -= rate * g / np.sqrt(table_sums[unique] + 1e-10)[:, None]
-    net.embeddings[table_sums == 0] = 0
-    return net
+@dataclass
+class Learner:
+    """A network in training, with the sums of squared gradients that set the steps of Adagrad."""
 
+    net: TextFilters
+    table_sums: np.ndarray
+    sums: dict[str | int, np.ndarray]
 
-def calibrate(net: TextFilters, texts: list[np.ndarray], labels: np.ndarray,
+    @classmethod
+    def new(cls) -> Learner:
+        net = TextFilters.new()
+        parts = {"biases": net.biases, "weights": net.weights, "bias": np.zeros(1), **dict(
+            enumerate(net.filters))}
+        return cls(net, np.zeros(len(net.embeddings), np.float32),
+                   {name: np.full(x.shape, 1e-6, np.float32) for name, x in parts.items()})
+
+    def numbers(self) -> np.ndarray:
+        """Everything that training changes."""
+        net = self.net
+        return np.concatenate([np.ravel(x) for x in (
+            net.embeddings, *net.filters, net.biases, net.weights, net.bias, self.table_sums,
+            *self.sums.values())]).astype(np.float32)
+
+    def changed(self, by: np.ndarray) -> Learner:
+        """A learner whose ``numbers`` differ by ``by``."""
+        new, left = Learner.new(), self.numbers() + by
+
+        def take(like: np.ndarray) -> np.ndarray:
+            nonlocal left
+            taken, left = left[:like.size].reshape(like.shape), left[like.size:]
+            return taken.copy()
+
+        net = new.net
+        net.embeddings = take(net.embeddings)
+        net.filters = [take(f) for f in net.filters]
+        net.biases, net.weights = take(net.biases), take(net.weights)
+        net.bias = float(take(np.zeros(1))[0])
+        new.table_sums = take(new.table_sums)
+        new.sums = {name: take(x) for name, x in new.sums.items()}
+        return new
+
+    def learn(self, texts: list[str], labels: np.ndarray, weights: tuple[float, float], passes: int,
+              batch: int = 32, rate: float = 0.05, seed: int = 5) -> None:
+        """Fit the network to texts, those of label 0 and 1 weighing as much as ``weights`` says."""
+        net, known, rng = self.net, WordSlots(), np.random.default_rng(seed)
+
+        def step(name, gradient):
+            self.sums[name] = self.sums[name] + gradient * gradient
+            return rate * gradient / np.sqrt(self.sums[name])
+
+        for _ in range(passes):
+            order = rng.permutation(len(texts))
+            for start in range(0, len(order), batch):
+                rows = order[start:start + batch]
+                g_filters = [np.zeros_like(f) for f in net.filters]
+                g_bias, g_out, g_last = np.zeros_like(net.biases), np.zeros_like(net.weights), 0.0
+                touched, changes = [], []
+                for row in rows:
+                    slots = known.of(texts[row])
+                    peaks, places, words = net.strongest(net.vectors(slots))
+                    active = np.maximum(peaks, 0)
+                    z = np.clip(active @ net.weights + net.bias, -30, 30)
+                    error = float((1 / (1 + np.exp(-z)) - labels[row]) * weights[labels[row]]
+                                  / len(rows))
+                    g_out += error * active
+                    g_last += error
+                    back = error * net.weights * (peaks > 0)
+                    g_bias += back
+                    for f in np.flatnonzero(back):
+                        kind, column = divmod(f, FILTERS)
+                        at, width = places[f], WIDTHS[kind]
+                        g_filters[kind][:, column] += back[f] * words[at:at + width].ravel()
+                        own = back[f] * net.filters[kind][:, column].reshape(width, DIMENSIONS)
+                        for i in range(min(width, len(slots) - at)):
+                            touched.append(slots[at + i])
+                            changes.append(own[i])
+                net.weights -= step("weights", g_out)
+                net.bias -= float(step("bias", np.array([g_last]))[0])
+                net.biases -= step("biases", g_bias)
+                for i, g in enumerate(g_filters):
+                    net.filters[i] -= step(i, g)
+                if touched:
+                    slots = np.concatenate(touched)
+                    unique, place = np.unique(slots, return_inverse=True)
+                    g = np.zeros((len(unique), DIMENSIONS), np.float32)
+                    np.add.at(g, place, np.repeat(np.array(changes), 1 + len(STEMS), axis=0))
+                    self.table_sums[unique] += (g * g).mean(axis=1)
+                    net.embeddings[unique] -= (rate * g / np.sqrt(self.table_sums[unique] + 1e-10)
+                                               [:, None])
+
+
+def train(rows: DataFrame, learner: Learner, weights: tuple[float, float], passes: int) -> Learner:
+    """``learner`` after all ``rows`` (``_part``, ``_at``, ``_y``, ``_text``): every part is learned in one
+    task, and each number changes by the mean over the parts that changed it."""
+    shared = rows.sparkSession.sparkContext.broadcast(learner)
+
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("_at", "ascending"), ("_text", "ascending")])
+        before = shared.value.numbers()
+        own = shared.value.changed(np.zeros_like(before))
+        own.learn(part["_text"].to_pylist(), part["_y"].to_numpy(), weights, passes)
+        change = own.numbers() - before
+        starts = range(0, len(change), BLOCK)
+        return pa.table({"block": pa.array([at // BLOCK for at in starts], pa.int32()),
+                         "change": [change[at:at + BLOCK].tobytes() for at in starts]})
+
+    def average(block: pa.Table) -> pa.Table:
+        total, parts = 0.0, 0
+        for change in sorted(block["change"].to_pylist()):
+            change = np.frombuffer(change, np.float32)
+            total, parts = total + change.astype(np.float64), parts + (change != 0)
+        mean = (total / np.maximum(parts, 1)).astype(np.float32)
+        return pa.table({"block": block["block"][:1], "change": [mean.tobytes()]})
+
+    schema = "block int, change binary"
+    means = (rows.groupBy("_part").applyInArrow(learn, schema)
+             .groupBy("block").applyInArrow(average, schema).toArrow().sort_by("block"))
+    if not len(means):
+        return learner
+    return learner.changed(np.frombuffer(b"".join(means["change"].to_pylist()), np.float32))
+
+
+def calibrate(net: TextFilters, logits: np.ndarray, labels: np.ndarray, counts: np.ndarray,
               languages: list[str | None], least: int = 30) -> TextFilters:
     """Set scale and shift so that scores are probabilities and 0.5 separates best, and a cut
-    for each language with at least ``least`` texts of either class."""
-    logits = np.array([net.logit(net.vectors(t)) for t in texts])
-    if 0 < labels.sum() < len(labels):
-        spread = logits.std() or 1.0
-        a, b, x = 1.0, 0.0, (logits - logits.mean()) / spread
+    for each language with at least ``least`` texts of either class.
+
+    There are ``counts`` texts of each logit, label and language."""
+    total = counts.sum()
+    if 0 < (counts * labels).sum() < total:
+        mean = (counts * logits).sum() / total
+        spread = float(np.sqrt((counts * (logits - mean) ** 2).sum() / total)) or 1.0
+        a, b, x, share = 1.0, 0.0, (logits - mean) / spread, counts / total
         for _ in range(500):
             p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
-            a -= 0.5 * float(((p - labels) * x).mean() + 1e-3 * a)
-            b -= 0.5 * float((p - labels).mean())
+            a -= 0.5 * float((share * (p - labels) * x).sum() + 1e-3 * a)
+            b -= 0.5 * float((share * (p - labels)).sum())
         net.scale = max(a, 1e-3) / spread
-        net.shift = b - net.scale * logits.mean()
-        net.shift += _logit(0.5) - _logit(_best_cut(_probability(net, logits), labels))
+        net.shift = b - net.scale * mean
+        net.shift += _logit(0.5) - _logit(_best_cut(_probability(net, logits), labels, counts))
     scores = _probability(net, logits)
     for language in sorted({x for x in languages if x is not None}):
         own = np.array([x == language for x in languages])
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= least:
-            net.cuts[language] = float(_best_cut(scores[own], labels[own]))
+        toxic = (counts * labels)[own].sum()
+        if min(toxic, counts[own].sum() - toxic) >= least:
+            net.cuts[language] = float(_best_cut(scores[own], labels[own], counts[own]))
     return net
 
 
@@ -205,48 +287,72 @@ def _logit(p: float) -> float:
     return float(np.log(p / (1 - p)))
 
 
-def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+def _best_cut(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """The score between two texts above which the fewest texts are on the wrong side."""
-    order = np.argsort(scores, kind="stable")
-    s, y = scores[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(y)]) + np.concatenate(
-        [np.cumsum((1 - y)[::-1])[::-1], [0]])
+    s, place = np.unique(scores, return_inverse=True)
+    toxic = np.bincount(place, counts * labels)
+    clean = np.bincount(place, counts * (1 - labels))
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate(
+        [np.cumsum(clean[::-1])[::-1], [0]])
     gaps = np.concatenate([[s[0]], s[1:] - s[:-1], [1 - s[-1]]])
     at = int(np.lexsort((-gaps, wrong))[0])
     return float((s[max(at - 1, 0)] + s[min(at, len(s) - 1)]) / 2) if 0 < at < len(s) else 0.5
 
 
+def _logits(rows: DataFrame, net: TextFilters) -> DataFrame:
+    """Number of texts by language, label and logit, to three places, of (``_lang``, ``_y``, ``_text``)."""
+    shared = rows.sparkSession.sparkContext.broadcast(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordVectors(shared.value)
+        for batch in batches:
+            found = [round(shared.value.logit(known.of(t.as_py())), 3) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
+                ["_lang", "_y", "logit"])
+
+    return (rows.select("_lang", "_y", "_text").mapInArrow(run, "_lang string, _y int, logit double")
+            .groupBy("_lang", "_y", "logit").agg(F.count("*").alias("n")).orderBy("logit", "_y", "_lang"))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                   max_rows: int = 8_000, text: str = "text", key: str = "doc_id",
+                   part_rows: int = PART_ROWS, text: str = "text", key: str = "doc_id",
                    language: str = "lang") -> TextFilters:
-    """Train and calibrate on at most ``max_rows`` labelled documents, half of each class.
-
-    Rows are chosen by a hash of their key, the same ones every time.  A fifth of them only
-    calibrates.  Rows with a NULL key, label or text are left out; with no usable rows of one
-    class the network stays untrained and scores near the share of that class."""
-    flags = labels.select(key, F.col(label).cast("int").alias("_y")).filter(
-        F.col("_y").isin(0, 1) & F.col(key).isNotNull()).dropDuplicates([key])
-    chosen = [flags.filter(F.col("_y") == y).orderBy(F.xxhash64(key), key).limit(max_rows // 2)
-              for y in (0, 1)]
-    rows = (docs.select(key, text, F.col(language).alias("_lang") if language in docs.columns
-                        else F.lit(None).cast("string").alias("_lang"))
-            .filter(F.col(text).isNotNull())
-            .join(F.broadcast(chosen[0].union(chosen[1])), key)
-            .select("_y", "_lang", text, F.xxhash64(key, F.lit(1)).alias("_at"))
-            .orderBy("_at", text).toArrow())
-    known = WordSlots()
-    texts = [known.of(t) for t in rows[text].to_pylist()]
-    y = np.array(rows["_y"].to_pylist(), np.int64)
-    languages = rows["_lang"].to_pylist()
-    if not len(y) or y.min() == y.max():
+    """Train and calibrate on all labelled documents; a fifth of them, chosen by a hash of their
+    key, only calibrates.
+
+    ``part_rows`` is how many one task learns, about.  Rows with a NULL key, label or text are left out;
+    with no usable rows of one class the network stays untrained and scores near the share of that
+    class."""
+    texts = docs.select(key, F.col(text).alias("_text"), (
+        F.col(language).cast("string") if language in docs.columns else F.lit(None).cast("string"))
+        .alias("_lang")).filter(F.col("_text").isNotNull())
+    flags = materialize(
+        labels.select(key, F.col(label).cast("int").alias("_y"))
+        .filter(F.col("_y").isin(0, 1) & F.col(key).isNotNull()).dropDuplicates([key])
+        .join(texts.select(key), key, "left_semi"))
+    counts = {r["_y"]: r["n"] for r in flags.groupBy("_y").agg(F.count("*").alias("n")).collect()}
+    total = sum(counts.values())
+    if len(counts) < 2:
         net = TextFilters.new()
         net.embeddings[:] = 0
-        net.shift = _logit(float(y.mean()) * 0.98 + 0.01) if len(y) else _logit(0.01)
+        net.shift = _logit(counts.get(1, 0) / total * 0.98 + 0.01) if total else _logit(0.01)
         return net
-    held = np.arange(len(y)) % 5 == 0
-    net = train([t for t, h in zip(texts, held) if not h], y[~held])
-    return calibrate(net, [t for t, h in zip(texts, held) if h], y[held],
-                     [x for x, h in zip(languages, held) if h])
+    place = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(5 * math.ceil(0.8 * total / part_rows)))
+    flags = flags.withColumn("_part", F.floor(place / 5)).withColumn("_held", place % 5 == 0)
+
+    def labelled(chosen: str) -> DataFrame:
+        own = flags.filter(chosen)
+        return likely(texts, own, key).join(own, key).withColumn("_at", F.xxhash64(key, F.lit(2)))
+
+    weights = (total / counts[0] / 2, total / counts[1] / 2)
+    learner = train(labelled("not _held and _part = 0"), Learner.new(), weights, PASSES[0])
+    learner = train(labelled("not _held and _part > 0"), learner, weights, PASSES[1])
+    # Unseen words have no say.
+    learner.net.embeddings[learner.table_sums == 0] = 0
+    found = _logits(labelled("_held"), learner.net).toArrow()
+    return calibrate(learner.net, found["logit"].to_numpy(), found["_y"].to_numpy(),
+                     found["n"].to_numpy(), found["_lang"].to_pylist()) if len(found) else learner.net
 
 
 def score_toxicity(docs: DataFrame, net: TextFilters, text: str = "text",

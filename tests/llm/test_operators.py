@@ -273,6 +273,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.toxicity >= 0.5) == (r.doc_id % 4 == 0 and r.doc_id < 900) for r in found) >= 195
 
 
+def test_toxicity_is_learned_from_all_parts_of_the_labels(spark):
+    # Made-up words; every toxic text has one of 40 of its own.
+    rng = random.Random(4)
+    bad = ["grumb" + "".join(rng.choices("bcdfg", k=5)) for _ in range(40)]
+    rows = [(i, " ".join(["".join(rng.choices("aeiou", k=5)) for _ in range(20)]
+                         + ([bad[i // 3 % 40]] if i % 3 == 0 else [])), i % 3 == 0) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    net = toxicity.learn_toxicity(docs.drop("toxic"), docs.filter("doc_id < 2100"), part_rows=500)
+    slots = toxicity.WordSlots()
+    known = sum(bool(net.embeddings[slots.of(word)[0, 0]].any()) for word in bad)
+    assert known == 40
+    found = toxicity.score_toxicity(docs.filter("doc_id >= 2100").drop("toxic"), net).collect()
+    assert sum((r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in found) >= 285
+
+
 def test_the_most_frequent_word_may_be_short():
     text = "buy " * 30 + " ".join(f"longer{i}" for i in range(70))
     found = quality.describe(text, "h", "en")
