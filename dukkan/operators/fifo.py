@@ -7,10 +7,13 @@ are each ordered by (created_at, id).  Laid end to end, lots cover the positions
 pieces are its overlaps with the lots, and whatever lies beyond the last lot is demand
 no lot covers.  Quantities are decimals with 4 places, so pieces add up exactly.
 
-No loop and no pairwise overlap join is needed:
+No loop and no pairwise overlap join is needed.  Lots and sales of a queue meet in one task, after one
+shuffle.  The ends of all lots and sales cut the queue into intervals; each is one piece, of the
+first lot and the first sale that end there or further on.
 
-1. Positions are running sums, computed chunk by chunk so that a best-selling product's
-   queue is spread over many tasks (``running_sum``).
+A queue too long for one task is spread over many:
+
+1. Positions are running sums, computed chunk by chunk (``running_sum``).
 2. Because lot quantities are positive, lot starts strictly increase with lot rank, so the
    lot holding a sale's first unit is rank ``r1 = #lots with start <= sale_start`` and the
    one holding its last unit is ``r2 = #lots with start < sale_end``.  Both counts come from
@@ -23,7 +26,7 @@ No loop and no pairwise overlap join is needed:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dukkan.functions.money import dec4, line_amount, usd_rate
@@ -32,7 +35,11 @@ from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, run
 QUEUE = ["product_id", "variant_id"]
 _POS = "decimal(38,4)"
 
-#: Each queue's merged points are split into at least this many position chunks, and
+#: Most rows of a queue that one task puts in order.  Rows are counted by hash of their queue.
+QUEUE_ROWS = 1_000_000
+QUEUE_HASHES = 8192
+
+#: Each long queue's merged points are split into at least this many position chunks, and
 #: into more for long queues so that a chunk holds about ``POINTS_PER_CHUNK`` points.
 POSITION_CHUNKS = 1024
 POINTS_PER_CHUNK = 100_000
@@ -58,17 +65,69 @@ def _positions(df: DataFrame, queue: list[str], order: list, chunk, prefix: str)
 
 
 def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
-                      supply_order: list, supply_chunk, demand_order: list,
-                      demand_chunk) -> DataFrame:
-    """Fill each demand row, in ``demand_order``, from supply rows taken in
-    ``supply_order`` within the same ``queue``.
-
-    ``supply`` and ``demand`` hold ``id``, the queue columns and a positive ``qty``; any
-    other supply columns are carried to the pieces.  The chunk expressions must be
-    monotone in their orders (they split each queue's running sums across tasks).
+                      latest_first: bool = False, queue_rows: int = QUEUE_ROWS) -> DataFrame:
+    """Fill each demand row, in order of (``created_at``, ``id``), from supply rows taken in the same
+    order, or the opposite one if ``latest_first``, within the same ``queue``.
+
+    ``supply`` and ``demand`` hold ``id``, ``created_at``, the queue columns and a positive ``qty``; any
+    other columns are carried to the pieces.  Rows that are equal in all columns count once.  Queues
+    of more than ``queue_rows`` rows are spread over several tasks.
     Returns ``demand_id, supply_id, qty (decimal)``, the queue columns and the carried
-    supply columns; demand beyond all supply has a NULL ``supply_id``."""
-    carried = [c for c in supply.columns if c not in ("id", "qty", *queue)]
+    columns; demand beyond all supply has a NULL ``supply_id``."""
+    place = F.pmod(F.xxhash64(*queue), F.lit(QUEUE_HASHES))
+    counts = (supply.select(place.alias("_place")).unionByName(demand.select(place.alias("_place")))
+              .groupBy("_place").agg(F.count("*").alias("_n")).filter(F.col("_n") > queue_rows))
+    long = [r["_place"] for r in counts.collect()]
+    if not long:
+        return _allocate(supply, demand, queue, latest_first)
+    spread = _allocate_spread(supply.filter(place.isin(long)).distinct(),
+                              demand.filter(place.isin(long)).distinct(), queue, latest_first)
+    return _allocate(supply.filter(~place.isin(long)), demand.filter(~place.isin(long)), queue,
+                     latest_first).unionByName(spread)
+
+
+def _allocate(supply: DataFrame, demand: DataFrame, queue: list[str],
+              latest_first: bool) -> DataFrame:
+    """Pieces of queues that each fit into a task."""
+    own = {"supply": [c for c in supply.columns if c not in ("id", "qty", "created_at", *queue)],
+           "demand": [c for c in demand.columns if c not in ("id", "qty", "created_at", *queue)]}
+    sides = [side.select(*queue, "created_at", "id", "qty", F.lit(name == "supply").alias("_supply"),
+                         *own[name]) for name, side in (("supply", supply), ("demand", demand))]
+    # Copies share a queue, so they are dropped without another shuffle.
+    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(*queue).distinct()
+    at, key = (F.when(F.col("_supply"), F.col(c)) for c in ("created_at", "id"))
+    first = [at.desc_nulls_first(), key.desc()] if latest_first else [at, key]
+    order = [*first, *[F.when(~F.col("_supply"), F.col(c)) for c in ("created_at", "id")]]
+    so_far = Window.partitionBy(*queue, "_supply").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # Backwards, so that the last lot and sale seen are the next ones to end.
+    back = Window.partitionBy(*queue).orderBy(F.desc("_end"))
+    seen = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def following(name: str) -> Column:
+        side = F.col("_supply") if name == "supply" else ~F.col("_supply")
+        return F.last(F.when(side, F.struct("id", *own[name])), ignorenulls=True).over(seen)
+
+    return (rows.withColumn("_q", dec4("qty")).filter("_q > 0")
+            .withColumn("_end", F.sum("_q").over(so_far).cast(_POS))
+            .select(*queue, (F.col("_end") - F.coalesce(F.lead("_end").over(back), F.lit(0)))
+                    .cast(_POS).alias("qty"),
+                    following("supply").alias("_s"), following("demand").alias("_d"))
+            .filter((F.col("qty") > 0) & F.col("_d.id").isNotNull())
+            .select(F.col("_d.id").alias("demand_id"), F.col("_s.id").alias("supply_id"), "qty", *queue,
+                    *[F.col(f"_s.{c}") for c in own["supply"]], *[F.col(f"_d.{c}") for c in own["demand"]]))
+
+
+def _allocate_spread(supply: DataFrame, demand: DataFrame, queue: list[str],
+                     latest_first: bool) -> DataFrame:
+    """Pieces of queues of any length."""
+    demand_order, demand_chunk = ["created_at", "id"], hour_chunk("created_at")
+    supply_order, supply_chunk = demand_order, demand_chunk
+    if latest_first:
+        supply_order = [F.col("created_at").desc(), F.col("id").desc()]
+        supply_chunk = -F.floor(F.unix_seconds("created_at") / 3600)
+    wanted = [c for c in demand.columns if c not in ("id", "qty", "created_at", *queue)]
+    carried = [c for c in supply.columns if c not in ("id", "qty", "created_at", *queue)]
     lots = materialize(_positions(supply, queue, supply_order, supply_chunk, "lot"))
     sales = materialize(_positions(demand, queue, demand_order, demand_chunk, "sale"))
 
@@ -113,7 +172,7 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
     covered = (s.filter(F.col("r2") >= first)
                .withColumn("lot_rank", F.explode(F.sequence(first, F.col("r2").cast("bigint"))))
                .select(F.col("id").alias("demand_id"), *queue, "sale_start", "sale_end",
-                       "lot_rank"))
+                       "lot_rank", *wanted))
     lk = lots.select(*[F.col(c).alias(f"_l_{c}") for c in queue], "lot_rank",
                      F.col("id").alias("supply_id"), "lot_start", "lot_end", *carried)
     cond = [covered[c].eqNullSafe(lk[f"_l_{c}"]) for c in queue] + [
@@ -122,27 +181,29 @@ def allocate_in_order(supply: DataFrame, demand: DataFrame, queue: list[str],
               .withColumn("qty", (F.least("lot_end", "sale_end")
                                   - F.greatest("lot_start", "sale_start")).cast(_POS))
               .filter(F.col("qty") > 0)
-              .select("demand_id", "supply_id", "qty", *queue, *carried))
+              .select("demand_id", "supply_id", "qty", *queue, *carried, *wanted))
     unfilled = (s.withColumn("qty", (F.col("sale_end") - F.greatest("sale_start", "lot_total"))
                              .cast(_POS))
                 .filter(F.col("qty") > 0)
                 .select(F.col("id").alias("demand_id"),
                         F.lit(None).cast("string").alias("supply_id"), "qty", *queue,
-                        *[F.lit(None).cast(supply.schema[c].dataType).alias(c) for c in carried]))
+                        *[F.lit(None).cast(supply.schema[c].dataType).alias(c) for c in carried],
+                        *wanted))
     return pieces.unionByName(unfilled)
 
 
-def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFrame:
+def fifo_pieces(purchase_items: DataFrame, invoice_items: DataFrame, *carried: str) -> DataFrame:
     """All FIFO pieces: ``line_id, lot_id, qty (decimal), unit_cost, product_id,
-    variant_id``.  Uncovered demand has a NULL ``lot_id`` and ``unit_cost``."""
+    variant_id`` and the ``carried`` columns of the sale line.  Uncovered demand has a NULL ``lot_id``
+    and ``unit_cost``."""
+    # Equal lots are separate deliveries, equal sale lines are copies.
     lots = fifo_lots(purchase_items).select("id", *QUEUE, "qty", "created_at",
-                                            F.col("unit_price_buy").alias("unit_cost"))
-    sales = fifo_sales(invoice_items.select("id", *QUEUE, "qty", "created_at"))
-    order = ["created_at", "id"]
-    out = allocate_in_order(lots, sales, QUEUE, order, hour_chunk("created_at"), order,
-                            hour_chunk("created_at"))
-    return out.select(F.col("demand_id").alias("line_id"), F.col("supply_id").alias("lot_id"),
-                      "qty", "unit_cost", *QUEUE)
+                                            F.col("unit_price_buy").alias("unit_cost"),
+                                            F.monotonically_increasing_id().alias("_delivery"))
+    sales = invoice_items.filter(F.col("qty") > 0).select("id", *QUEUE, "qty", "created_at", *carried)
+    return allocate_in_order(lots, sales, QUEUE).select(
+        F.col("demand_id").alias("line_id"), F.col("supply_id").alias("lot_id"), "qty", "unit_cost",
+        *QUEUE, *carried)
 
 
 def fifo_allocate(purchase_items: DataFrame, invoice_items: DataFrame) -> DataFrame:

@@ -111,18 +111,11 @@ def allocate_returns(movements: DataFrame, items: DataFrame) -> DataFrame:
 
     ``(return_id, line_id, qty)``; quantity that no line can take has a NULL line.
     Returns without an invoice give no rows."""
-    returns = (distinct_by_id(movements.select("id", "invoice_id", "product_id", "qty",
-                                               "created_at", "type"))
-               .filter((F.col("type") == "return") & F.col("invoice_id").isNotNull()
-                       & (F.col("qty") > 0))
-               .drop("type"))
-    lines = (distinct_by_id(items.select("id", "invoice_id", "product_id", "qty", "created_at"))
-             .filter(F.col("qty") > 0))
-    latest_first = [F.col("created_at").desc(), F.col("id").desc()]
-    hour_desc = -F.floor(F.unix_seconds("created_at") / 3600)
-    out = allocate_in_order(lines, returns, ["invoice_id", "product_id"], latest_first,
-                            hour_desc, ["created_at", "id"],
-                            F.date_trunc("hour", F.col("created_at")))
+    columns = ["id", "invoice_id", "product_id", "qty", "created_at"]
+    returns = movements.filter((F.col("type") == "return") & F.col("invoice_id").isNotNull()
+                               & (F.col("qty") > 0)).select(*columns)
+    lines = items.filter(F.col("qty") > 0).select(*columns)
+    out = allocate_in_order(lines, returns, ["invoice_id", "product_id"], latest_first=True)
     return out.select(F.col("demand_id").alias("return_id"), F.col("supply_id").alias("line_id"),
                       F.col("qty").cast("double").alias("qty"))
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dukkan.operators import fifo
 
@@ -58,3 +59,23 @@ def test_fifo_matches_queue(spark, lot_rows, sale_rows):
                   for r in fifo.fifo_allocate(lot_df, sale_df).collect()),
                  key=lambda r: (r[0], r[1] or ""))
     assert got == simulate(lots, sales)
+
+
+def test_long_queues_are_filled_like_short_ones(spark):
+    rows = spark.range(300).selectExpr(
+        "concat('r', id) as id", "if(id % 3 = 0, 'p1', concat('p', id % 7)) as product_id",
+        "cast(null as string) as variant_id", "cast(1 + id * 7 % 5 as double) as qty",
+        "timestamp_seconds(1700000000 + id * 977 % 90000) as created_at")
+    lots, sales = rows.filter("qty < 4").withColumn("cost", F.lit(2.0)), rows.withColumn("note", F.col("id"))
+    for latest_first in (False, True):
+        short, long = [sorted(map(str, fifo.allocate_in_order(
+            lots, sales, fifo.QUEUE, latest_first, queue_rows=n).collect())) for n in (1000, 60)]
+        assert short == long and len(short) >= 300
+
+
+def test_short_queues_are_shuffled_once(spark):
+    rows = spark.range(300).selectExpr(
+        "string(id) as id", "string(id % 7) as product_id", "string(null) as variant_id",
+        "1.0D as qty", "timestamp_seconds(id) as created_at")
+    plan = fifo.allocate_in_order(rows, rows, fifo.QUEUE)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
