@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dukkan.functions.money import apply_discount, dec4, usd_rate
-from dukkan.operators.common import distinct_by_id, hour_chunk, running_sum
+from dukkan.operators.common import distinct_by_id, hour_chunk, materialize, running_sum
 from dukkan.operators.invoices import accepted_live_invoices
 
 OFFER_TYPES = ("percent", "fixed")
@@ -65,7 +65,7 @@ def offer_usage_detail(items: DataFrame, offers: DataFrame) -> DataFrame:
     order, chunked by hour so a popular offer does not sort in one task."""
     lines = distinct_by_id(items.select("id", "invoice_id", "product_id", "variant_id", "qty",
                                         "unit_price", "created_at")).filter(F.col("qty") > 0)
-    won = winning_offer(lines, offers)
+    won = materialize(winning_offer(lines, offers))
     with_offer = won.filter(F.col("offer_id").isNotNull())
     prior = running_sum(with_offer, {"_prior": F.coalesce(dec4("qty"), F.lit(0))}, ["offer_id"],
                         ["created_at", "id"], hour_chunk("created_at"), exclusive=True)
