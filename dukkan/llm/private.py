@@ -44,8 +44,8 @@ PARTS, BLOCK = 8, 200
 #: What the trees see of a span.
 FEATURES = ["is_email", "is_ip", "is_card", "is_phone", "digits", "numbers", "first", "last",
             "signs", "plus", "check", "before", "after"]
-#: Most different examples that the trees learn from, the most frequent ones first.
-EXAMPLES = 50_000
+#: Most values of a feature that the trees tell apart: more than any has.
+BINS = 1024
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -215,17 +215,17 @@ def learn_private(proposed: DataFrame, precision: float = 0.99) -> Trees | None:
     """Trees that tell right spans from others, and for each kind the lowest score above which
     ``precision`` of the held-out spans are right; None if there is nothing to learn from.
 
-    All spans count: equal ones are added up first, which leaves few different examples."""
+    All spans count; equal ones are added up first."""
     examples = materialize(
         proposed.select(F.explode("spans").alias("s")).select("s.*").filter("label is not null")
         .groupBy("kind", "held_out", "label", *FEATURES).agg(F.count("*").cast("double").alias("n"))
-        .orderBy(F.desc("n"), *FEATURES, "label").limit(EXAMPLES))
+        .orderBy(*FEATURES, "kind", "label", "held_out"))
     train = examples.filter("not held_out")
     if train.isEmpty():
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
     fitted = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=4, stepSize=0.3,
-                           minInstancesPerNode=1, seed=1).fit(vectors.coalesce(1))
+                           minInstancesPerNode=1, maxBins=BINS, seed=1).fit(vectors)
     model = Trees([t.toDebugString for t in fitted.trees], list(fitted.treeWeights), {})
     falling = Window.partitionBy("kind").orderBy(F.desc("score"))
     cuts = (examples.filter("held_out")

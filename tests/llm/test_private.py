@@ -92,3 +92,13 @@ def test_overlapping_spans_are_redacted_once(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id int, text string")
     assert private.find_private(none).count() == 0
+
+
+def test_rare_examples_are_learned_from(spark):
+    # Made-up features: only the rarest of 68,000 different spans are right.
+    known = {"digits": "id % 41", "numbers": "id div 41 % 41", "first": "id div 1681", "is_card": "1"}
+    features = ", ".join(f"'{f}', cast({known.get(f, '0')} as int)" for f in private.FEATURES)
+    spans = spark.range(68_000).selectExpr(
+        f"array_repeat(named_struct('kind', 'card', 'label', int(id >= 55473), 'held_out', id % 5 = 0, "
+        f"{features}), if(id < 55473, 2, 1)) as spans")
+    assert "card" in private.learn_private(spans).cuts
