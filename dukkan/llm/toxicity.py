@@ -17,8 +17,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,43 +41,61 @@ BLOCK = 2 ** 14
 _EDGES = ".,;:!?\"'()[]|*#&%$-"
 
 
-class WordSlots(dict):
-    """Rows of the embedding table for each word, as bytes, remembered because words repeat."""
+def _slot(part: str) -> int:
+    return xxhash.xxh3_64_intdigest(part.encode()) >> (64 - TABLE_BITS)
+
 
-    def __missing__(self, word: bytes) -> bytes:
+class StemSlots(dict):
+    """Rows of the embedding table for the stems of words that begin alike."""
+
+    def __missing__(self, start: str) -> list[int]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        plain = word.decode().lower().strip(_EDGES)
-        parts = [plain, *[f"{n} {plain[:n]}" if len(plain) >= n else plain for n in STEMS]]
-        value = self[word] = np.array(
-            [xxhash.xxh3_64_intdigest(p.encode()) >> (64 - TABLE_BITS) for p in parts],
-            np.int32).tobytes()
+        value = self[start] = [_slot(f"{n} {start[:n]}" if len(start) >= n else start) for n in STEMS]
         return value
 
+
+class WordSlots(dict):
+    """Rows of the embedding table for each word, as bytes, remembered because words repeat."""
+
+    kind, width = np.int32, 1 + len(STEMS)
+
+    def __init__(self):
+        super().__init__()
+        self.stems = StemSlots()
+
+    def found(self, words: list[bytes]) -> np.ndarray:
+        """One row for each of ``words``."""
+        slots = []
+        for word in words:
+            plain = word.decode().lower().strip(_EDGES)
+            slots.append(_slot(plain))
+            slots += self.stems[plain[:max(STEMS)]]
+        return np.array(slots, np.int32).reshape(-1, 1 + len(STEMS))
+
     def of(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().split()
-        joined = b"".join(map(self.__getitem__, words))
-        return np.frombuffer(joined, np.int32).reshape(-1, 1 + len(STEMS))
+        new = [word for word in set(words) if word not in self]
+        if new and len(self) + len(new) > REMEMBERED_WORDS:
+            self.clear()
+            new = list(set(words))
+        if new:  # all at once, as most texts have many
+            rows, size = self.found(new).tobytes(), self.width * np.dtype(self.kind).itemsize
+            self.update(zip(new, (rows[at:at + size] for at in range(0, len(rows), size))))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), self.kind).reshape(-1, self.width)
 
 
-class WordVectors(dict):
+class WordVectors(WordSlots):
     """The summed embeddings of each word under a trained network, as bytes."""
 
+    kind, width = np.float32, DIMENSIONS
+
     def __init__(self, net: TextFilters):
         super().__init__()
-        self.net, self.slots = net, WordSlots()
+        self.net = net
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        slots = np.frombuffer(WordSlots.__missing__(self.slots, word), np.int32)
-        self.slots.clear()
-        value = self[word] = self.net.embeddings[slots].sum(axis=0).tobytes()
-        return value
-
-    def of(self, text: str | None) -> np.ndarray:
-        joined = b"".join(map(self.__getitem__, (text or "").encode().split()))
-        return np.frombuffer(joined, np.float32).reshape(-1, DIMENSIONS)
+    def found(self, words: list[bytes]) -> np.ndarray:
+        return self.net.vectors(super().found(words))
 
 
 @dataclass
@@ -220,13 +239,19 @@ class Learner:
                                                [:, None])
 
 
-def train(rows: DataFrame, learner: Learner, weights: tuple[float, float], passes: int) -> Learner:
-    """``learner`` after all ``rows`` (``_part``, ``_at``, ``_y``, ``_text``): every part is learned in one
-    task, and each number changes by the mean over the parts that changed it."""
-    shared = rows.sparkSession.sparkContext.broadcast(learner)
+def train(texts: DataFrame, flags: DataFrame, learner: Learner, weights: tuple[float, float],
+          passes: int) -> Learner:
+    """``learner`` after all ``texts`` (``_part``, ``_at``, ``_id``, ``_text``) with a label in ``flags``
+    (``_part``, ``_id``, ``_y``): every part is learned in one task, and each number changes by the mean
+    over the parts that changed it.
+
+    A text meets its label in the task that learns it, so that texts are shuffled once."""
+    shared = texts.sparkSession.sparkContext.broadcast(learner)
 
-    def learn(part: pa.Table) -> pa.Table:
-        part = part.sort_by([("_at", "ascending"), ("_text", "ascending")])
+    def learn(part: pa.Table, known: pa.Table) -> pa.Table:
+        place = pc.index_in(part["_id"], known["_id"].combine_chunks())
+        part = (part.append_column("_y", known["_y"].take(place)).filter(pc.is_valid(place))
+                .sort_by([("_at", "ascending"), ("_text", "ascending")]))
         before = shared.value.numbers()
         own = shared.value.changed(np.zeros_like(before))
         own.learn(part["_text"].to_pylist(), part["_y"].to_numpy(), weights, passes)
@@ -244,7 +269,7 @@ def train(rows: DataFrame, learner: Learner, weights: tuple[float, float], passe
         return pa.table({"block": block["block"][:1], "change": [mean.tobytes()]})
 
     schema = "block int, change binary"
-    means = (rows.groupBy("_part").applyInArrow(learn, schema)
+    means = (texts.groupBy("_part").cogroup(flags.groupBy("_part")).applyInArrow(learn, schema)
              .groupBy("block").applyInArrow(average, schema).toArrow().sort_by("block"))
     if not len(means):
         return learner
@@ -299,9 +324,9 @@ def _best_cut(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> flo
     return float((s[max(at - 1, 0)] + s[min(at, len(s) - 1)]) / 2) if 0 < at < len(s) else 0.5
 
 
-def _logits(rows: DataFrame, net: TextFilters) -> DataFrame:
-    """Number of texts by language, label and logit, to three places, of (``_lang``, ``_y``, ``_text``)."""
-    shared = rows.sparkSession.sparkContext.broadcast(net)
+def _logits(texts: DataFrame, net: TextFilters) -> DataFrame:
+    """Logits, to three places, in place of the texts of (``_id``, ``_lang``, ``_text``)."""
+    shared = texts.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordVectors(shared.value)
@@ -309,10 +334,10 @@ def _logits(rows: DataFrame, net: TextFilters) -> DataFrame:
             found = [round(shared.value.logit(known.of(t.as_py())), 3) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.float64())],
-                ["_lang", "_y", "logit"])
+                ["_id", "_lang", "logit"])
 
-    return (rows.select("_lang", "_y", "_text").mapInArrow(run, "_lang string, _y int, logit double")
-            .groupBy("_lang", "_y", "logit").agg(F.count("*").alias("n")).orderBy("logit", "_y", "_lang"))
+    return texts.select("_id", "_lang", "_text").mapInArrow(run, T.StructType([
+        texts.schema["_id"], texts.schema["_lang"], T.StructField("logit", T.DoubleType())]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
@@ -324,13 +349,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     ``part_rows`` is how many one task learns, about.  Rows with a NULL key, label or text are left out;
     with no usable rows of one class the network stays untrained and scores near the share of that
     class."""
-    texts = docs.select(key, F.col(text).alias("_text"), (
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"), (
         F.col(language).cast("string") if language in docs.columns else F.lit(None).cast("string"))
         .alias("_lang")).filter(F.col("_text").isNotNull())
     flags = materialize(
-        labels.select(key, F.col(label).cast("int").alias("_y"))
-        .filter(F.col("_y").isin(0, 1) & F.col(key).isNotNull()).dropDuplicates([key])
-        .join(texts.select(key), key, "left_semi"))
+        labels.select(F.col(key).alias("_id"), F.col(label).cast("int").alias("_y"))
+        .filter(F.col("_y").isin(0, 1) & F.col("_id").isNotNull()).dropDuplicates(["_id"])
+        .join(texts.select("_id"), "_id", "left_semi"))
     counts = {r["_y"]: r["n"] for r in flags.groupBy("_y").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
     if len(counts) < 2:
@@ -338,19 +363,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         net.embeddings[:] = 0
         net.shift = _logit(counts.get(1, 0) / total * 0.98 + 0.01) if total else _logit(0.01)
         return net
-    place = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(5 * math.ceil(0.8 * total / part_rows)))
-    flags = flags.withColumn("_part", F.floor(place / 5)).withColumn("_held", place % 5 == 0)
+    place = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(5 * math.ceil(0.8 * total / part_rows)))
+    part, held = F.floor(place / 5), place % 5 == 0
+    weights = (total / counts[0] / 2, total / counts[1] / 2)
 
-    def labelled(chosen: str) -> DataFrame:
-        own = flags.filter(chosen)
-        return likely(texts, own, key).join(own, key).withColumn("_at", F.xxhash64(key, F.lit(2)))
+    def trained(learner: Learner, chosen: Column, passes: int) -> Learner:
+        own = flags.filter(~held & chosen)
+        return train(likely(texts, own, "_id").filter(~held & chosen).select(
+            part.alias("_part"), F.xxhash64("_id", F.lit(2)).alias("_at"), "_id", "_text"),
+            own.withColumn("_part", part), learner, weights, passes)
 
-    weights = (total / counts[0] / 2, total / counts[1] / 2)
-    learner = train(labelled("not _held and _part = 0"), Learner.new(), weights, PASSES[0])
-    learner = train(labelled("not _held and _part > 0"), learner, weights, PASSES[1])
+    learner = trained(Learner.new(), part == 0, PASSES[0])
+    learner = trained(learner, part > 0, PASSES[1])
     # Unseen words have no say.
     learner.net.embeddings[learner.table_sums == 0] = 0
-    found = _logits(labelled("_held"), learner.net).toArrow()
+    own = flags.filter(held)
+    found = (_logits(likely(texts, own, "_id").filter(held), learner.net).join(own, "_id")
+             .groupBy("_lang", "_y", "logit").agg(F.count("*").alias("n"))
+             .orderBy("logit", "_y", "_lang").toArrow())
     return calibrate(learner.net, found["logit"].to_numpy(), found["_y"].to_numpy(),
                      found["n"].to_numpy(), found["_lang"].to_pylist()) if len(found) else learner.net
 

@@ -288,6 +288,30 @@ def test_toxicity_is_learned_from_all_parts_of_the_labels(spark):
     assert sum((r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in found) >= 285
 
 
+def test_toxicity_shuffles_labelled_texts_once(spark, monkeypatch, capsys):
+    # Made-up words, labels for every other text.
+    docs = spark.createDataFrame([(i, f"some {'grumble' if i % 4 == 0 else 'words'} {i}") for i in range(400)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 400, 2)], "doc_id long, toxic int")
+    fetch, moved = type(docs).toArrow, []
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        moved.append(sum("_text#" in columns for columns in inputs))
+        return fetch(df)
+
+    monkeypatch.setattr(type(docs), "toArrow", explained)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than fit
+    try:
+        toxicity.learn_toxicity(docs, labels, part_rows=50)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert moved == [1, 1, 0]
+
+
 def test_the_most_frequent_word_may_be_short():
     text = "buy " * 30 + " ".join(f"longer{i}" for i in range(70))
     found = quality.describe(text, "h", "en")
